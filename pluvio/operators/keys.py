@@ -11,6 +11,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest table the operators hint Spark to broadcast, in rows.
+BROADCAST_ROW_LIMIT = 200_000
 
 
 def distinct_keys(*frames: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -49,3 +53,27 @@ def attach_to_domain(values: DataFrame, keys: Sequence[str], key_domain: DataFra
     cond = [domain[k].eqNullSafe(tagged[f"__key{j}"]) for j, k in enumerate(keys)]
     joined = domain.join(tagged, cond, "left")
     return joined.select(*keys, *[c for c in values.columns if c not in keys])
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Hint a broadcast of ``df`` only after counting it.
+
+    Use on tables that are small by construction (distinct gauges, request
+    series); beyond ``max_rows`` no hint is given and Spark falls back to a
+    shuffle join.  The count is one job over the small table.
+    """
+    return F.broadcast(df) if df.count() <= max_rows else df
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin ``df`` when it has fewer partitions than the session has cores.
+
+    A small table stored as one Parquet row group is scanned by one task; a
+    frame about to go through heavy per-row work (JSON parsing, copying into
+    series, zone conversion) is then spread over all cores first.  Large
+    inputs already have at least that many splits and are left as they are.
+    """
+    if df.isStreaming:
+        return df
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df

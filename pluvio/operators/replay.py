@@ -9,9 +9,9 @@ computed without pairing requests with readings:
   time (markers after readings received at the same instant); a running sum
   read at each marker is the answer (one shuffle and sort, no join fan-out);
 * to keep a hot cell (one gauge sending a third of the rows, or the whole fleet
-  as one series) out of a single task, the sweep is split by arrival day: the
-  running sum only spans one (cell, day), and the totals of earlier days are
-  added from a small per-(cell, day) aggregate swept the same way.
+  as one series) out of a single task, the sweep is split by arrival hour: the
+  running sum only spans one (cell, hour), and the totals of earlier hours are
+  added from a small per-(cell, hour) table swept the same way.
 
 The same sweep with entry and exit events answers open-ended windows
 (``date_time >= as_of - span`` with no upper bound): see
@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pluvio.functions.sums import SUM_TYPE, zero_sum
+from pluvio.session import shared_root
 
 # Order of rows that share a sort time: entries, then markers, then exits.
 ENTER, MARK, EXIT = 0, 1, 2
@@ -38,14 +39,19 @@ def route_matches(route: Column, path: str) -> Column:
     return F.lower(base) == F.lit(path.lower())
 
 
-def instant_day(ts: Column) -> Column:
-    """Arrival day number of an instant (UTC days since 1970), the split key of the sweep."""
-    return F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("long")
+def instant_chunk(ts: Column) -> Column:
+    """Arrival hour of an instant (UTC hours since 1970), the split key of the sweep.
+
+    Hour-sized chunks keep each window group small enough to stay in the
+    window operator's in-memory buffer and spread a hot series over many tasks.
+    """
+    return F.floor(F.unix_micros(ts) / F.lit(3_600_000_000)).cast("long")
 
 
-def wall_day(ts: Column) -> Column:
-    """Day number of a wall-clock value, the split key of a sweep on the wall-clock axis."""
-    return F.datediff(ts.cast("date"), F.lit("1970-01-01").cast("date")).cast("long")
+def wall_chunk(ts: Column) -> Column:
+    """Hour number of a wall-clock value, the split key of a sweep on the wall-clock axis."""
+    days = F.datediff(ts.cast("date"), F.lit("1970-01-01").cast("date")).cast("long")
+    return days * 24 + F.hour(ts)
 
 
 def running_sums_at_markers(
@@ -61,42 +67,50 @@ def running_sums_at_markers(
     ``markers``: part cols, ``order``, ``chunk`` and a struct column ``tag``
     identifying the marker.  Rows are ordered by (order, kind), markers having
     kind MARK.  ``chunk`` must be a non-decreasing function of ``order``
-    (a day number); it splits each partition so that no task sweeps more than
+    (an hour number); it splits each partition so that no task sweeps more than
     one chunk of one partition.  Returns markers' ``part``, ``tag`` and ``suma``.
+
+    One shuffle on (part, chunk) feeds a single window pass that yields both
+    the running sum at each marker and the total of each chunk; the chunk
+    totals (one row per partition and chunk) are then swept per partition to
+    give the sum of all earlier chunks.  Needs the session's checkpoint folder
+    (``spark.checkpoint.dir``).
     """
     part = list(part)
     tag_type = markers.schema["tag"].dataType
-
-    # Level 1: totals of whole earlier chunks, from a small per-(part, chunk) aggregate.
-    totals = events.groupBy(*part, chunk).agg(F.sum("v").alias("v")).select(
-        *part, chunk, F.lit(1).alias("__lvl"), "v"
-    )
-    wanted = markers.select(*part, chunk).distinct().select(
-        *part, chunk, F.lit(0).alias("__lvl"), F.lit(None).cast(SUM_TYPE).alias("v")
-    )
-    before = Window.partitionBy(*part).orderBy(chunk, "__lvl").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    prior = (
-        totals.unionByName(wanted)
-        .select(*part, chunk, "__lvl", F.sum("v").over(before).alias("prior"))
-        .where(F.col("__lvl") == 0)
-        .drop("__lvl")
-    )
-
-    # Level 2: running sum inside one chunk of one partition.
     ev = events.select(*part, chunk, order, "kind", F.col("v").cast(SUM_TYPE).alias("v"), F.lit(None).cast(tag_type).alias("tag"))
     mk = markers.select(*part, chunk, order, F.lit(MARK).alias("kind"), F.lit(None).cast(SUM_TYPE).alias("v"), "tag")
-    inside = Window.partitionBy(*part, chunk).orderBy(order, "kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    swept = (
-        ev.unionByName(mk)
-        .select(*part, chunk, "kind", "tag", F.sum("v").over(inside).alias("within"))
-        .where(F.col("kind") == MARK)
+    ordered = Window.partitionBy(*part, chunk).orderBy(order, "kind")
+    running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = Window.partitionBy(*part, chunk)
+    swept = ev.unionByName(mk).select(
+        *part,
+        chunk,
+        "kind",
+        "tag",
+        F.sum("v").over(running).alias("within"),
+        F.sum("v").over(whole).alias("chunk_total"),
+        F.row_number().over(ordered).alias("__rn"),
     )
-    keys = [*part, chunk]
-    joined = swept.join(prior, [swept[k].eqNullSafe(prior[k]) for k in keys], "left")
+    # Keep the markers and one total per (part, chunk); checkpointing these few
+    # rows to the shared checkpoint folder lets both levels read them without
+    # sweeping the events a second time.
+    shared_root(events.sparkSession)
+    kept = swept.where((F.col("kind") == MARK) | (F.col("__rn") == 1)).checkpoint(eager=True)
+    # Level 1: the sum of all earlier chunks, per (part, chunk) - a table of one row per hour with data.
+    earlier = Window.partitionBy(*[f"__p_{k}" for k in part]).orderBy("__p_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    prior = (
+        kept.where(F.col("__rn") == 1)
+        .select(*[F.col(k).alias(f"__p_{k}") for k in part], F.col(chunk).alias("__p_chunk"), "chunk_total")
+        .select("*", F.sum("chunk_total").over(earlier).alias("prior"))
+    )
+    marks = kept.where(F.col("kind") == MARK)
+    cond = [marks[k].eqNullSafe(prior[f"__p_{k}"]) for k in part] + [marks[chunk] == prior["__p_chunk"]]
+    joined = marks.join(prior, cond, "left")
     return joined.select(
-        *[swept[k] for k in part],
-        swept["tag"],
-        (F.coalesce(swept["within"], zero_sum()) + F.coalesce(prior["prior"], zero_sum())).cast(SUM_TYPE).alias("suma"),
+        *[marks[k] for k in part],
+        marks["tag"],
+        (F.coalesce(marks["within"], zero_sum()) + F.coalesce(prior["prior"], zero_sum())).cast(SUM_TYPE).alias("suma"),
     )
 
 
@@ -114,13 +128,13 @@ def visible_cell_sums(
         *cell,
         F.col("received_at").alias("t"),
         F.lit(ENTER).alias("kind"),
-        instant_day(F.col("received_at")).alias("chunk"),
+        instant_chunk(F.col("received_at")).alias("chunk"),
         F.col("measurement").alias("v"),
     )
     marks = markers.select(
         *cell,
         F.col("requested_at").alias("t"),
-        instant_day(F.col("requested_at")).alias("chunk"),
+        instant_chunk(F.col("requested_at")).alias("chunk"),
         "tag",
     )
     return running_sums_at_markers(events, marks, cell)
@@ -134,8 +148,12 @@ def interval_sums_at_markers(events: DataFrame, markers: DataFrame, part: Sequen
     precedes their entry never count.  ``markers``: part cols, ``axis``, ``tag``.
     """
     live = events.where(F.col("exit") >= F.col("enter"))
-    enter = live.select(*part, F.col("enter").alias("t"), F.lit(ENTER).alias("kind"), F.col("v"))
-    leave = live.select(*part, F.col("exit").alias("t"), F.lit(EXIT).alias("kind"), (-F.col("v")).alias("v"))
-    flows = enter.unionByName(leave).withColumn("chunk", wall_day(F.col("t")))
-    marks = markers.select(*part, F.col("axis").alias("t"), wall_day(F.col("axis")).alias("chunk"), "tag")
+    both = F.array(
+        F.struct(F.col("enter").alias("t"), F.lit(ENTER).alias("kind"), F.col("v").alias("v")),
+        F.struct(F.col("exit").alias("t"), F.lit(EXIT).alias("kind"), (-F.col("v")).alias("v")),
+    )
+    flows = live.select(*part, F.explode(both).alias("__e")).select(
+        *part, "__e.t", "__e.kind", "__e.v", wall_chunk(F.col("__e.t")).alias("chunk")
+    )
+    marks = markers.select(*part, F.col("axis").alias("t"), wall_chunk(F.col("axis")).alias("chunk"), "tag")
     return running_sums_at_markers(flows, marks, part)

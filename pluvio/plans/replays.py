@@ -26,12 +26,13 @@ from pluvio.functions.clock import (
     add_minutes,
     ntz_lit,
     time_of_day_minutes,
-    to_wall_clock,
+    to_wall_clock_known_zones,
     truncate_hour,
     truncate_minute,
     wall_label,
 )
 from pluvio.functions.sums import SUM_TYPE, zero_sum
+from pluvio.operators.keys import broadcast_if_small, spread
 from pluvio.operators.replay import interval_sums_at_markers, route_matches, visible_cell_sums
 from pluvio.plans.defaults import FLEET_ZONE
 from pluvio.plans.quality import request_zones
@@ -39,6 +40,9 @@ from pluvio.sources.tables import read_gauges, read_readings, read_requests
 
 SERIES = ["fleet", "grp"]
 
+# Zones converted with a literal zone; any others are converted row by row.
+ZONE_LIMIT = 64
+
 
 def logged_requests(requests: DataFrame, gauges: DataFrame, paths: dict[str, int | None], default_zone: str = FLEET_ZONE) -> DataFrame:
     """Requests for the given routes with their series, zone, ``as_of`` and route parameter.
@@ -68,10 +72,10 @@ def series_copies(readings: DataFrame, requested: DataFrame) -> DataFrame:
     """Readings copied into the series requests ask about: their gauge's and the fleet's.
 
     ``requested`` holds distinct (fleet, grp) pairs plus any columns to carry;
-    the join is an equi-join (null-safe on ``grp``) against a table bounded by
-    the number of gauges.
+    the join is an equi-join (null-safe on ``grp``) against a table of at most
+    one row per requested gauge, broadcast when its counted size allows.
     """
-    copies = readings.select(
+    copies = spread(readings).select(
         "*",
         F.explode(
             F.array(
@@ -80,7 +84,7 @@ def series_copies(readings: DataFrame, requested: DataFrame) -> DataFrame:
             )
         ).alias("__s"),
     ).select("*", F.col("__s.fleet").alias("fleet"), F.col("__s.grp").alias("grp")).drop("__s")
-    tagged = requested.select(*[requested[c].alias(f"__r_{c}") for c in requested.columns])
+    tagged = broadcast_if_small(requested.select(*[requested[c].alias(f"__r_{c}") for c in requested.columns]))
     cond = [copies["fleet"] == tagged["__r_fleet"], copies["grp"].eqNullSafe(tagged["__r_grp"])]
     joined = copies.join(tagged, cond, "inner")
     extra = [F.col(f"__r_{c}").alias(c) for c in requested.columns if c not in SERIES]
@@ -253,11 +257,13 @@ def replay_trailing_totals(readings: DataFrame, requests: DataFrame, gauges: Dat
         lo = dt.datetime(1970, 1, 1)
     visible = readings.where((F.col("date_time") >= ntz_lit(lo)) & F.col("measurement").isNotNull())
     series = rq.select(*SERIES, "time_zone", F.col("param").alias("span")).distinct()
+    # A handful of zones at most (one per gauge): resolve each once instead of per reading.
+    zones = [r.time_zone for r in series.select("time_zone").distinct().limit(ZONE_LIMIT).collect()]
     copies = series_copies(visible, series)
     events = copies.select(
         *SERIES,
         "span",
-        to_wall_clock(F.col("received_at"), F.col("time_zone")).alias("enter"),
+        to_wall_clock_known_zones(F.col("received_at"), F.col("time_zone"), zones).alias("enter"),
         add_minutes(F.col("date_time"), F.col("span")).alias("exit"),
         F.col("measurement").alias("v"),
     )
