@@ -32,6 +32,7 @@ from pluvio.functions.clock import (
     wall_label,
 )
 from pluvio.functions.sums import SUM_TYPE, zero_sum
+from pluvio.operators import grids
 from pluvio.operators.keys import broadcast_if_small, spread
 from pluvio.operators.replay import interval_sums_at_markers, route_matches, visible_cell_sums
 from pluvio.plans.defaults import FLEET_ZONE
@@ -200,44 +201,108 @@ def replay_rolling(readings: DataFrame, requests: DataFrame, gauges: DataFrame,
     )
 
 
-def replay_week_hourly_arrays(readings: DataFrame, requests: DataFrame, gauges: DataFrame) -> DataFrame:
-    """Per /lastWeekArrays request: 8 dates x 24 hourly cells from ``date`` and ``time``, as answered."""
-    rq = logged_requests(requests, gauges, {"/lastWeekArrays": None})
+def _grid_replay_maps(readings: DataFrame, requests: DataFrame, gauges: DataFrame, path: str, step: int, slots: str) -> tuple[DataFrame, grids.SlotLayout]:
+    """Per (request, date) of D-7 ... D: a map slot -> visible sum, for the grid cells of ``layout``."""
+    layout = grids.SlotLayout.build(step, slots)
+    rq = logged_requests(requests, gauges, {path: None})
     day = F.col("as_of").cast("date")
     lo, hi = _bounds(rq, F.date_sub(day, 7), day)
     if lo is None:
         lo = hi = dt.date(1970, 1, 1)
     minutes = time_of_day_minutes(F.col("time"))
-    visible = readings.where(F.col("date").between(F.lit(lo.isoformat()).cast("date"), F.lit(hi.isoformat()).cast("date")) & minutes.isNotNull())
+    visible = readings.where(
+        F.col("date").between(F.lit(lo.isoformat()).cast("date"), F.lit(hi.isoformat()).cast("date")) & minutes.isNotNull()
+    )
     cells = series_copies(visible, rq.select(*SERIES).distinct()).select(
         *SERIES,
         "date",
-        F.floor(time_of_day_minutes(F.col("time")) / 60).cast("int").alias("slot"),
+        F.floor(time_of_day_minutes(F.col("time")) / step).cast("int").alias("slot"),
         "received_at",
         "measurement",
     )
-    c = F.explode(F.sequence(F.lit(0), F.lit(8 * 24 - 1))).alias("c")
-    markers = rq.select("request_id", "requested_at", *SERIES, day.alias("__d"), c).select(
+    # Markers only for the slots the layout shows and does not force to zero.
+    shown = [k for k in layout.slots if k not in layout.zeroed]
+    grid = F.explode(F.lit([d * 10_000 + k for d in range(8) for k in shown]).cast("array<int>")).alias("c")
+    date = F.date_sub(F.col("__d"), 7 - F.floor(F.col("c") / 10_000).cast("int"))
+    slot = (F.col("c") % 10_000).cast("int")
+    markers = rq.select("request_id", "requested_at", *SERIES, day.alias("__d"), grid).select(
         *SERIES,
-        F.date_sub(F.col("__d"), 7 - F.floor(F.col("c") / 24).cast("int")).alias("date"),
-        (F.col("c") % 24).cast("int").alias("slot"),
+        date.alias("date"),
+        slot.alias("slot"),
         "requested_at",
-        F.struct(
-            F.col("request_id"),
-            F.date_sub(F.col("__d"), 7 - F.floor(F.col("c") / 24).cast("int")).alias("date"),
-            (F.col("c") % 24).cast("int").alias("slot"),
-        ).alias("tag"),
+        F.struct(F.col("request_id"), date.alias("date"), slot.alias("slot")).alias("tag"),
     )
     sums = visible_cell_sums(cells, markers, [*SERIES, "date", "slot"])
     maps = sums.groupBy(F.col("tag.request_id").alias("request_id"), F.col("tag.date").alias("date")).agg(
         F.map_from_entries(F.collect_list(F.struct(F.col("tag.slot"), F.col("suma")))).alias("sums")
     )
-    idx = F.sequence(F.lit(0), F.lit(23))
+    return maps, layout
+
+
+def _slot_values(layout: grids.SlotLayout) -> Column:
+    def value(k: Column) -> Column:
+        v = F.coalesce(F.try_element_at(F.col("sums"), k), zero_sum())
+        return F.when(k.isin(list(layout.zeroed)), zero_sum()).otherwise(v) if layout.zeroed else v
+
+    return F.transform(F.lit(list(layout.slots)).cast("array<int>"), value)
+
+
+def replay_week_arrays(
+    readings: DataFrame, requests: DataFrame, gauges: DataFrame, path: str = "/lastWeekArrays", step: int = 60, slots: str = "full"
+) -> DataFrame:
+    """Per weekly-grid request: one row per date D-7 ... D with the (hours, values) it was answered.
+
+    Cells read ``date`` and ``time``; ``slots='legacy'`` gives the layout the
+    service's sub-hour weekly grid had.
+    """
+    maps, layout = _grid_replay_maps(readings, requests, gauges, path, step, slots)
     return maps.select(
         "request_id",
         "date",
-        F.lit([f"{h:02d}:00:00" for h in range(24)]).cast("array<string>").alias("hours"),
-        F.transform(idx, lambda k: F.coalesce(F.try_element_at(F.col("sums"), k), zero_sum())).alias("values"),
+        F.lit(layout.labels).cast("array<string>").alias("hours"),
+        _slot_values(layout).alias("values"),
+    )
+
+
+def replay_week_hourly_arrays(readings: DataFrame, requests: DataFrame, gauges: DataFrame) -> DataFrame:
+    """Per /lastWeekArrays request: 8 dates x 24 hourly cells from ``date`` and ``time``, as answered."""
+    return replay_week_arrays(readings, requests, gauges, "/lastWeekArrays", 60, "full")
+
+
+def replay_week_5min_arrays(readings: DataFrame, requests: DataFrame, gauges: DataFrame, slots: str = "legacy") -> DataFrame:
+    """Per /lastWeekArrays5min request: 8 dates of 5-minute cells as answered (the route's 277-slot layout by default)."""
+    return replay_week_arrays(readings, requests, gauges, "/lastWeekArrays5min", 5, slots)
+
+
+def replay_week_hourly_by_date(readings: DataFrame, requests: DataFrame, gauges: DataFrame) -> DataFrame:
+    """Per /lastWeek request: the date-keyed document of 24 hourly records per date, as answered."""
+    maps, layout = _grid_replay_maps(readings, requests, gauges, "/lastWeek", 60, "full")
+
+    def cell(k: Column) -> Column:
+        return F.struct(
+            F.col("date").alias("date"),
+            F.format_string("%02d:00:00", k).alias("hour"),
+            (F.col("date").cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), k)).alias("date_time"),
+            F.coalesce(F.try_element_at(F.col("sums"), k), zero_sum()).alias("suma"),
+        )
+
+    per_date = maps.select("request_id", F.col("date").cast("string").alias("day"), F.transform(F.lit(list(layout.slots)).cast("array<int>"), cell).alias("cells"))
+    return per_date.groupBy("request_id").agg(F.map_from_entries(F.collect_list(F.struct("day", "cells"))).alias("by_date"))
+
+
+def replay_day_hourly_arrays(readings: DataFrame, requests: DataFrame, gauges: DataFrame) -> DataFrame:
+    """Per /lastDayArrays request: (temp, hours, values) of its 24 hourly buckets, as answered."""
+    rq = logged_requests(requests, gauges, {"/lastDayArrays": None})
+    cells, markers = _hour_cells(readings, rq)
+    sums = visible_cell_sums(cells, markers, [*SERIES, "cell"])
+    packed = sums.groupBy(F.col("tag.request_id").alias("request_id")).agg(
+        F.array_sort(F.collect_list(F.struct(F.col("tag.start").alias("start"), F.col("suma").alias("suma")))).alias("__p")
+    )
+    return packed.select(
+        "request_id",
+        F.lit(0.0).alias("temp"),
+        F.transform("__p", lambda x: wall_label(x["start"])).alias("hours"),
+        F.transform("__p", lambda x: x["suma"]).alias("values"),
     )
 
 
@@ -278,6 +343,22 @@ def _inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame,
     return read_readings(spark, tables_dir), read_requests(spark, tables_dir), read_gauges(spark, tables_dir)
 
 
+def replay_day_hourly_arrays_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return replay_day_hourly_arrays(*_inputs(spark, tables_dir))
+
+
+def replay_rolling_5min_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return replay_rolling(*_inputs(spark, tables_dir), path="/interval5min", step=5)
+
+
+def replay_week_5min_arrays_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return replay_week_5min_arrays(*_inputs(spark, tables_dir))
+
+
+def replay_week_hourly_by_date_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return replay_week_hourly_by_date(*_inputs(spark, tables_dir))
+
+
 def replay_day_hourly_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return replay_day_hourly(*_inputs(spark, tables_dir))
 

@@ -161,3 +161,24 @@ def test_late_arrivals(spark, inputs):
     for r in out:
         assert r.missed == r.current - r.answered and r.missed != 0
         assert r.request_id in (1, 2, 3)
+
+
+def test_week_document_replay_matches_week_arrays(spark, inputs):
+    readings, requests, gauges = inputs
+    logged = requests.union(spark.createDataFrame([(10, _at("2025-03-10 12:00:00"), "/lastWeek", "G1")], REQUESTS))
+    docs = {r.request_id: r.by_date for r in replays.replay_week_hourly_by_date(readings, logged, gauges).collect()}
+    arrays = replays.replay_week_arrays(readings, logged, gauges, "/lastWeek", 60, "full").collect()
+    assert set(docs) == {10}
+    for row in arrays:
+        cells = docs[row.request_id][row.date.isoformat()]
+        assert [c.hour for c in cells] == row.hours and [c.suma for c in cells] == row["values"]
+        assert all(c.date == row.date for c in cells)
+
+
+def test_five_minute_week_replay_uses_the_route_layout(spark, inputs):
+    readings, requests, gauges = inputs
+    logged = requests.union(spark.createDataFrame([(11, _at("2025-03-10 12:00:00"), "/lastWeekArrays5min", None)], REQUESTS))
+    rows = replays.replay_week_5min_arrays(readings, logged, gauges).collect()
+    assert len(rows) == 8 and all(len(r.hours) == 277 and r["values"][-1] == 0 for r in rows)
+    full = replays.replay_week_arrays(readings, logged, gauges, "/lastWeekArrays5min", 5, "full").collect()
+    assert sum(sum(r["values"]) for r in full) >= 0 and all(len(r.hours) == 288 for r in full)
