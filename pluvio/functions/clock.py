@@ -119,18 +119,19 @@ def valid_time(time: Column) -> Column:
 
 
 def time_of_day_minutes(time: Column) -> Column:
-    """Minute of the day of a stored time text; NULL when absent or invalid."""
-    hours = F.regexp_extract(time, TIME_OF_DAY_PATTERN, 1)
-    minutes = F.regexp_extract(time, TIME_OF_DAY_PATTERN, 2)
-    return F.when(valid_time(time), hours.cast("int") * 60 + minutes.cast("int"))
+    """Minute of the day of a stored time text; NULL when absent or invalid.
+
+    One regular-expression match validates the text; the fixed-width hour and
+    minute fields are then read with ``substring``.
+    """
+    minutes = F.substring(time, 1, 2).try_cast("int") * 60 + F.substring(time, 4, 2).try_cast("int")
+    return F.when(valid_time(time), minutes)
 
 
 def time_of_day_seconds(time: Column) -> Column:
     """Seconds since midnight of a stored time text, with its fraction, as decimal(11,6)."""
-    hours = F.regexp_extract(time, TIME_OF_DAY_PATTERN, 1).cast("int")
-    minutes = F.regexp_extract(time, TIME_OF_DAY_PATTERN, 2).cast("int")
-    seconds = F.regexp_extract(time, r"^\d\d:\d\d:(\d\d(\.\d{1,6})?)", 1).cast("decimal(8,6)")
-    total = (hours * 3600 + minutes * 60).cast("decimal(11,6)") + seconds
+    seconds = F.substring(time, 7, 9).try_cast("decimal(8,6)")
+    total = (time_of_day_minutes(time) * 60).cast("decimal(11,6)") + seconds
     return F.when(valid_time(time), total.cast("decimal(11,6)"))
 
 
