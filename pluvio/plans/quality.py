@@ -84,6 +84,60 @@ def to_wall_clock_report(requests: DataFrame, gauges: DataFrame, default_zone: s
     return request_zones(requests, gauges, default_zone).select("request_id", "time_zone", "local_time")
 
 
+def duplicate_readings(readings: DataFrame) -> DataFrame:
+    """Readings stored more than once: same id, gauge, measurement, date, time and date_time.
+
+    One row per repeated reading with ``copies`` (rows stored), ``arrivals``
+    (distinct received_at: 1 for a pure double insert, more for re-sends) and
+    the first and last arrival.  NULLs compare equal, as in grouping.  The
+    grouping is aggregated map-side first, so a gauge that repeats a lot does
+    not concentrate raw rows in one task.
+    """
+    content = ["id", "gauge_id", "measurement", "date", "time", "date_time"]
+    return (
+        readings.groupBy(*content)
+        .agg(
+            F.count(F.lit(1)).alias("copies"),
+            F.count_distinct("received_at").alias("arrivals"),
+            F.min("received_at").alias("first_received_at"),
+            F.max("received_at").alias("last_received_at"),
+        )
+        .where(F.col("copies") > 1)
+    )
+
+
+def unknown_gauge_ids(readings: DataFrame, requests: DataFrame, gauges: DataFrame) -> DataFrame:
+    """Gauge ids that readings or requests name but the registry lacks (exact match).
+
+    Per id: how many readings and requests name it, and the first and last
+    reading time.  NULL ids (fleet requests, readings without a gauge) are not
+    listed.
+    """
+    from_readings = readings.where(F.col("gauge_id").isNotNull()).groupBy("gauge_id").agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.min("date_time").alias("first_date_time"),
+        F.max("date_time").alias("last_date_time"),
+    )
+    from_requests = requests.where(F.col("gauge_id").isNotNull()).groupBy("gauge_id").agg(F.count(F.lit(1)).alias("requests"))
+    named = from_readings.join(from_requests, "gauge_id", "full_outer")
+    unknown = named.join(gauges.select("gauge_id"), "gauge_id", "left_anti")
+    return unknown.select(
+        "gauge_id",
+        F.coalesce(F.col("readings"), F.lit(0)).alias("readings"),
+        F.coalesce(F.col("requests"), F.lit(0)).alias("requests"),
+        "first_date_time",
+        "last_date_time",
+    )
+
+
+def duplicate_readings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return duplicate_readings(read_readings(spark, tables_dir))
+
+
+def unknown_gauge_ids_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return unknown_gauge_ids(read_readings(spark, tables_dir), read_requests(spark, tables_dir), read_gauges(spark, tables_dir))
+
+
 def date_time_disagreements_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return date_time_disagreements(read_readings(spark, tables_dir))
 
