@@ -43,7 +43,9 @@ def append_readings(readings: DataFrame, path: str, max_records_per_file: int =
 def read_stored_readings(spark: SparkSession, path: str) -> DataFrame:
     """The stored table with its columns in stored order plus ``event_day``."""
     df = spark.read.option("basePath", path).parquet(path)
-    return df.select(*STORED_COLUMNS)
+    # Partition values come back through type inference, which a session may
+    # turn off; the casts keep the stored types either way.
+    return df.select(*[F.col(c).cast("date").alias(c) if c in PARTITIONS else F.col(c) for c in STORED_COLUMNS])
 
 
 def write_quarantine(rejected: DataFrame, path: str) -> None:

@@ -134,7 +134,7 @@ def upsert_minutes(batch: DataFrame, table_path: str) -> None:
         keep = stored.join(touched, "day", "left_semi").join(
             keys, [stored["gauge_id"].eqNullSafe(keys["__g"]), stored["minute"] == keys["__m"]], "left_anti"
         )
-        merged = keep.select("gauge_id", "minute", "suma", "day").unionByName(updates)
+        merged = keep.select("gauge_id", "minute", "suma", F.col("day").cast("date").alias("day")).unionByName(updates)
     merged = merged.checkpoint(eager=True)
     merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(table_path)
 
@@ -152,6 +152,7 @@ def start_minute_upsert(readings: DataFrame, table_path: str, checkpoint: str, a
 
 
 def read_minute_table(spark: SparkSession, table_path: str) -> DataFrame:
+    """The current per-gauge, per-minute table written by :func:`start_minute_upsert`."""
     return spark.read.parquet(table_path).select("gauge_id", "minute", "suma")
 
 
@@ -177,4 +178,6 @@ def stream_ingest(posts: DataFrame, readings_path: str, quarantine_path: str, ch
 
 
 def read_stream_store(spark: SparkSession, readings_path: str) -> DataFrame:
-    return spark.read.parquet(readings_path).select(*STORED_STREAM_COLUMNS)
+    """The readings stored by :func:`stream_ingest` (partition columns cast back to their types)."""
+    df = spark.read.parquet(readings_path)
+    return df.select(*[F.col(c).cast("date").alias(c) if c == "date" else F.col(c) for c in STORED_STREAM_COLUMNS])
