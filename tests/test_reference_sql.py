@@ -37,3 +37,12 @@ def test_matches_reference_sql_on_odd_rows(spark, odd, name):
 @pytest.mark.parametrize("name", sorted(ORDERED))
 def test_row_order(spark, sf001, name):
     assert oracle.diff(_job(name)(spark, sf001), sf001, oracle.reference_sql(name), ordered=True) is None
+
+
+@pytest.mark.parametrize("name", NAMES)
+def test_session_time_zone_does_not_change_results(spark, sf001, name):
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Warsaw")
+    try:
+        assert oracle.diff(_job(name)(spark, sf001), sf001, oracle.reference_sql(name)) is None
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
