@@ -129,9 +129,11 @@ def upsert_minutes(batch: DataFrame, table_path: str) -> None:
     except AnalysisException:
         stored = None  # first batch: the table does not exist yet
     if stored is not None:
-        touched = updates.select("day").distinct()
+        # The days one batch touches are few; listing them lets the read prune
+        # to those partition folders instead of scanning the whole table.
+        touched = [r.day for r in updates.select("day").distinct().collect()]
         keys = updates.select(F.col("gauge_id").alias("__g"), F.col("minute").alias("__m"))
-        keep = stored.join(touched, "day", "left_semi").join(
+        keep = stored.where(F.col("day").cast("date").isin(touched)).join(
             keys, [stored["gauge_id"].eqNullSafe(keys["__g"]), stored["minute"] == keys["__m"]], "left_anti"
         )
         merged = keep.select("gauge_id", "minute", "suma", F.col("day").cast("date").alias("day")).unionByName(updates)
