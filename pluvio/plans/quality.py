@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pluvio.functions.clock import date_lit, ntz_lit, parse_wall_clock, time_of_day_seconds, to_wall_clock, valid_time
-from pluvio.plans.defaults import FLEET_ZONE, REPORT_CLOCK
+from pluvio.functions.clock import date_lit, ntz_lit, ntz_micros, parse_wall_clock, time_of_day_seconds, to_wall_clock, valid_time
+from pluvio.plans.defaults import FLEET_ZONE, RANGE_END, RANGE_START, REPORT_CLOCK
 from pluvio.sources.tables import READING_COLUMNS, read_gauges, read_readings, read_requests
 
 MICROS_PER_DAY = 86_400_000_000
@@ -130,10 +130,79 @@ def unknown_gauge_ids(readings: DataFrame, requests: DataFrame, gauges: DataFram
     )
 
 
+def reading_gaps(readings: DataFrame, gauges: DataFrame, start, end) -> DataFrame:
+    """Per gauge in service during [start, end): the longest stretch with no reading.
+
+    Gaps run between consecutive reading times of the gauge (exact id match),
+    from ``start`` to its first reading and from its last reading to ``end``;
+    a gauge with no reading has the whole range as its gap.  Ties go to the
+    earliest gap.  Columns: gauge_id, readings, gap_start, gap_end, gap_micros.
+
+    The ordering work is split so that a hot gauge never sits whole in one
+    task: consecutive gaps are found inside each (gauge, day) with a window,
+    then one row per (gauge, day) - first and last reading, best inner gap -
+    is swept per gauge to add the gaps that cross midnight.
+    """
+    lo, hi = parse_wall_clock(start), parse_wall_clock(end)
+    first_day, last_day = lo.date(), (hi - dt.timedelta(microseconds=1)).date()
+    in_service = gauges.where(
+        (F.col("installed_on") <= date_lit(last_day)) & (F.col("retired_on").isNull() | (F.col("retired_on") >= date_lit(first_day)))
+    ).select("gauge_id")
+    t = F.col("date_time")
+    rows = readings.where((t >= ntz_lit(lo)) & (t < ntz_lit(hi))).join(in_service, "gauge_id", "left_semi")
+    rows = rows.select("gauge_id", t.alias("t"), t.cast("date").alias("day"))
+
+    def candidate(a, b):
+        # Order gaps by length, then by an earlier start.
+        return F.struct((ntz_micros(b) - ntz_micros(a)).alias("len"), (-ntz_micros(a)).alias("early"), a.alias("start"), b.alias("end"))
+
+    within = Window.partitionBy("gauge_id", "day").orderBy("t")
+    inner = rows.select("gauge_id", "day", "t", F.lag("t").over(within).alias("prev"))
+    days = inner.groupBy("gauge_id", "day").agg(
+        F.min("t").alias("first"),
+        F.max("t").alias("last"),
+        F.count(F.lit(1)).alias("n"),
+        F.max(F.when(F.col("prev").isNotNull(), candidate(F.col("prev"), F.col("t")))).alias("best"),
+    )
+    across = Window.partitionBy("gauge_id").orderBy("day")
+    edges = days.select(
+        "gauge_id",
+        "n",
+        "first",
+        "last",
+        F.greatest(
+            F.col("best"),
+            F.when(F.lag("last").over(across).isNotNull(), candidate(F.lag("last").over(across), F.col("first"))),
+        ).alias("best"),
+    )
+    per_gauge = edges.groupBy("gauge_id").agg(
+        F.sum("n").alias("readings"),
+        F.min("first").alias("first"),
+        F.max("last").alias("last"),
+        F.max("best").alias("best"),
+    )
+    lo_c, hi_c = ntz_lit(lo), ntz_lit(hi)
+    joined = in_service.join(per_gauge, "gauge_id", "left")
+    best = F.when(
+        F.col("readings").isNull(), candidate(lo_c, hi_c)
+    ).otherwise(F.greatest(F.col("best"), candidate(lo_c, F.col("first")), candidate(F.col("last"), hi_c)))
+    return joined.select(
+        "gauge_id",
+        F.coalesce(F.col("readings"), F.lit(0)).cast("bigint").alias("readings"),
+        best["start"].alias("gap_start"),
+        best["end"].alias("gap_end"),
+        best["len"].alias("gap_micros"),
+    )
+
+
 def duplicate_readings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return duplicate_readings(read_readings(spark, tables_dir))
 
 
+def reading_gaps_job(spark: SparkSession, tables_dir: str, start=RANGE_START, end=RANGE_END) -> DataFrame:
+    return reading_gaps(read_readings(spark, tables_dir), read_gauges(spark, tables_dir), start, end)
+
+
 def unknown_gauge_ids_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return unknown_gauge_ids(read_readings(spark, tables_dir), read_requests(spark, tables_dir), read_gauges(spark, tables_dir))
 
