@@ -55,16 +55,6 @@ def attach_to_domain(values: DataFrame, keys: Sequence[str], key_domain: DataFra
     return joined.select(*keys, *[c for c in values.columns if c not in keys])
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint a broadcast of ``df`` only after counting it.
-
-    Use on tables that are small by construction (distinct gauges, request
-    series); beyond ``max_rows`` no hint is given and Spark falls back to a
-    shuffle join.  The count is one job over the small table.
-    """
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """Round-robin ``df`` when it has fewer partitions than the session has cores.
 

@@ -68,7 +68,8 @@ def running_sums_at_markers(
     identifying the marker.  Rows are ordered by (order, kind), markers having
     kind MARK.  ``chunk`` must be a non-decreasing function of ``order``
     (an hour number); it splits each partition so that no task sweeps more than
-    one chunk of one partition.  Returns markers' ``part``, ``tag`` and ``suma``.
+    one chunk of one partition.  Returns markers' ``part``, ``tag``, ``suma``
+    and ``total`` (the sum over all events of the partition, in any order).
 
     One shuffle on (part, chunk) feeds a single window pass that yields both
     the running sum at each marker and the total of each chunk; the chunk
@@ -99,10 +100,11 @@ def running_sums_at_markers(
     kept = swept.where((F.col("kind") == MARK) | (F.col("__rn") == 1)).checkpoint(eager=True)
     # Level 1: the sum of all earlier chunks, per (part, chunk) - a table of one row per hour with data.
     earlier = Window.partitionBy(*[f"__p_{k}" for k in part]).orderBy("__p_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    everything = Window.partitionBy(*[f"__p_{k}" for k in part])
     prior = (
         kept.where(F.col("__rn") == 1)
         .select(*[F.col(k).alias(f"__p_{k}") for k in part], F.col(chunk).alias("__p_chunk"), "chunk_total")
-        .select("*", F.sum("chunk_total").over(earlier).alias("prior"))
+        .select("*", F.sum("chunk_total").over(earlier).alias("prior"), F.sum("chunk_total").over(everything).alias("part_total"))
     )
     marks = kept.where(F.col("kind") == MARK)
     cond = [marks[k].eqNullSafe(prior[f"__p_{k}"]) for k in part] + [marks[chunk] == prior["__p_chunk"]]
@@ -111,6 +113,7 @@ def running_sums_at_markers(
         *[marks[k] for k in part],
         marks["tag"],
         (F.coalesce(marks["within"], zero_sum()) + F.coalesce(prior["prior"], zero_sum())).cast(SUM_TYPE).alias("suma"),
+        F.coalesce(prior["part_total"], zero_sum()).cast(SUM_TYPE).alias("total"),
     )
 
 

@@ -33,7 +33,7 @@ from pluvio.functions.clock import (
 )
 from pluvio.functions.sums import SUM_TYPE, zero_sum
 from pluvio.operators import grids
-from pluvio.operators.keys import broadcast_if_small, spread
+from pluvio.operators.keys import BROADCAST_ROW_LIMIT, spread
 from pluvio.operators.replay import interval_sums_at_markers, route_matches, visible_cell_sums
 from pluvio.plans.defaults import FLEET_ZONE
 from pluvio.plans.quality import request_zones
@@ -69,12 +69,13 @@ def logged_requests(requests: DataFrame, gauges: DataFrame, paths: dict[str, int
     )
 
 
-def series_copies(readings: DataFrame, requested: DataFrame) -> DataFrame:
+def series_copies(readings: DataFrame, requested: DataFrame, small: bool = True) -> DataFrame:
     """Readings copied into the series requests ask about: their gauge's and the fleet's.
 
     ``requested`` holds distinct (fleet, grp) pairs plus any columns to carry;
     the join is an equi-join (null-safe on ``grp``) against a table of at most
-    one row per requested gauge, broadcast when its counted size allows.
+    one row per requested gauge, broadcast when ``small`` (its counted size,
+    see :func:`request_summary`, is within the broadcast limit).
     """
     copies = spread(readings).select(
         "*",
@@ -85,27 +86,35 @@ def series_copies(readings: DataFrame, requested: DataFrame) -> DataFrame:
             )
         ).alias("__s"),
     ).select("*", F.col("__s.fleet").alias("fleet"), F.col("__s.grp").alias("grp")).drop("__s")
-    tagged = broadcast_if_small(requested.select(*[requested[c].alias(f"__r_{c}") for c in requested.columns]))
+    tagged = requested.select(*[requested[c].alias(f"__r_{c}") for c in requested.columns])
+    if small:
+        tagged = F.broadcast(tagged)
     cond = [copies["fleet"] == tagged["__r_fleet"], copies["grp"].eqNullSafe(tagged["__r_grp"])]
     joined = copies.join(tagged, cond, "inner")
     extra = [F.col(f"__r_{c}").alias(c) for c in requested.columns if c not in SERIES]
     return joined.select(*[copies[c] for c in copies.columns], *extra)
 
 
-def _bounds(df: DataFrame, lo: Column, hi: Column) -> tuple:
-    """Smallest and largest value of two expressions over the (small) request frame."""
-    row = df.agg(F.min(lo).alias("lo"), F.max(hi).alias("hi")).first()
-    return row["lo"], row["hi"]
+def request_summary(rq: DataFrame, lo: Column, hi: Column) -> tuple:
+    """One small job over the request frame: the smallest ``lo``, the largest
+    ``hi``, whether the requested series fit a broadcast, and their zones."""
+    row = rq.agg(
+        F.min(lo).alias("lo"),
+        F.max(hi).alias("hi"),
+        F.count_distinct(F.col("fleet"), F.coalesce(F.col("grp"), F.lit(""))).alias("series"),
+        F.slice(F.sort_array(F.collect_set("time_zone")), 1, ZONE_LIMIT).alias("zones"),
+    ).first()
+    return row["lo"], row["hi"], row["series"] <= BROADCAST_ROW_LIMIT, list(row["zones"] or [])
 
 
 def _hour_cells(readings: DataFrame, rq: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Readings keyed by (series, hour of date_time) and markers for 24 hourly cells per request."""
     hour = truncate_hour(F.col("as_of"))
-    lo, hi = _bounds(rq, add_minutes(hour, -23 * 60), add_minutes(hour, 60))
+    lo, hi, small, _ = request_summary(rq, add_minutes(hour, -23 * 60), add_minutes(hour, 60))
     if lo is None:
         lo, hi = dt.datetime(1970, 1, 1), dt.datetime(1970, 1, 1)
     visible = readings.where((F.col("date_time") >= ntz_lit(lo)) & (F.col("date_time") < ntz_lit(hi)))
-    cells = series_copies(visible, rq.select(*SERIES).distinct()).select(
+    cells = series_copies(visible, rq.select(*SERIES).distinct(), small).select(
         *SERIES,
         truncate_hour(F.col("date_time")).alias("cell"),
         "received_at",
@@ -138,26 +147,18 @@ def late_arrival_impact(readings: DataFrame, requests: DataFrame, gauges: DataFr
     """Hourly buckets of /lastDay requests whose answer changed because readings arrived later.
 
     ``answered`` counts readings received by the request; ``current`` counts all
-    readings of the bucket; rows are listed where they differ.
+    readings of the bucket; rows are listed where they differ.  Both come from
+    the same sweep: ``current`` is the bucket's total over all arrival hours.
     """
     rq = logged_requests(requests, gauges, {"/lastDay": None})
     cells, markers = _hour_cells(readings, rq)
-    answered = visible_cell_sums(cells, markers, [*SERIES, "cell"])
-    current = cells.groupBy(*SERIES, "cell").agg(F.sum("measurement").cast(SUM_TYPE).alias("current")).select(
-        F.col("fleet").alias("c_fleet"), F.col("grp").alias("c_grp"), F.col("cell").alias("c_cell"), "current"
-    )
-    joined = answered.join(
-        current,
-        [F.col("fleet") == F.col("c_fleet"), F.col("grp").eqNullSafe(F.col("c_grp")), F.col("tag.start") == F.col("c_cell")],
-        "left",
-    )
-    now = F.coalesce(F.col("current"), zero_sum())
-    return joined.where(now != F.col("suma")).select(
+    sums = visible_cell_sums(cells, markers, [*SERIES, "cell"])
+    return sums.where(F.col("total") != F.col("suma")).select(
         F.col("tag.request_id").alias("request_id"),
         F.col("tag.start").alias("date_time"),
         F.col("suma").alias("answered"),
-        now.alias("current"),
-        (now - F.col("suma")).cast(SUM_TYPE).alias("missed"),
+        F.col("total").alias("current"),
+        (F.col("total") - F.col("suma")).cast(SUM_TYPE).alias("missed"),
     )
 
 
@@ -172,11 +173,11 @@ def replay_rolling(readings: DataFrame, requests: DataFrame, gauges: DataFrame,
     covered = n * step
     rq = logged_requests(requests, gauges, {path: None})
     minute = truncate_minute(F.col("as_of"))
-    lo, hi = _bounds(rq, add_minutes(minute, -span_minutes), add_minutes(minute, step))
+    lo, hi, small, _ = request_summary(rq, add_minutes(minute, -span_minutes), add_minutes(minute, step))
     if lo is None:
         lo, hi = dt.datetime(1970, 1, 1), dt.datetime(1970, 1, 1)
     visible = readings.where((F.col("date_time") >= ntz_lit(lo)) & (F.col("date_time") < ntz_lit(hi)))
-    cells = series_copies(visible, rq.select(*SERIES).distinct()).select(
+    cells = series_copies(visible, rq.select(*SERIES).distinct(), small).select(
         *SERIES, truncate_minute(F.col("date_time")).alias("cell"), "received_at", "measurement"
     )
     j = F.explode(F.sequence(F.lit(0), F.lit(covered - 1))).alias("j")
@@ -206,14 +207,14 @@ def _grid_replay_maps(readings: DataFrame, requests: DataFrame, gauges: DataFram
     layout = grids.SlotLayout.build(step, slots)
     rq = logged_requests(requests, gauges, {path: None})
     day = F.col("as_of").cast("date")
-    lo, hi = _bounds(rq, F.date_sub(day, 7), day)
+    lo, hi, small, _ = request_summary(rq, F.date_sub(day, 7), day)
     if lo is None:
         lo = hi = dt.date(1970, 1, 1)
     minutes = time_of_day_minutes(F.col("time"))
     visible = readings.where(
         F.col("date").between(F.lit(lo.isoformat()).cast("date"), F.lit(hi.isoformat()).cast("date")) & minutes.isNotNull()
     )
-    cells = series_copies(visible, rq.select(*SERIES).distinct()).select(
+    cells = series_copies(visible, rq.select(*SERIES).distinct(), small).select(
         *SERIES,
         "date",
         F.floor(time_of_day_minutes(F.col("time")) / step).cast("int").alias("slot"),
@@ -317,14 +318,14 @@ def replay_trailing_totals(readings: DataFrame, requests: DataFrame, gauges: Dat
     change, where arrival order and wall-clock order could differ.
     """
     rq = logged_requests(requests, gauges, {"/lastHour": 60, "/last10Minutes": 10})
-    lo, _ = _bounds(rq, add_minutes(F.col("as_of"), -F.col("param")), F.col("as_of"))
+    lo, _, small, zones = request_summary(rq, add_minutes(F.col("as_of"), -F.col("param")), F.col("as_of"))
     if lo is None:
         lo = dt.datetime(1970, 1, 1)
     visible = readings.where((F.col("date_time") >= ntz_lit(lo)) & F.col("measurement").isNotNull())
     series = rq.select(*SERIES, "time_zone", F.col("param").alias("span")).distinct()
-    # A handful of zones at most (one per gauge): resolve each once instead of per reading.
-    zones = [r.time_zone for r in series.select("time_zone").distinct().limit(ZONE_LIMIT).collect()]
-    copies = series_copies(visible, series)
+    # The requests' zones (a handful, listed by request_summary) are resolved
+    # once each instead of once per reading.
+    copies = series_copies(visible, series, small)
     events = copies.select(
         *SERIES,
         "span",
