@@ -9,10 +9,12 @@ Plan shape (the same for one series or a fleet of keyed series):
    join that broadcasts the readings).
 3. ``groupBy(keys, bucket).sum`` - partial aggregation map-side, so a hot
    key or a hot bucket is collapsed inside each task before the shuffle.
-4. Per key, collect the sparse sums into a map (at most ``n`` entries, a bound
-   fixed by the parameters, not by the data).
-5. Join the key domain (null-safe) and generate the dense series with
-   ``explode(sequence(0, n-1))`` or ``transform``: empty buckets read 0.
+4. Dense rows: generate (key, bucket index) from the key domain with
+   ``explode(sequence(0, n-1))`` and equi-join the sparse sums on it.
+   Packed arrays: collect each key's sparse sums into a map (at most ``n``
+   entries, a bound fixed by the parameters, not by the data), join the key
+   domain (null-safe) and build the arrays with ``transform``.
+   Empty buckets read 0 either way.
 
 The spine is never materialised as a table and never joined row by row.
 """
@@ -36,7 +38,11 @@ from pluvio.functions.clock import (
 )
 from pluvio.functions.sums import SUM_TYPE, exact_sum, zero_sum
 from pluvio.operators.filters import since, within
-from pluvio.operators.keys import attach_to_domain
+from pluvio.operators.keys import BROADCAST_ROW_LIMIT, attach_to_domain
+
+
+# Largest single series densified from a one-row map (map lookups are linear).
+SMALL_SERIES = 512
 
 
 def _check_spine(origin: dt.datetime, step_minutes: int, n: int) -> None:
@@ -119,18 +125,39 @@ def bucket_totals(
     ``bucket_start = origin + i * step``; ``hour`` is its time of day as
     HH:mm:ss.  With ``key_domain`` every key of the domain gets all ``n``
     buckets, zeros where it was silent.
+
+    The dense frame (keys x bucket indices) is generated and equi-joined with
+    the sparse sums on (keys, i): a hash join, linear in the output, where a
+    lookup into a per-key map would be quadratic in ``n``.  Every key has
+    exactly ``n`` generated rows, so the join has no hot key.
     """
     origin = parse_wall_clock(origin)
-    maps = bucket_sum_maps(readings, origin, step_minutes, n, keys, key_domain, ts_col, value_col)
+    sparse = sparse_bucket_sums(readings, origin, step_minutes, n, keys, ts_col, value_col)
+    if not keys and n <= SMALL_SERIES:
+        # One series of a few buckets: its sums fit one row; expand it directly.
+        dense = _maps(sparse, keys).select("sums", F.explode(_indices(n)).alias("i")).select(
+            "i", _value_at(F.col("i")).alias("suma")
+        )
+    else:
+        tagged = sparse.select(*[F.col(k).alias(f"__key{j}") for j, k in enumerate(keys)], F.col("i").alias("__i"), "suma")
+        if keys:
+            domain = key_domain if key_domain is not None else sparse.select(*keys).distinct()
+            frame = domain.select(*keys, F.explode(_indices(n)).alias("i"))
+        else:
+            frame = readings.sparkSession.range(n).select(F.col("id").cast("int").alias("i"))
+            if n <= BROADCAST_ROW_LIMIT:
+                tagged = F.broadcast(tagged)  # at most n rows, a bound set by the caller
+        cond = [frame[k].eqNullSafe(tagged[f"__key{j}"]) for j, k in enumerate(keys)] + [frame["i"] == tagged["__i"]]
+        dense = frame.join(tagged, cond, "left")
     i = F.col("i")
     offset = i * F.lit(step_minutes)
     label_minutes = F.pmod(offset + F.lit(minute_of_day(origin)), F.lit(MINUTES_PER_DAY))
-    return maps.select(*keys, "sums", F.explode(_indices(n)).alias("i")).select(
+    return dense.select(
         *keys,
         i,
         add_minutes(ntz_lit(origin), offset).alias("bucket_start"),
         F.format_string("%02d:%02d:00", F.floor(label_minutes / 60).cast("int"), label_minutes % 60).alias("hour"),
-        _value_at(i).alias("suma"),
+        F.coalesce(F.col("suma"), zero_sum()).alias("suma"),
     )
 
 
