@@ -14,6 +14,7 @@ folds them and pushes the resulting bounds into the Parquet scan.
 from __future__ import annotations
 
 import datetime as dt
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -26,7 +27,14 @@ MINUTES_PER_DAY = 1440
 
 
 def parse_wall_clock(value: str | dt.datetime | dt.date) -> dt.datetime:
-    """Parse a zone-less wall-clock timestamp given as text or datetime."""
+    """Parse a zone-less wall-clock timestamp given as text or datetime.
+
+    ``"now"`` is the current wall clock in UTC and ``"now@Europe/Warsaw"`` the
+    current wall clock of that zone; either is read once, when the plan is built.
+    """
+    if isinstance(value, str) and value.strip().lower().startswith("now"):
+        _, _, zone = value.strip().partition("@")
+        return dt.datetime.now(ZoneInfo(zone or "UTC")).replace(tzinfo=None)
     if isinstance(value, dt.datetime):
         if value.tzinfo is not None:
             raise ValueError("wall-clock values carry no zone")
