@@ -30,7 +30,6 @@ from pluvio.functions.clock import (
 )
 from pluvio.functions.sums import SUM_TYPE, zero_sum
 from pluvio.operators.filters import on_dates
-from pluvio.operators.keys import attach_to_domain
 
 
 @dataclass(frozen=True)

@@ -11,7 +11,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 # Largest table the operators hint Spark to broadcast, in rows.
 BROADCAST_ROW_LIMIT = 200_000
