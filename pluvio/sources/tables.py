@@ -30,8 +30,14 @@ def table_path(tables_dir: str, name: str, suffix: str = ".parquet") -> str:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str, format: str = "parquet", **options) -> DataFrame:
-    """Lazily scan table ``name`` stored under ``tables_dir``."""
+    """Lazily scan table ``name`` stored under ``tables_dir``.
+
+    For ``format="jdbc"`` ``tables_dir`` is the JDBC URL and ``name`` the
+    table; connection options (user, password, driver, ...) go in ``options``.
+    """
     reader = spark.read.format(format).options(**options)
+    if format == "jdbc":
+        return reader.option("url", tables_dir).option("dbtable", name).load()
     suffix = f".{format}" if format in ("parquet", "orc", "json", "csv") else ""
     return reader.load(table_path(tables_dir, name, suffix))
 
