@@ -192,11 +192,22 @@ def to_wall_clock_known_zones(instant: Column, zone: Column, zones: list[str]) -
     return out
 
 
+def _iso_text(ts: Column) -> Column:
+    """yyyy-MM-ddTHH:mm:ss of a ``timestamp_ntz``, plus six fraction digits when the fraction is not zero.
+
+    Spark's string cast drops trailing zeros of the fraction; the digits are
+    padded back so the text spells the microseconds as they were sent.
+    """
+    text = ts.cast("string")
+    padded = F.concat(F.substring_index(text, ".", 1), F.lit("."), F.rpad(F.substring_index(text, ".", -1), 6, "0"))
+    return F.regexp_replace(F.when(text.contains("."), padded).otherwise(text), " ", "T")
+
+
 def iso_instant_text(instant: Column) -> Column:
-    """ISO-8601 text of an instant in UTC, ending in Z, fraction as stored."""
-    return F.concat(F.regexp_replace(instant_to_utc_wall(instant).cast("string"), " ", "T"), F.lit("Z"))
+    """ISO-8601 text of an instant in UTC, ending in Z, with its microseconds when not zero."""
+    return F.concat(_iso_text(instant_to_utc_wall(instant)), F.lit("Z"))
 
 
 def iso_wall_text(ts: Column) -> Column:
-    """ISO-8601 text of a wall-clock value without a zone suffix, fraction as stored."""
-    return F.regexp_replace(ts.cast("string"), " ", "T")
+    """ISO-8601 text of a wall-clock value without a zone suffix, with its microseconds when not zero."""
+    return _iso_text(ts)

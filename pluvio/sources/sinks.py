@@ -57,7 +57,8 @@ def readings_as_json(readings: DataFrame) -> DataFrame:
     """One JSON object per reading, every key present (NULL as ``null``).
 
     ``date_time`` is wall clock without a zone suffix and ``received_at`` the
-    UTC instant ending in Z, both with the stored fraction; numbers stay numbers.
+    UTC instant ending in Z, both with six fraction digits when the fraction
+    is not zero; numbers stay numbers.
     """
     doc = F.struct(
         F.col("id"),
