@@ -9,7 +9,6 @@ fresh local folder created and registered as the checkpoint folder.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -49,16 +48,18 @@ def shared_root(spark: SparkSession) -> str:
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = tempfile.mkdtemp(prefix="pluvio-")
-        spark.sparkContext.setCheckpointDir(root)
-        spark.conf.set("spark.checkpoint.dir", root)
+        # The setting is fixed at start-up; a running session registers the
+        # folder through the SparkContext instead.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="pluvio-"))
+        root = spark.sparkContext.getCheckpointDir()
     return root
 
 
 def new_work_dir(spark: SparkSession, job: str) -> str:
-    """A folder for one run of ``job`` under the shared root, never used before."""
+    """A path for one run of ``job`` under the shared root, never used before.
+
+    Nothing is created here: Spark's writers create the folders they write,
+    on whatever file system the root names.
+    """
     root = shared_root(spark)
-    path = os.path.join(root, f"{job}-{uuid.uuid4().hex[:12]}")
-    if "://" not in path:
-        os.makedirs(path, exist_ok=False)
-    return path
+    return f"{root.rstrip('/')}/{job}-{uuid.uuid4().hex[:12]}"
