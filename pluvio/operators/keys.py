@@ -30,9 +30,13 @@ def distinct_keys(*frames: DataFrame, keys: Sequence[str]) -> DataFrame:
     return out.distinct()
 
 
-def gauge_domain(readings: DataFrame, gauges: DataFrame) -> DataFrame:
-    """Every registered gauge plus every gauge id that readings name, exactly as sent."""
-    return distinct_keys(gauges, readings, keys=["gauge_id"])
+def gauge_domain(readings: DataFrame, gauges: DataFrame, gauge_ids: DataFrame | None = None) -> DataFrame:
+    """Every registered gauge plus every gauge id that readings name, exactly as sent.
+
+    ``gauge_ids``, when given, is a table of the ids the readings name (as kept
+    by the ingest job) and replaces the scan of the readings' ``gauge_id``.
+    """
+    return distinct_keys(gauges, readings if gauge_ids is None else gauge_ids, keys=["gauge_id"])
 
 
 def attach_to_domain(values: DataFrame, keys: Sequence[str], key_domain: DataFrame | None) -> DataFrame:

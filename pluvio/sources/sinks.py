@@ -48,6 +48,16 @@ def read_stored_readings(spark: SparkSession, path: str) -> DataFrame:
     return df.select(*[F.col(c).cast("date").alias(c) if c in PARTITIONS else F.col(c) for c in STORED_COLUMNS])
 
 
+def append_gauge_ids(readings: DataFrame, path: str) -> None:
+    """Append the distinct gauge ids of a batch (NULL included) to the id table at ``path``.
+
+    The readings table only grows, so the distinct ids over all appended
+    batches are exactly the distinct ids of the stored readings; fleet reports
+    can read this small table instead of scanning every reading.
+    """
+    readings.select("gauge_id").distinct().write.mode("append").parquet(path)
+
+
 def write_quarantine(rejected: DataFrame, path: str) -> None:
     """Append rejected bodies (seq, received_at, value, error) to ``path``."""
     rejected.select("seq", "received_at", "value", "error").write.mode("append").parquet(path)

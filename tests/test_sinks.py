@@ -70,3 +70,20 @@ def test_week_document(spark):
     assert len(doc) == 8 and all(len(v) == 24 for v in doc.values())
     cell = doc["2024-01-26"][8]
     assert cell == {"date": "2024-01-26", "hour": "08:00:00", "date_time": "2024-01-26T08:00:00", "suma": 16384}
+
+
+def test_gauge_id_table_gives_the_same_fleet_domain(spark, sf001):
+    from pluvio.plans import fleet
+
+    out = new_work_dir(spark, "test-ids")
+    ingest.ingest_readings_job(spark, sf001, out)
+    stored = os.path.join(out, "readings")
+    ids = os.path.join(out, "gauge_ids")
+    tables = new_work_dir(spark, "test-ids-tables")
+    # The stored table and the registry side by side, as a tables folder.
+    sinks.read_stored_readings(spark, stored).drop("event_day").write.parquet(f"{tables}/rain_readings.parquet")
+    spark.read.parquet(f"{sf001}/rain_gauges.parquet").write.parquet(f"{tables}/rain_gauges.parquet")
+    scanned = fleet.fleet_day_hourly_job(spark, tables, as_of="2025-03-30 14:37:30")
+    from_ids = fleet.fleet_day_hourly_job(spark, tables, as_of="2025-03-30 14:37:30", gauge_ids=ids)
+    assert sorted(map(tuple, scanned.collect()), key=repr) == sorted(map(tuple, from_ids.collect()), key=repr)
+    assert spark.read.parquet(ids).distinct().count() == sinks.read_stored_readings(spark, stored).select("gauge_id").distinct().count()
