@@ -161,22 +161,35 @@ def read_minute_table(spark: SparkSession, table_path: str) -> DataFrame:
 STORED_STREAM_COLUMNS = ["seq", "received_at", "id", "gauge_id", "measurement", "date", "time", "date_time"]
 
 
-def stream_ingest(posts: DataFrame, readings_path: str, quarantine_path: str, checkpoint_root: str, available_now: bool = True) -> list[StreamingQuery]:
+def stream_ingest(
+    posts: DataFrame,
+    readings_path: str,
+    quarantine_path: str,
+    checkpoint_root: str,
+    available_now: bool = True,
+    gauge_ids_path: str | None = None,
+) -> list[StreamingQuery]:
     """Parse posted bodies continuously; accepted readings and rejected bodies go to two file sinks.
 
     No watermark is involved: a late reading is stored like any other.  Each
     sink has its own checkpoint, so both resume without losing or repeating a
     post.  The readings sink is partitioned by ``event_day`` and ``date``.
+    With ``gauge_ids_path`` a third query keeps the table of gauge ids the
+    readings name (each id written once; its state holds one row per id).
     """
     outcomes = payloads.ingest_outcomes(posts)
     accepted = outcomes.where(F.col("success")).select(
         *STORED_STREAM_COLUMNS, F.col("date_time").cast("date").alias("event_day")
     )
     rejected = outcomes.where(~F.col("success")).select("seq", "received_at", "value", "error")
-    return [
+    queries = [
         start_append(accepted, readings_path, os.path.join(checkpoint_root, "readings"), available_now, ("event_day", "date")),
         start_append(rejected, quarantine_path, os.path.join(checkpoint_root, "quarantine"), available_now),
     ]
+    if gauge_ids_path:
+        ids = accepted.select("gauge_id").dropDuplicates(["gauge_id"])
+        queries.append(start_append(ids, gauge_ids_path, os.path.join(checkpoint_root, "gauge_ids"), available_now))
+    return queries
 
 
 def read_stream_store(spark: SparkSession, readings_path: str) -> DataFrame:

@@ -102,7 +102,10 @@ def test_stream_ingest_resumes_without_loss_or_repeats(spark):
     for n, rows in enumerate(bodies):
         spark.createDataFrame(rows, schema).coalesce(1).write.parquet(os.path.join(feed, f"f{n}"))
         stream = jobs.parquet_stream(spark, feed, schema, max_files_per_trigger=1)
-        for q in jobs.stream_ingest(stream, os.path.join(work, "readings"), os.path.join(work, "quarantine"), os.path.join(work, "ck")):
+        for q in jobs.stream_ingest(
+            stream, os.path.join(work, "readings"), os.path.join(work, "quarantine"), os.path.join(work, "ck"),
+            gauge_ids_path=os.path.join(work, "gauge_ids"),
+        ):
             q.awaitTermination()
     stored = jobs.read_stream_store(spark, os.path.join(work, "readings"))
     assert sorted(r.seq for r in stored.collect()) == [1, 2, 4]
@@ -110,5 +113,7 @@ def test_stream_ingest_resumes_without_loss_or_repeats(spark):
     assert late.date_time == dt.datetime(2020, 1, 1) and late.measurement == Decimal("0.4")
     quarantine = spark.read.parquet(os.path.join(work, "quarantine")).collect()
     assert [(r.seq, r.error) for r in quarantine] == [(3, "malformed")]
+    ids = sorted((r.gauge_id for r in spark.read.parquet(os.path.join(work, "gauge_ids")).collect()), key=repr)
+    assert ids == sorted({r.gauge_id for r in stored.collect()}, key=repr) == ["G", None]
     batch = payloads.ingest_outcomes(spark.createDataFrame([r for f in bodies for r in f], schema)).where("success")
     assert batch.select(*jobs.STORED_STREAM_COLUMNS).exceptAll(stored).count() == 0
