@@ -65,17 +65,16 @@ def _at(text):
 
 
 def _requests(spark):
-    at = _at
     rows = [
-        (1, at("2025-03-09 12:10:00"), "/lastDay", None),
-        (2, at("2025-03-10 09:00:05"), "/lastday/", "G1"),
-        (3, at("2025-03-09 17:30:00"), "/lastDay?t=1", "G2"),
-        (4, at("2025-03-10 23:59:59"), "/lastHour", None),
-        (5, at("2025-03-09 17:00:00"), "/last10Minutes/", "G2"),
-        (6, at("2025-03-10 12:00:00"), "/interval15min", "G1"),
-        (7, at("2025-03-10 12:00:00"), "/lastWeekArrays", None),
-        (8, at("2025-03-10 12:00:00"), "/lastHour/x", None),
-        (9, at("2025-03-09 10:00:00"), "/LASTHOUR", "X"),
+        (1, _at("2025-03-09 12:10:00"), "/lastDay", None),
+        (2, _at("2025-03-10 09:00:05"), "/lastday/", "G1"),
+        (3, _at("2025-03-09 17:30:00"), "/lastDay?t=1", "G2"),
+        (4, _at("2025-03-10 23:59:59"), "/lastHour", None),
+        (5, _at("2025-03-09 17:00:00"), "/last10Minutes/", "G2"),
+        (6, _at("2025-03-10 12:00:00"), "/interval15min", "G1"),
+        (7, _at("2025-03-10 12:00:00"), "/lastWeekArrays", None),
+        (8, _at("2025-03-10 12:00:00"), "/lastHour/x", None),
+        (9, _at("2025-03-09 10:00:00"), "/LASTHOUR", "X"),
     ]
     return spark.createDataFrame(rows, REQUESTS)
 
