@@ -60,6 +60,7 @@ def running_sums_at_markers(
     part: Sequence[str],
     order: str = "t",
     chunk: str = "chunk",
+    fine_parts: bool = False,
 ) -> DataFrame:
     """For every marker, the sum of ``v`` over events of its partition ordered before it.
 
@@ -76,6 +77,12 @@ def running_sums_at_markers(
     totals (one row per partition and chunk) are then swept per partition to
     give the sum of all earlier chunks.  Needs the session's checkpoint folder
     (``spark.checkpoint.dir``).
+
+    ``fine_parts``: the partitions are small cells (a bucket of one series), so
+    the earlier-chunk sums are taken by one window per cell over its markers
+    and chunk totals, without a join.  For coarse partitions (a whole series)
+    the chunk totals are swept on their own and joined to the markers by
+    (part, chunk), which keeps a busy series' markers spread over tasks.
     """
     part = list(part)
     tag_type = markers.schema["tag"].dataType
@@ -98,6 +105,19 @@ def running_sums_at_markers(
     # sweeping the events a second time.
     shared_root(events.sparkSession)
     kept = swept.where((F.col("kind") == MARK) | (F.col("__rn") == 1)).checkpoint(eager=True)
+    if fine_parts:
+        first = F.when(F.col("__rn") == 1, F.col("chunk_total"))
+        cell = Window.partitionBy(*part)
+        before = cell.orderBy(chunk).rangeBetween(Window.unboundedPreceding, -1)
+        marked = kept.select(
+            *part, "kind", "tag", "within", F.sum(first).over(before).alias("prior"), F.sum(first).over(cell).alias("part_total")
+        ).where(F.col("kind") == MARK)
+        return marked.select(
+            *part,
+            "tag",
+            (F.coalesce(F.col("within"), zero_sum()) + F.coalesce(F.col("prior"), zero_sum())).cast(SUM_TYPE).alias("suma"),
+            F.coalesce(F.col("part_total"), zero_sum()).cast(SUM_TYPE).alias("total"),
+        )
     # Level 1: the sum of all earlier chunks, per (part, chunk) - a table of one row per hour with data.
     earlier = Window.partitionBy(*[f"__p_{k}" for k in part]).orderBy("__p_chunk").rowsBetween(Window.unboundedPreceding, -1)
     everything = Window.partitionBy(*[f"__p_{k}" for k in part])
@@ -140,7 +160,7 @@ def visible_cell_sums(
         instant_chunk(F.col("requested_at")).alias("chunk"),
         "tag",
     )
-    return running_sums_at_markers(events, marks, cell)
+    return running_sums_at_markers(events, marks, cell, fine_parts=True)
 
 
 def interval_sums_at_markers(events: DataFrame, markers: DataFrame, part: Sequence[str]) -> DataFrame:
