@@ -13,6 +13,9 @@ sources     readers for the stored tables, JSON payload parsing, writers
 operators   reusable DataFrame operators (filters, resampling, grids, packing, replay)
 plans       the report jobs, each a function of (spark, tables_dir, ...)
 streaming   Structured Streaming jobs
+
+``python -m pluvio JOB --tables DIR --out PATH`` runs one report job and
+writes its result (``--list`` shows the jobs).
 """
 
 __version__ = "0.1.0"
