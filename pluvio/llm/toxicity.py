@@ -19,16 +19,17 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pluvio.llm.tables import fold, read_table, share
+from pluvio.llm.tables import fold, read_table, share, written
 
 WORD = re.compile(r"[^\W_]+")
 # Labelled documents of either kind that the model is fitted to, at most (in expectation).
-SAMPLE = 1500
+SAMPLE = 1000
 STEM = 5
 # Kinds of words: any other, one that starts like a listed word, and listed words by how telling they are.
 OTHER, SIMILAR, LISTED = 0, 1, 2
 KINDS = 6
 _CACHED = 500_000
+_BATCH = 100_000
 
 
 def marginals(scores: np.ndarray, begins: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -147,25 +148,20 @@ def _logistic(x):
     return 1 / (1 + np.exp(-np.clip(x, -500, 500)))
 
 
-def telling_words(documents: list[set], clean: Counter, n_clean: int, cover: int = 2) -> dict[str, int]:
+def telling_words(documents: list[set], odds: dict[str, float], least: float = 3, cover: int = 2) -> dict[str, int]:
     """A small set of words that explains the toxic documents, with the kind of each.
 
-    Words are taken in order of how many toxic documents they newly explain,
-    among those far commoner in toxic than in clean documents, until every toxic
-    document that has such words is explained ``cover`` times.  Documents that
-    share their three longest words are taken as copies and explain once.
+    ``documents`` holds the candidate words of each, with their log odds to stand
+    in toxic rather than clean documents in ``odds``.  Words are taken in order of
+    how many documents they newly explain, down to ``least``, until every document
+    is explained ``cover`` times.
     """
-    documents = list({tuple(sorted(words, key=lambda w: (-len(w), w))[:3]): words for words in documents}.values())
-    toxic = Counter(w for words in documents for w in words)
-    n_toxic = max(len(documents), 1)
-    odds = {w: np.log((c + 0.5) / (n_toxic + 1)) - np.log((clean[w] + 0.5) / (n_clean + 1)) for w, c in toxic.items() if c >= 3}
-    candidates = {w for w, o in odds.items() if o > 2}
-    open_ = [[words & candidates, cover] for words in documents]
-    gain = Counter(w for words, _ in open_ for w in words)
+    open_ = [[words, cover] for words in documents]
+    gain = Counter(w for words in documents for w in words)
     found: dict[str, int] = {}
     while gain:
         word, n = max(gain.items(), key=lambda x: (x[1], odds[x[0]], x[0]))
-        if n < max(3, 0.01 * n_toxic):
+        if n < least:
             break
         found[word] = min(KINDS - 1, LISTED + int(max(odds[word] - 2, 0) // 2))
         del gain[word]
@@ -177,27 +173,39 @@ def telling_words(documents: list[set], clean: Counter, n_clean: int, cover: int
     return found | {f"{w[:STEM]}*": SIMILAR for w in found if len(w) >= STEM}
 
 
-def fit_field(codes: list[np.ndarray], tags: list[np.ndarray], steps: int = 80) -> tuple[np.ndarray, np.ndarray]:
+def _batches(codes: list[np.ndarray]) -> list[slice]:
+    """Runs of documents with about ``_BATCH`` words each."""
+    ends, begin, words = [], 0, 0
+    for i, code in enumerate(codes, 1):
+        words += len(code)
+        if words >= _BATCH or i == len(codes):
+            ends.append(slice(begin, i))
+            begin, words = i, 0
+    return ends
+
+
+def fit_field(codes: list[np.ndarray], tags: list[np.ndarray], steps: int = 60) -> tuple[np.ndarray, np.ndarray]:
     """Weights under which the tags are likeliest, by gradient steps with a rate of its own for each weight."""
     emit, moves = np.zeros((3, KINDS)), np.zeros((2, 2))
-    own = np.concatenate([c for c in codes if len(c)] or [np.zeros(0, np.uint8)])
-    if not len(own):
-        return emit, moves
-    truth = np.concatenate([t for t in tags if len(t)])
-    _, begins = chain(codes, emit)
-    views = (own, *_neighbours(own, begins))
-    follow = ~begins[1:]
-    seen = np.bincount(truth[:-1][follow] * 2 + truth[1:][follow], minlength=4).reshape(2, 2)
+    parts, seen = [], np.zeros((2, 2))
+    for batch in _batches(codes):
+        _, begins = chain(codes[batch], emit)
+        if len(begins):
+            own, truth = np.concatenate(codes[batch]), np.concatenate(tags[batch])
+            follow = ~begins[1:]
+            seen += np.bincount(truth[:-1][follow] * 2 + truth[1:][follow], minlength=4).reshape(2, 2)
+            parts.append(((own, *_neighbours(own, begins)), begins, truth))
     speed_e, speed_m = np.full_like(emit, 1e-8), np.full_like(moves, 1e-8)
-    for _ in range(steps):
-        chance, went = marginals(emit[0][views[0]] + emit[1][views[1]] + emit[2][views[2]], begins, moves)
-        miss = truth - chance
-        slope_e = np.array([np.bincount(v, miss, KINDS) for v in views]) - 0.1 * emit
-        slope_m = seen - went - 0.1 * moves
+    for _ in range(steps if parts else 0):
+        slope_e, slope_m = -0.1 * emit, seen - 0.1 * moves
+        for views, begins, truth in parts:
+            chance, went = marginals(sum(weights[v] for weights, v in zip(emit, views, strict=True)), begins, moves)
+            slope_e += [np.bincount(v, truth - chance, KINDS) for v in views]
+            slope_m -= went
         speed_e += slope_e**2
         speed_m += slope_m**2
-        emit += slope_e / np.sqrt(speed_e)
-        moves += slope_m / np.sqrt(speed_m)
+        emit = emit + slope_e / np.sqrt(speed_e)
+        moves = moves + slope_m / np.sqrt(speed_m)
     return emit, moves
 
 
@@ -223,16 +231,22 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     drawn = F.broadcast(known.where(share("__id", "toxicity") < chance))
     texts = docs.join(drawn, F.col(id_col) == F.col("__id")).where(F.col(text_col).isNotNull()).select("__id", "__label", F.col(text_col).alias("__text"))
 
-    @F.pandas_udf("array<string>")
-    def word_set(batch: pd.Series) -> pd.Series:
-        return pd.Series([sorted(set(WORD.findall(t.lower()))) for t in batch], dtype=object)
-
-    sets = texts.select("__id", "__label", word_set("__text").alias("words"))
-    toxic = [set(r[0]) for r in sets.where("__label = 1").select("words", "__id").orderBy("__id").collect()]
-    often = {w for w, c in Counter(w for words in toxic for w in words).items() if c >= 3}
-    common = sets.where("__label = 0").select(F.explode("words").alias("w")).groupBy("w").count()
-    clean = Counter({w: n for w, n in common.collect() if w in often})
-    listed = telling_words(toxic, clean, min(sample, sizes.get(0, 0)))
+    @F.pandas_udf("words array<string>, longest string")
+    def word_set(batch: pd.Series) -> pd.DataFrame:
+        sets = [sorted(set(WORD.findall(t.lower())), key=lambda w: (-len(w), w)) for t in batch]
+        return pd.DataFrame({"words": sets, "longest": [" ".join(words[:3]) for words in sets]})
+
+    # Documents that share their three longest words are taken as copies and count once.
+    every = texts.select("__id", "__label", word_set("__text").alias("s")).groupBy("__label", "s.longest").agg(F.min_by("s.words", "__id").alias("words"))
+    every = written(every, "word-sets")
+    n = {r[0]: r[1] for r in every.groupBy("__label").count().collect()}
+    words = every.select("__label", F.explode("words").alias("word"))
+    counts = words.groupBy("word").agg(F.sum("__label").alias("toxic"), F.sum(1 - F.col("__label")).alias("clean"))
+    odds = F.log((F.col("toxic") + 0.5) / (n.get(1, 0) + 1)) - F.log((F.col("clean") + 0.5) / (n.get(0, 0) + 1))
+    likely = written(counts.where("toxic >= 3").select("word", odds.alias("odds")).where("odds > 2"), "likely-words")
+    chosen = every.where("__label = 1").select("longest", F.explode("words").alias("word")).join(likely, "word")
+    sets = chosen.groupBy("longest").agg(F.collect_set("word")).orderBy("longest").collect()
+    listed = telling_words([set(r[1]) for r in sets], dict(likely.collect()), max(3, 0.01 * n.get(1, 0)))
 
     @F.pandas_udf("binary")
     def kinds(batch: pd.Series) -> pd.Series:
@@ -243,10 +257,12 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     truth = np.array([r[1] for r in rows], float)
     tags = [((c >= LISTED) & bool(y)).astype(int) for c, y in zip(codes, truth, strict=True)]
     emit, moves = fit_field(codes, tags)
-    scores, begins = chain(codes, emit)
-    per_word, _ = marginals(scores, begins, moves)
-    parts = np.split(per_word, np.cumsum([len(c) for c in codes])[:-1]) if codes else []
-    summaries = np.array([summary(p) for p in parts]).reshape(-1, 3)
+    summaries = []
+    for batch in _batches(codes):
+        scores, begins = chain(codes[batch], emit)
+        chance, _ = marginals(scores, begins, moves)
+        summaries += [summary(own) for own in np.split(chance, np.cumsum([len(c) for c in codes[batch]])[:-1])]
+    summaries = np.array(summaries).reshape(-1, 3)
     return Model(listed, emit, moves, fit_curve(summaries, truth))
 
 
