@@ -33,9 +33,9 @@ from pluvio.llm.tables import read_table
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 # State before the first token of a word.
 START = (1 << 31) - 1
-CACHED_WORDS = 500_000
+CACHED_WORDS = 150_000
 CACHED_BYTES = 64
-CACHED_ARCS = 1_000_000
+CACHED_ARCS = 250_000
 
 
 def _byte_characters() -> dict[str, int]:
@@ -81,6 +81,7 @@ class Automaton:
             if name:
                 self.best[name] = self.starts[name] if self.starts[name] >= 0 else self.best[name[:-1]]
         self.shorter = {t: self.best[self.labels[t][:-1]] if self.sizes[t] > 1 else -1 for t in self.made}
+        del self.starts
         self.cache: dict[str, bytes] = {}
         self.arcs: dict[int, bool] = {}
         self.split = regex.compile("(" + "|".join(map(regex.escape, sorted(self.added, key=len, reverse=True))) + ")") if self.added else None

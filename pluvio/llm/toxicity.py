@@ -28,7 +28,7 @@ STEM = 5
 # Kinds of words: any other, one that starts like a listed word, and listed words by how telling they are.
 OTHER, SIMILAR, LISTED = 0, 1, 2
 KINDS = 6
-_CACHED = 500_000
+_CACHED = 100_000
 _BATCH = 100_000
 
 
