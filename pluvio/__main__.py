@@ -11,6 +11,7 @@ Spark's writer in the chosen format (parquet by default, or json/csv/orc).
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import sys
 
 from pluvio.plans import events, fleet, ingest, quality, replays, reports
@@ -27,9 +28,11 @@ def jobs() -> dict:
     return found
 
 
-def _value(text: str):
-    """Whole numbers become ints (step, n, days_back); anything else stays text."""
+def _value(key: str, text: str):
+    """``span`` is in minutes; other whole numbers become ints (step, n, days_back), and anything else stays text."""
     stripped = text.strip()
+    if key == "span":
+        return dt.timedelta(minutes=float(stripped))
     return int(stripped) if stripped.lstrip("+-").isdigit() else text
 
 
@@ -52,7 +55,7 @@ def main(argv: list[str] | None = None, spark=None) -> int:
     if not args.job or args.job not in registry or not args.tables or not args.out:
         parser.error("give a known job, --tables and --out (see --list)")
 
-    kwargs = {key: _value(value) for key, value in (p.split("=", 1) for p in args.param)}
+    kwargs = {key: _value(key, value) for key, value in (p.split("=", 1) for p in args.param)}
     if args.as_of:
         kwargs["as_of"] = args.as_of
     if spark is None:

@@ -20,8 +20,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A time of day as stored by the service: HH:mm:ss with an optional fraction of
-# one to six digits, hour 00-23, minute and second 00-59.
-TIME_OF_DAY_PATTERN = r"^([01][0-9]|2[0-3]):([0-5][0-9]):([0-5][0-9])(\.[0-9]{1,6})?$"
+# one to six digits, hour 00-23, minute and second 00-59.  It ends with \z, as
+# $ would also match before a final line end.
+TIME_OF_DAY_PATTERN = r"^([01][0-9]|2[0-3]):([0-5][0-9]):([0-5][0-9])(\.[0-9]{1,6})?\z"
 
 MINUTES_PER_DAY = 1440
 

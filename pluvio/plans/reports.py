@@ -183,6 +183,11 @@ def readings_since_job(spark: SparkSession, tables_dir: str, as_of=REPORT_CLOCK,
     return readings_since(read_readings(spark, tables_dir), as_of, span, until)
 
 
+def readings_since_until_job(spark: SparkSession, tables_dir: str, as_of=REPORT_CLOCK, span: dt.timedelta = HOUR, until=None) -> DataFrame:
+    """Readings from ``as_of - span`` up to ``until`` (``as_of`` unless given), both included."""
+    return readings_since_job(spark, tables_dir, as_of, span, as_of if until is None else until)
+
+
 def readings_within_job(
     spark: SparkSession, tables_dir: str, start="2025-03-29 14:37:00", end="2025-03-30 14:37:00"
 ) -> DataFrame:
@@ -260,6 +265,11 @@ def bucket_totals_job(
     return resample.bucket_totals(read_readings(spark, tables_dir), origin, step_minutes, n)
 
 
+def bucket_totals_5min_job(spark: SparkSession, tables_dir: str, origin="2025-03-30 14:37:00", n: int = 289) -> DataFrame:
+    """Five-minute buckets from any minute; 289 cover a day and the bucket a day after the first."""
+    return bucket_totals_job(spark, tables_dir, origin, 5, n)
+
+
 def calendar_totals_job(
     spark: SparkSession, tables_dir: str, as_of=REPORT_CLOCK, days_back: int = 7, step: int = 30
 ) -> DataFrame:

@@ -43,11 +43,14 @@ def build_session(app: str = "pluvio", master: str | None = None, shuffle_partit
 def shared_root(spark: SparkSession) -> str:
     """The session's shared working folder (``spark.checkpoint.dir``).
 
-    When the session names none, a new local folder is created and set as the
-    checkpoint folder; this only suits local runs and tests.
+    When the session names none, a local run gets a new local folder as its
+    checkpoint folder.  On a cluster executors could not see such a folder, so
+    there it is an error.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.split("[")[0] == "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         # The setting is fixed at start-up; a running session registers the
         # folder through the SparkContext instead.
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="pluvio-"))

@@ -38,8 +38,12 @@ EVENT_TIME = "event_time"
 
 
 def parquet_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A folder of Parquet files (searched recursively) read as a stream, oldest files first."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+    """A folder of Parquet files (searched recursively) read as a stream, oldest files first.
+
+    Files count however old they are: Spark would skip those dated a week before
+    the newest one it has seen.
+    """
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true").option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(path)

@@ -21,9 +21,7 @@ def _pairs(pairs):
 
 
 def _const(name):
-    if name == "NaN":
-        return float("nan")
-    raise _Malformed(name)
+    raise _Malformed(name)  # bare NaN and Infinity are not JSON
 
 
 def decode(value):
@@ -59,7 +57,8 @@ def _measurement(v):
         return None
     if not d.is_finite() or abs(d) >= 10**12:
         return None
-    return d.quantize(decimal.Decimal("0.000001"), rounding=decimal.ROUND_HALF_UP)
+    d = d.quantize(decimal.Decimal("0.000001"), rounding=decimal.ROUND_HALF_UP)
+    return d if abs(d) < 10**12 else None
 
 
 def _date(v):

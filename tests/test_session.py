@@ -1,6 +1,9 @@
 """The shared working folder."""
 
 import os
+from types import SimpleNamespace
+
+import pytest
 
 from pluvio.session import new_work_dir, shared_root
 
@@ -14,3 +17,9 @@ def test_work_dirs_are_fresh_and_created_lazily(spark, tmp_path, monkeypatch):
     assert os.listdir(tmp_path) == []
     spark.range(3).write.parquet(f"{a}/t")
     assert spark.read.parquet(f"{a}/t").count() == 3
+
+
+def test_a_cluster_needs_a_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        shared_root(SimpleNamespace(conf={}, sparkContext=context))

@@ -87,3 +87,11 @@ def test_gauge_id_table_gives_the_same_fleet_domain(spark, sf001):
     from_ids = fleet.fleet_day_hourly_job(spark, tables, as_of="2025-03-30 14:37:30", gauge_ids=ids)
     assert sorted(map(tuple, scanned.collect()), key=repr) == sorted(map(tuple, from_ids.collect()), key=repr)
     assert spark.read.parquet(ids).distinct().count() == sinks.read_stored_readings(spark, stored).select("gauge_id").distinct().count()
+
+
+def test_every_batch_keeps_its_outcomes(spark):
+    out = new_work_dir(spark, "test-batches")
+    for i in (1, 2):
+        posts = spark.createDataFrame([(i, None, f'{{"id":{i}}}')], "seq long, received_at timestamp, value string")
+        assert ingest.ingest(posts, out).count() == 1
+    assert sorted(r.seq for r in spark.read.parquet(f"{out}/outcomes").collect()) == [1, 2]

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import time
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -117,3 +118,17 @@ def test_stream_ingest_resumes_without_loss_or_repeats(spark):
     assert ids == sorted({r.gauge_id for r in stored.collect()}, key=repr) == ["G", None]
     batch = payloads.ingest_outcomes(spark.createDataFrame([r for f in bodies for r in f], schema)).where("success")
     assert batch.select(*jobs.STORED_STREAM_COLUMNS).exceptAll(stored).count() == 0
+
+
+def test_files_dated_long_before_the_newest_are_read(spark):
+    work = new_work_dir(spark, "test-old-files").removeprefix("file:")
+    schema = "seq long, received_at timestamp, value string"
+    for seq, age_days in ((1, 0), (2, 30)):
+        folder = f"{work}/posts/{seq}"
+        spark.createDataFrame([(seq, None, f'{{"id":{seq}}}')], schema).coalesce(1).write.parquet(folder)
+        for name in os.listdir(folder):
+            then = time.time() - age_days * 86400
+            os.utime(f"{folder}/{name}", (then, then))
+        for query in jobs.stream_ingest(jobs.parquet_stream(spark, f"{work}/posts", schema), f"{work}/readings", f"{work}/bad", f"{work}/ck"):
+            query.awaitTermination()
+    assert sorted(r.id for r in spark.read.parquet(f"{work}/readings").collect()) == [1, 2]
