@@ -20,6 +20,7 @@ import hashlib
 import json
 import os
 import struct
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -35,6 +36,8 @@ WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 START = (1 << 31) - 1
 CACHED_WORDS = 150_000
 CACHED_BYTES = 64
+# Rows whose ids are held at once.
+_ROWS = 500
 CACHED_ARCS = 250_000
 
 
@@ -198,17 +201,6 @@ def automaton(tokenizer: str) -> Automaton:
     return Automaton(tokenizer)
 
 
-def encode(text: Column, tokenizer: str) -> Column:
-    """The token ids of a text column as an array; NULL counts as empty."""
-
-    @F.pandas_udf("array<int>")
-    def ids(texts: pd.Series) -> pd.Series:
-        machine = automaton(tokenizer)
-        return pd.Series([machine.encode(t or "").astype("int32") for t in texts], dtype=object)
-
-    return ids(text)
-
-
 def decode(ids: Column, tokenizer: str) -> Column:
     """The text of an array of token ids; NULL gives an empty text."""
 
@@ -241,9 +233,19 @@ def default_tokenizer() -> str:
 
 
 def encode_documents(docs: DataFrame, tokenizer_path: str | None = None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id_col`` and the ``token_ids`` of every row of ``docs``."""
+    """``id_col`` and the ``token_ids`` of every row of ``docs``; a NULL text counts as empty."""
     tokenizer = read_tokenizer(tokenizer_path or default_tokenizer())
-    return docs.select(F.col(f"`{id_col}`"), encode(F.col(f"`{text_col}`"), tokenizer).alias("token_ids"))
+
+    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        machine = automaton(tokenizer)
+        for batch in batches:
+            for begin in range(0, len(batch), _ROWS):
+                rows = batch.iloc[begin : begin + _ROWS]
+                yield pd.DataFrame({"id": rows["id"], "token_ids": [machine.encode(t or "").astype("int32") for t in rows["text"]]})
+
+    kind = docs.schema[id_col].dataType.simpleString()
+    rows = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text"))
+    return rows.mapInPandas(encode, f"id {kind}, token_ids array<int>").withColumnRenamed("id", id_col)
 
 
 def round_trip_job(spark: SparkSession, tables_dir: str, tokenizer_path: str | None = None) -> DataFrame:

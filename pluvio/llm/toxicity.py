@@ -30,6 +30,7 @@ OTHER, SIMILAR, LISTED = 0, 1, 2
 KINDS = 6
 _CACHED = 100_000
 _BATCH = 100_000
+_CHARACTERS = 500_000
 
 
 def marginals(scores: np.ndarray, begins: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -271,7 +272,15 @@ def score(text: Column, model: Model) -> Column:
 
     @F.pandas_udf("score double, spans array<struct<start: int, end: int, chance: double>>")
     def of(texts: pd.Series) -> pd.DataFrame:
-        rows = [r for begin in range(0, len(texts), 500) for r in model.score(list(texts[begin : begin + 500]))]
+        # Few texts at a time: the chain's arrays take far more room than the texts.
+        rows, part, size = [], [], 0
+        for text in texts:
+            part.append(text)
+            size += len(text or "")
+            if size > _CHARACTERS:
+                rows += model.score(part)
+                part, size = [], 0
+        rows += model.score(part)
         return pd.DataFrame(rows, columns=["score", "spans"])
 
     return of(text)
