@@ -39,19 +39,18 @@ def route_matches(route: Column, path: str) -> Column:
     return F.lower(base) == F.lit(path.lower())
 
 
-def instant_chunk(ts: Column) -> Column:
-    """Arrival hour of an instant (UTC hours since 1970), the split key of the sweep.
+def hour_chunk(micros: Column) -> Column:
+    """UTC hours since 1970 of an instant in microseconds, the split key of the sweep.
 
     Hour-sized chunks keep each window group small enough to stay in the
     window operator's in-memory buffer and spread a hot series over many tasks.
     """
-    return F.floor(F.unix_micros(ts) / F.lit(3_600_000_000)).cast("long")
+    return F.floor(micros / F.lit(3_600_000_000)).cast("long")
 
 
-def wall_chunk(ts: Column) -> Column:
-    """Hour number of a wall-clock value, the split key of a sweep on the wall-clock axis."""
-    days = F.datediff(ts.cast("date"), F.lit("1970-01-01").cast("date")).cast("long")
-    return days * 24 + F.hour(ts)
+def instant_chunk(ts: Column) -> Column:
+    """The split key of a timestamp: its UTC hour."""
+    return hour_chunk(F.unix_micros(ts))
 
 
 def running_sums_at_markers(
@@ -164,9 +163,9 @@ def visible_cell_sums(
 
 
 def interval_sums_at_markers(events: DataFrame, markers: DataFrame, part: Sequence[str]) -> DataFrame:
-    """Sums of values whose [enter, exit] interval on a wall-clock axis contains the marker.
+    """Sums of values whose [enter, exit] interval contains the marker.
 
-    ``events``: part cols, ``enter``, ``exit`` (both ``timestamp_ntz``), ``v``.
+    ``events``: part cols, ``enter``, ``exit`` (both in microseconds since 1970), ``v``.
     A value counts for markers with enter <= axis <= exit; values whose exit
     precedes their entry never count.  ``markers``: part cols, ``axis``, ``tag``.
     """
@@ -176,7 +175,7 @@ def interval_sums_at_markers(events: DataFrame, markers: DataFrame, part: Sequen
         F.struct(F.col("exit").alias("t"), F.lit(EXIT).alias("kind"), (-F.col("v")).alias("v")),
     )
     flows = live.select(*part, F.explode(both).alias("__e")).select(
-        *part, "__e.t", "__e.kind", "__e.v", wall_chunk(F.col("__e.t")).alias("chunk")
+        *part, "__e.t", "__e.kind", "__e.v", hour_chunk(F.col("__e.t")).alias("chunk")
     )
-    marks = markers.select(*part, F.col("axis").alias("t"), wall_chunk(F.col("axis")).alias("chunk"), "tag")
+    marks = markers.select(*part, F.col("axis").alias("t"), hour_chunk(F.col("axis")).alias("chunk"), "tag")
     return running_sums_at_markers(flows, marks, part)

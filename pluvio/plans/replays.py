@@ -26,9 +26,9 @@ from pluvio.functions.clock import (
     add_minutes,
     ntz_lit,
     time_of_day_minutes,
-    to_wall_clock_known_zones,
     truncate_hour,
     truncate_minute,
+    wall_as_utc_instant,
     wall_label,
 )
 from pluvio.functions.sums import SUM_TYPE, zero_sum
@@ -41,9 +41,6 @@ from pluvio.sources.tables import read_gauges, read_readings, read_requests
 
 SERIES = ["fleet", "grp"]
 
-# Zones converted with a literal zone; any others are converted row by row.
-ZONE_LIMIT = 64
-
 
 def logged_requests(requests: DataFrame, gauges: DataFrame, paths: dict[str, int | None], default_zone: str = FLEET_ZONE) -> DataFrame:
     """Requests for the given routes with their series, zone, ``as_of`` and route parameter.
@@ -97,20 +94,19 @@ def series_copies(readings: DataFrame, requested: DataFrame, small: bool = True)
 
 def request_summary(rq: DataFrame, lo: Column, hi: Column) -> tuple:
     """One small job over the request frame: the smallest ``lo``, the largest
-    ``hi``, whether the requested series fit a broadcast, and their zones."""
+    ``hi``, and whether the requested series fit a broadcast."""
     row = rq.agg(
         F.min(lo).alias("lo"),
         F.max(hi).alias("hi"),
         F.count_distinct(F.col("fleet"), F.coalesce(F.col("grp"), F.lit(""))).alias("series"),
-        F.slice(F.sort_array(F.collect_set("time_zone")), 1, ZONE_LIMIT).alias("zones"),
     ).first()
-    return row["lo"], row["hi"], row["series"] <= BROADCAST_ROW_LIMIT, list(row["zones"] or [])
+    return row["lo"], row["hi"], row["series"] <= BROADCAST_ROW_LIMIT
 
 
 def _hour_cells(readings: DataFrame, rq: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Readings keyed by (series, hour of date_time) and markers for 24 hourly cells per request."""
     hour = truncate_hour(F.col("as_of"))
-    lo, hi, small, _ = request_summary(rq, add_minutes(hour, -23 * 60), add_minutes(hour, 60))
+    lo, hi, small = request_summary(rq, add_minutes(hour, -23 * 60), add_minutes(hour, 60))
     if lo is None:
         lo, hi = dt.datetime(1970, 1, 1), dt.datetime(1970, 1, 1)
     visible = readings.where((F.col("date_time") >= ntz_lit(lo)) & (F.col("date_time") < ntz_lit(hi)))
@@ -173,7 +169,7 @@ def replay_rolling(readings: DataFrame, requests: DataFrame, gauges: DataFrame,
     covered = n * step
     rq = logged_requests(requests, gauges, {path: None})
     minute = truncate_minute(F.col("as_of"))
-    lo, hi, small, _ = request_summary(rq, add_minutes(minute, -span_minutes), add_minutes(minute, step))
+    lo, hi, small = request_summary(rq, add_minutes(minute, -span_minutes), add_minutes(minute, step))
     if lo is None:
         lo, hi = dt.datetime(1970, 1, 1), dt.datetime(1970, 1, 1)
     visible = readings.where((F.col("date_time") >= ntz_lit(lo)) & (F.col("date_time") < ntz_lit(hi)))
@@ -207,7 +203,7 @@ def _grid_replay_maps(readings: DataFrame, requests: DataFrame, gauges: DataFram
     layout = grids.SlotLayout.build(step, slots)
     rq = logged_requests(requests, gauges, {path: None})
     day = F.col("as_of").cast("date")
-    lo, hi, small, _ = request_summary(rq, F.date_sub(day, 7), day)
+    lo, hi, small = request_summary(rq, F.date_sub(day, 7), day)
     if lo is None:
         lo = hi = dt.date(1970, 1, 1)
     minutes = time_of_day_minutes(F.col("time"))
@@ -311,30 +307,35 @@ def replay_trailing_totals(readings: DataFrame, requests: DataFrame, gauges: Dat
     """Per /lastHour or /last10Minutes request: the trailing total it was answered.
 
     A reading counts for a request when it was received by then and
-    ``date_time >= as_of - span`` (no upper bound).  On the request series'
-    wall-clock axis a reading is live from its arrival, ``local(received_at)``,
-    until ``date_time + span``; the answer is the sum of readings live at
-    ``as_of``.  The wall clock is strictly increasing outside an autumn clock
-    change, where arrival order and wall-clock order could differ.
+    ``date_time >= as_of - span`` (no upper bound).  So it is live from its
+    arrival until the clock shows ``date_time + span``, and the answer is the sum
+    of readings live at the request.  The instant at which a clock shows a time
+    depends on its UTC offset, and comes twice when clocks go back; requests made
+    under different offsets are therefore swept apart, each with its own exits.
     """
-    rq = logged_requests(requests, gauges, {"/lastHour": 60, "/last10Minutes": 10})
-    lo, _, small, zones = request_summary(rq, add_minutes(F.col("as_of"), -F.col("param")), F.col("as_of"))
+    offset = F.unix_micros(wall_as_utc_instant(F.col("as_of"))) - F.unix_micros("requested_at")
+    rq = logged_requests(requests, gauges, {"/lastHour": 60, "/last10Minutes": 10}).select(
+        "*", F.col("param").alias("span"), offset.alias("utc_offset"), F.unix_micros("requested_at").alias("axis")
+    )
+    lo, _, small = request_summary(rq, add_minutes(F.col("as_of"), -F.col("span")), F.col("as_of"))
     if lo is None:
         lo = dt.datetime(1970, 1, 1)
     visible = readings.where((F.col("date_time") >= ntz_lit(lo)) & F.col("measurement").isNotNull())
-    series = rq.select(*SERIES, "time_zone", F.col("param").alias("span")).distinct()
-    # The requests' zones (a handful, listed by request_summary) are resolved
-    # once each instead of once per reading.
-    copies = series_copies(visible, series, small)
-    events = copies.select(
-        *SERIES,
-        "span",
-        to_wall_clock_known_zones(F.col("received_at"), F.col("time_zone"), zones).alias("enter"),
-        add_minutes(F.col("date_time"), F.col("span")).alias("exit"),
+    part = [*SERIES, "span", "utc_offset"]
+    asked = rq.groupBy(*part).agg(F.min("axis").alias("first_asked"), F.max("axis").alias("last_asked"))
+    shown_until = F.unix_micros(wall_as_utc_instant(add_minutes(F.col("date_time"), F.col("span"))))
+    events = series_copies(visible, asked, small).select(
+        *part,
+        F.unix_micros("received_at").alias("enter"),
+        (shown_until - F.col("utc_offset")).alias("exit"),
         F.col("measurement").alias("v"),
+        "first_asked",
+        "last_asked",
     )
-    markers = rq.select(*SERIES, F.col("param").alias("span"), F.col("as_of").alias("axis"), F.struct("request_id").alias("tag"))
-    sums = interval_sums_at_markers(events, markers, [*SERIES, "span"])
+    # Readings live only before the first or after the last request of an offset stay out of its sweep.
+    events = events.where((F.col("enter") <= F.col("last_asked")) & (F.col("exit") >= F.col("first_asked")))
+    markers = rq.select(*part, "axis", F.struct("request_id").alias("tag"))
+    sums = interval_sums_at_markers(events, markers, part)
     return rq.select("request_id", F.col("param").alias("span_minutes"), "as_of").join(
         sums.select(F.col("tag.request_id").alias("request_id"), "suma"), "request_id", "left"
     ).select("request_id", "span_minutes", "as_of", F.coalesce(F.col("suma"), zero_sum()).alias("suma"))

@@ -116,42 +116,66 @@ def minute_sums(readings: DataFrame) -> DataFrame:
     )
 
 
-def upsert_minutes(batch: DataFrame, table_path: str) -> None:
+MINUTE_TABLE = "gauge_id string, minute timestamp_ntz, suma decimal(28,6), day date"
+
+
+def _stored(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None where nothing was written yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+def _merged_days(updates: DataFrame, table_path: str) -> DataFrame:
+    """All rows of the days that ``updates`` touch: the updates, and stored minutes they don't replace."""
+    stored = _stored(updates.sparkSession, table_path, MINUTE_TABLE)
+    if stored is None:
+        return updates
+    # The days one batch touches are few; listing them lets the read prune
+    # to those partition folders instead of scanning the whole table.
+    touched = [r.day for r in updates.select("day").distinct().collect()]
+    keys = updates.select(F.col("gauge_id").alias("__g"), F.col("minute").alias("__m"))
+    same = [stored["gauge_id"].eqNullSafe(keys["__g"]), stored["minute"] == keys["__m"]]
+    return stored.where(F.col("day").isin(touched)).join(keys, same, "left_anti").unionByName(updates)
+
+
+def upsert_minutes(batch: DataFrame, batch_id: int, table_path: str, merged_path: str) -> None:
     """Replace the stored rows of the minutes in ``batch`` (day-partitioned table).
 
-    ``batch`` carries full current totals (from the streaming state), so
-    applying a batch twice gives the same table.  Only the day partitions the
-    batch touches are read and rewritten; the merged rows are checkpointed to
-    the shared checkpoint folder first, which detaches them from the files
-    being replaced.
+    Only the day partitions the batch touches are read and rewritten.  Their
+    merged rows are stored under ``merged_path`` with the batch id before a day
+    is replaced.  A batch that was stopped while replacing days takes them from
+    there when it is run again, so minutes it doesn't touch are not lost.
     """
     spark = batch.sparkSession
-    updates = batch.select("gauge_id", "minute", "suma", F.col("minute").cast("date").alias("day"))
-    merged = updates
-    try:
-        stored = spark.read.parquet(table_path)
-    except AnalysisException:
-        stored = None  # first batch: the table does not exist yet
-    if stored is not None:
-        # The days one batch touches are few; listing them lets the read prune
-        # to those partition folders instead of scanning the whole table.
-        touched = [r.day for r in updates.select("day").distinct().collect()]
-        keys = updates.select(F.col("gauge_id").alias("__g"), F.col("minute").alias("__m"))
-        keep = stored.where(F.col("day").cast("date").isin(touched)).join(
-            keys, [stored["gauge_id"].eqNullSafe(keys["__g"]), stored["minute"] == keys["__m"]], "left_anti"
-        )
-        merged = keep.select("gauge_id", "minute", "suma", F.col("day").cast("date").alias("day")).unionByName(updates)
-    merged = merged.checkpoint(eager=True)
+    rows_path, mark_path = os.path.join(merged_path, "rows"), os.path.join(merged_path, "batch")
+    mark = _stored(spark, mark_path, "batch_id long")
+    if mark is None or mark.where(F.col("batch_id") == batch_id).isEmpty():
+        updates = batch.select("gauge_id", "minute", "suma", F.col("minute").cast("date").alias("day")).persist()
+        try:
+            _merged_days(updates, table_path).write.mode("overwrite").parquet(rows_path)
+        finally:
+            updates.unpersist()
+        spark.range(1).select(F.lit(batch_id).cast("long").alias("batch_id")).write.mode("overwrite").parquet(mark_path)
+    merged = spark.read.schema(MINUTE_TABLE).parquet(rows_path)
     merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(table_path)
 
 
 def start_minute_upsert(readings: DataFrame, table_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Keep a per-gauge, per-minute table current, upserting minutes as late rows arrive."""
+    """Keep a per-gauge, per-minute table current, upserting minutes as late rows arrive.
+
+    The merged rows of the latest batch are kept inside ``checkpoint``, since
+    batch ids only mean something together with it.
+    """
+    merged_path = os.path.join(checkpoint, "merged")
     writer = (
         minute_sums(readings)
         .writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda batch, _: upsert_minutes(batch, table_path))
+        .foreachBatch(lambda batch, batch_id: upsert_minutes(batch, batch_id, table_path, merged_path))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()

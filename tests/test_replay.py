@@ -137,6 +137,25 @@ def test_trailing_replay(spark, inputs):
     assert got[9][1] == 5  # a far-future reading counts once received
 
 
+def test_trailing_replay_while_clocks_go_back(spark):
+    # Warsaw clocks go from 03:00 back to 02:00 at 01:00 UTC.
+    begin = _at("2025-10-25 23:00:00")
+    rows = []
+    for i in range(60):
+        received = begin + dt.timedelta(minutes=5 * i)
+        stamped = _local(received, "Europe/Warsaw") - dt.timedelta(minutes=7 * (i % 4))
+        rows.append(reading(i, i + 1, stamped.isoformat(sep=" "), gauge="W", received=received.isoformat()))
+    logged = [
+        (n, begin + dt.timedelta(minutes=5 * n), "/lastHour" if n % 2 else "/last10Minutes", "W" if n % 3 else None) for n in range(60)
+    ]
+    sums = replays.replay_trailing_totals(frame(spark, rows), spark.createDataFrame(logged, REQUESTS), _gauges(spark))
+    want = {}
+    for rid, req_at, route, gauge in logged:
+        lo = _local(req_at, "Europe/Warsaw") - dt.timedelta(minutes=60 if route == "/lastHour" else 10)
+        want[rid] = sum(r[2] for r in _visible(rows, req_at, gauge) if r[5] >= lo)
+    assert {r.request_id: r.suma for r in sums.collect()} == want
+
+
 def test_rolling_replay_and_week_replay_shapes(spark, inputs):
     readings, requests, gauges = inputs
     rolling = replays.replay_rolling(readings, requests, gauges).collect()

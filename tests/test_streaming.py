@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import shutil
 import time
 from decimal import Decimal
 
@@ -89,6 +90,23 @@ def test_minute_upsert_equals_one_batch_grouping(spark):
     assert table.groupBy("gauge_id", "minute").count().where("count > 1").count() == 0
 
 
+def test_a_repeated_batch_restores_the_day_it_was_replacing(spark):
+    work = new_work_dir(spark, "test-upsert").removeprefix("file:")
+    table, merged = f"{work}/minutes", f"{work}/merged"
+
+    def minutes(*rows):
+        return spark.createDataFrame([(g, _t(hm), Decimal(v)) for g, hm, v in rows], "gauge_id string, minute timestamp_ntz, suma decimal(28,6)")
+
+    jobs.upsert_minutes(minutes(("a", "10:01", 1), ("b", "10:02", 2)), 0, table, merged)
+    late = minutes(("a", "10:01", 5), (None, "10:03", 7))
+    jobs.upsert_minutes(late, 1, table, merged)
+    # As if the batch had been stopped after the old day was removed.
+    shutil.rmtree(f"{table}/day=2024-01-29")
+    jobs.upsert_minutes(late, 1, table, merged)
+    got = {(r.gauge_id, r.minute): r.suma for r in jobs.read_minute_table(spark, table).collect()}
+    assert got == {("a", _t("10:01")): 5, ("b", _t("10:02")): 2, (None, _t("10:03")): 7}
+
+
 def test_stream_ingest_resumes_without_loss_or_repeats(spark):
     schema = T.StructType([T.StructField("seq", T.LongType()), T.StructField("received_at", T.TimestampType()), T.StructField("value", T.StringType())])
     at = dt.datetime(2025, 3, 30, 12, tzinfo=dt.timezone.utc)
