@@ -1,11 +1,14 @@
 """Run one report job and write its result.
 
     python -m pluvio day_hourly --tables /data/rain --as-of "2025-03-30 14:37:30" --out /data/out/day_hourly
+    python -m pluvio stream_ingest --tables /data/posts --out /data/rain --follow
     python -m pluvio --list
 
 The job is looked up by name in the report modules (``<name>_job``); extra
 ``--param key=value`` pairs are passed to it.  The result is written with
 Spark's writer in the chosen format (parquet by default, or json/csv/orc).
+``stream_ingest`` stores the posts found as Parquet files under ``--tables``
+that it has not stored yet; with ``--follow`` it goes on as more arrive.
 """
 
 from __future__ import annotations
@@ -15,8 +18,10 @@ import datetime as dt
 import sys
 
 from pluvio.plans import events, fleet, ingest, quality, replays, reports
+from pluvio.streaming import jobs as streams
 
 MODULES = (reports, fleet, events, quality, replays, ingest)
+STREAM_INGEST = "stream_ingest"
 
 
 def jobs() -> dict:
@@ -46,13 +51,14 @@ def main(argv: list[str] | None = None, spark=None) -> int:
     parser.add_argument("--out", help="where to write the result")
     parser.add_argument("--format", default="parquet", help="output format (parquet, json, csv, orc)")
     parser.add_argument("--mode", default="errorifexists", help="save mode (errorifexists, overwrite, append)")
+    parser.add_argument("--follow", action="store_true", help="keep stream_ingest running as posts arrive")
     args = parser.parse_args(argv)
 
     registry = jobs()
     if args.list:
-        print("\n".join(sorted(registry)))
+        print("\n".join(sorted([*registry, STREAM_INGEST])))
         return 0
-    if not args.job or args.job not in registry or not args.tables or not args.out:
+    if not args.job or args.job not in [*registry, STREAM_INGEST] or not args.tables or not args.out:
         parser.error("give a known job, --tables and --out (see --list)")
 
     kwargs = {key: _value(key, value) for key, value in (p.split("=", 1) for p in args.param)}
@@ -62,6 +68,13 @@ def main(argv: list[str] | None = None, spark=None) -> int:
         from pluvio.session import build_session
 
         spark = build_session(f"pluvio-{args.job}")
+    if args.job == STREAM_INGEST:
+        queries = streams.ingest_folder(spark, args.tables, args.out, available_now=not args.follow)
+        if args.follow:
+            spark.streams.awaitAnyTermination()
+        for query in queries:
+            query.awaitTermination()
+        return 0
     result = registry[args.job](spark, args.tables, **kwargs)
     result.write.format(args.format).mode(args.mode).save(args.out)
     return 0

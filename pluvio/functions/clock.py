@@ -179,20 +179,6 @@ def to_wall_clock(instant: Column, zone: Column | str) -> Column:
     return F.convert_timezone(F.lit("UTC"), z, instant_to_utc_wall(instant))
 
 
-def to_wall_clock_known_zones(instant: Column, zone: Column, zones: list[str]) -> Column:
-    """:func:`to_wall_clock` with the zone resolved once per listed zone.
-
-    ``convert_timezone`` with a zone column looks the zone up on every row;
-    with a literal zone the lookup happens once.  Rows whose zone is not in
-    ``zones`` use the per-row form.
-    """
-    utc = instant_to_utc_wall(instant)
-    out = F.convert_timezone(F.lit("UTC"), zone, utc)
-    for z in sorted(set(zones), reverse=True):
-        out = F.when(zone == F.lit(z), F.convert_timezone(F.lit("UTC"), F.lit(z), utc)).otherwise(out)
-    return out
-
-
 def _iso_text(ts: Column) -> Column:
     """yyyy-MM-ddTHH:mm:ss of a ``timestamp_ntz``, plus six fraction digits when the fraction is not zero.
 

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pluvio.functions.clock import date_lit, ntz_lit, ntz_micros, parse_wall_clock, time_of_day_seconds, to_wall_clock, valid_time
+from pluvio.functions.clock import date_lit, ntz_lit, ntz_micros, parse_wall_clock, time_of_day_seconds, to_wall_clock, truncate_hour, valid_time
 from pluvio.plans.defaults import FLEET_ZONE, RANGE_END, RANGE_START, REPORT_CLOCK
 from pluvio.sources.tables import READING_COLUMNS, read_gauges, read_readings, read_requests
 
@@ -139,9 +139,9 @@ def reading_gaps(readings: DataFrame, gauges: DataFrame, start, end) -> DataFram
     earliest gap.  Columns: gauge_id, readings, gap_start, gap_end, gap_micros.
 
     The ordering work is split so that a hot gauge never sits whole in one
-    task: consecutive gaps are found inside each (gauge, day) with a window,
-    then one row per (gauge, day) - first and last reading, best inner gap -
-    is swept per gauge to add the gaps that cross midnight.
+    task: consecutive gaps are found inside each (gauge, hour) with a window,
+    then one row per (gauge, hour) - first and last reading, best inner gap -
+    is swept per gauge to add the gaps that cross the hour.
     """
     lo, hi = parse_wall_clock(start), parse_wall_clock(end)
     first_day, last_day = lo.date(), (hi - dt.timedelta(microseconds=1)).date()
@@ -150,22 +150,22 @@ def reading_gaps(readings: DataFrame, gauges: DataFrame, start, end) -> DataFram
     ).select("gauge_id")
     t = F.col("date_time")
     rows = readings.where((t >= ntz_lit(lo)) & (t < ntz_lit(hi))).join(in_service, "gauge_id", "left_semi")
-    rows = rows.select("gauge_id", t.alias("t"), t.cast("date").alias("day"))
+    rows = rows.select("gauge_id", t.alias("t"), truncate_hour(t).alias("hour"))
 
     def candidate(a, b):
         # Order gaps by length, then by an earlier start.
         return F.struct((ntz_micros(b) - ntz_micros(a)).alias("len"), (-ntz_micros(a)).alias("early"), a.alias("start"), b.alias("end"))
 
-    within = Window.partitionBy("gauge_id", "day").orderBy("t")
-    inner = rows.select("gauge_id", "day", "t", F.lag("t").over(within).alias("prev"))
-    days = inner.groupBy("gauge_id", "day").agg(
+    within = Window.partitionBy("gauge_id", "hour").orderBy("t")
+    inner = rows.select("gauge_id", "hour", "t", F.lag("t").over(within).alias("prev"))
+    hours = inner.groupBy("gauge_id", "hour").agg(
         F.min("t").alias("first"),
         F.max("t").alias("last"),
         F.count(F.lit(1)).alias("n"),
         F.max(F.when(F.col("prev").isNotNull(), candidate(F.col("prev"), F.col("t")))).alias("best"),
     )
-    across = Window.partitionBy("gauge_id").orderBy("day")
-    edges = days.select(
+    across = Window.partitionBy("gauge_id").orderBy("hour")
+    edges = hours.select(
         "gauge_id",
         "n",
         "first",

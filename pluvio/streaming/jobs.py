@@ -220,6 +220,13 @@ def stream_ingest(
     return queries
 
 
+def ingest_folder(spark: SparkSession, posts_path: str, out_path: str, available_now: bool = True) -> list[StreamingQuery]:
+    """:func:`stream_ingest` of the Parquet files that arrive under ``posts_path``, into folders of ``out_path``."""
+    posts = parquet_stream(spark, posts_path, "seq long, received_at timestamp, value string")
+    readings, quarantine, checkpoints, gauge_ids = (os.path.join(out_path, n) for n in ("readings", "quarantine", "checkpoints", "gauge_ids"))
+    return stream_ingest(posts, readings, quarantine, checkpoints, available_now, gauge_ids)
+
+
 def read_stream_store(spark: SparkSession, readings_path: str) -> DataFrame:
     """The readings stored by :func:`stream_ingest` (partition columns cast back to their types)."""
     df = spark.read.parquet(readings_path)

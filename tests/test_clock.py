@@ -9,7 +9,6 @@ from pluvio.functions.clock import (
     iso_instant_text,
     ntz_micros,
     to_wall_clock,
-    to_wall_clock_known_zones,
     truncate_hour,
 )
 
@@ -24,15 +23,6 @@ def _instants(spark):
     return spark.createDataFrame(rows, "zone string, at timestamp")
 
 
-def test_known_zone_conversion_equals_per_row_conversion(spark):
-    df = _instants(spark)
-    out = df.select(
-        to_wall_clock(F.col("at"), F.col("zone")).alias("a"),
-        to_wall_clock_known_zones(F.col("at"), F.col("zone"), ["Europe/Warsaw", "Asia/Tokyo"]).alias("b"),
-    ).collect()
-    assert all(r.a == r.b for r in out)
-
-
 def test_spring_change_in_warsaw(spark):
     df = spark.createDataFrame([(dt.datetime(2025, 3, 30, 1, 30, tzinfo=UTC),)], "at timestamp")
     assert df.select(to_wall_clock(F.col("at"), "Europe/Warsaw").alias("w")).first().w == dt.datetime(2025, 3, 30, 3, 30)

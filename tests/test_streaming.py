@@ -9,6 +9,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pluvio.__main__ import main
 from pluvio.session import new_work_dir
 from pluvio.sources import payloads
 from pluvio.streaming import jobs
@@ -150,3 +151,13 @@ def test_files_dated_long_before_the_newest_are_read(spark):
         for query in jobs.stream_ingest(jobs.parquet_stream(spark, f"{work}/posts", schema), f"{work}/readings", f"{work}/bad", f"{work}/ck"):
             query.awaitTermination()
     assert sorted(r.id for r in spark.read.parquet(f"{work}/readings").collect()) == [1, 2]
+
+
+def test_stream_ingest_from_the_command_line(spark):
+    work = new_work_dir(spark, "test-command-line")
+    for seq in (1, 2):
+        posts = spark.createDataFrame([(seq, None, f'{{"id":{seq}}}')], "seq long, received_at timestamp, value string")
+        posts.write.parquet(os.path.join(work, "posts", str(seq)))
+        assert main(["stream_ingest", "--tables", os.path.join(work, "posts"), "--out", os.path.join(work, "rain")], spark) == 0
+    stored = jobs.read_stream_store(spark, os.path.join(work, "rain", "readings"))
+    assert sorted(r.id for r in stored.collect()) == [1, 2]
