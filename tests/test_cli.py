@@ -7,7 +7,7 @@ from pluvio.session import new_work_dir
 def test_lists_and_runs_a_job(spark, sf001, capsys):
     assert main(["--list"], spark=spark) == 0
     listed = capsys.readouterr().out.split()
-    assert "day_hourly" in listed and "replay_trailing_totals" in listed and len(listed) == len(jobs())
+    assert "day_hourly" in listed and "replay_trailing_totals" in listed and listed == sorted([*jobs(), "stream_ingest"])
     out = new_work_dir(spark, "test-cli")
     assert main(["day_hourly", "--tables", sf001, "--as-of", "2025-03-30 14:37:30", "--out", out], spark=spark) == 0
     assert spark.read.parquet(out).count() == 24
