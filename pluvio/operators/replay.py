@@ -11,7 +11,10 @@ computed without pairing requests with readings:
 * to keep a hot cell (one gauge sending a third of the rows, or the whole fleet
   as one series) out of a single task, the sweep is split by arrival hour: the
   running sum only spans one (cell, hour), and the totals of earlier hours are
-  added from a small per-(cell, hour) table swept the same way.
+  added from a small per-(cell, hour) table swept the same way;
+* the order of arrival matters only around requests, so readings that arrive in a
+  minute or second without any are summed before they are sorted: see
+  :func:`summed_between_requests`.
 
 The same sweep with entry and exit events answers open-ended windows
 (``date_time >= as_of - span`` with no upper bound): see
@@ -53,6 +56,34 @@ def instant_chunk(ts: Column) -> Column:
     return hour_chunk(F.unix_micros(ts))
 
 
+def summed_between_requests(events: DataFrame, asked: DataFrame, part: Sequence[str]) -> DataFrame:
+    """Events with one row for all those of a partition that no request tells apart.
+
+    ``events``: part cols, ``t`` (microseconds since 1970), ``kind``, ``chunk``, ``v``.
+    ``asked``: ``t`` of every request and, to tell requests apart, any of the part
+    cols.  Events in a minute without requests move to its start and are summed;
+    so are those in a second without requests, within busy minutes.  Only events
+    that share their second with a request stay single.  Sums are partial before
+    the shuffle, so a busy series (the whole fleet, or one hot gauge) sends at most
+    one row for each cell and quiet second from each task.
+
+    The busy minutes are broadcast: one row for each minute of the log at most
+    (and value of the part cols in ``asked``), however many requests it holds.
+    """
+    minute, second = 60_000_000, 1_000_000
+    by = [c for c in asked.columns if c != "t"]
+    within = F.pmod("t", F.lit(minute))
+    second_no = F.floor(within / second).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), second_no)
+    busy = asked.groupBy(*by, (F.col("t") - within).alias("__minute")).agg(F.bit_or(bit).alias("__seconds"))
+    marked = events.withColumn("__minute", F.col("t") - within).join(F.broadcast(busy), [*by, "__minute"], "left")
+    single = F.coalesce(F.getbit("__seconds", second_no) == 1, F.lit(False))
+    start = F.when(F.col("__seconds").isNull(), F.col("__minute")).when(single, F.col("t")).otherwise(F.col("t") - F.pmod("t", F.lit(second)))
+    kind = F.when(single, F.col("kind")).otherwise(ENTER)
+    placed = marked.select(*part, "chunk", start.alias("t"), kind.alias("kind"), "v")
+    return placed.groupBy(*part, "chunk", "t", "kind").agg(F.sum("v").alias("v"))
+
+
 def running_sums_at_markers(
     events: DataFrame,
     markers: DataFrame,
@@ -140,34 +171,37 @@ def visible_cell_sums(
     readings: DataFrame,
     markers: DataFrame,
     cell: Sequence[str],
+    asked: DataFrame,
 ) -> DataFrame:
     """Sum of readings per marker over its cell, counting readings received by the marker's instant.
 
     ``readings``: cell cols, ``received_at``, ``measurement``.
     ``markers``: cell cols, ``requested_at``, ``tag``.
+    ``asked``: the requests behind the markers, see :func:`summed_between_requests`.
     """
     events = readings.where(F.col("measurement").isNotNull()).select(
         *cell,
-        F.col("received_at").alias("t"),
+        F.unix_micros("received_at").alias("t"),
         F.lit(ENTER).alias("kind"),
         instant_chunk(F.col("received_at")).alias("chunk"),
         F.col("measurement").alias("v"),
     )
     marks = markers.select(
         *cell,
-        F.col("requested_at").alias("t"),
+        F.unix_micros("requested_at").alias("t"),
         instant_chunk(F.col("requested_at")).alias("chunk"),
         "tag",
     )
-    return running_sums_at_markers(events, marks, cell, fine_parts=True)
+    return running_sums_at_markers(summed_between_requests(events, asked, cell), marks, cell, fine_parts=True)
 
 
-def interval_sums_at_markers(events: DataFrame, markers: DataFrame, part: Sequence[str]) -> DataFrame:
+def interval_sums_at_markers(events: DataFrame, markers: DataFrame, part: Sequence[str], asked: DataFrame) -> DataFrame:
     """Sums of values whose [enter, exit] interval contains the marker.
 
     ``events``: part cols, ``enter``, ``exit`` (both in microseconds since 1970), ``v``.
     A value counts for markers with enter <= axis <= exit; values whose exit
     precedes their entry never count.  ``markers``: part cols, ``axis``, ``tag``.
+    ``asked``: the requests behind the markers, see :func:`summed_between_requests`.
     """
     live = events.where(F.col("exit") >= F.col("enter"))
     both = F.array(
@@ -178,4 +212,4 @@ def interval_sums_at_markers(events: DataFrame, markers: DataFrame, part: Sequen
         *part, "__e.t", "__e.kind", "__e.v", hour_chunk(F.col("__e.t")).alias("chunk")
     )
     marks = markers.select(*part, F.col("axis").alias("t"), hour_chunk(F.col("axis")).alias("chunk"), "tag")
-    return running_sums_at_markers(flows, marks, part)
+    return running_sums_at_markers(summed_between_requests(flows, asked, part), marks, part)

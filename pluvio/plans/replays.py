@@ -92,6 +92,11 @@ def series_copies(readings: DataFrame, requested: DataFrame, small: bool = True)
     return joined.select(*[copies[c] for c in copies.columns], *extra)
 
 
+def asked_at(rq: DataFrame) -> DataFrame:
+    """When requests were made (``t``, in microseconds), fleet-wide ones apart from those for a gauge."""
+    return rq.select("fleet", F.unix_micros("requested_at").alias("t"))
+
+
 def request_summary(rq: DataFrame, lo: Column, hi: Column) -> tuple:
     """One small job over the request frame: the smallest ``lo``, the largest
     ``hi``, and whether the requested series fit a broadcast."""
@@ -130,7 +135,7 @@ def replay_day_hourly(readings: DataFrame, requests: DataFrame, gauges: DataFram
     """Per /lastDay request, the 24 hourly totals it was answered (readings received by then)."""
     rq = logged_requests(requests, gauges, {"/lastDay": None})
     cells, markers = _hour_cells(readings, rq)
-    sums = visible_cell_sums(cells, markers, [*SERIES, "cell"])
+    sums = visible_cell_sums(cells, markers, [*SERIES, "cell"], asked_at(rq))
     return sums.select(
         F.col("tag.request_id").alias("request_id"),
         F.col("tag.start").alias("date_time"),
@@ -148,7 +153,7 @@ def late_arrival_impact(readings: DataFrame, requests: DataFrame, gauges: DataFr
     """
     rq = logged_requests(requests, gauges, {"/lastDay": None})
     cells, markers = _hour_cells(readings, rq)
-    sums = visible_cell_sums(cells, markers, [*SERIES, "cell"])
+    sums = visible_cell_sums(cells, markers, [*SERIES, "cell"], asked_at(rq))
     return sums.where(F.col("total") != F.col("suma")).select(
         F.col("tag.request_id").alias("request_id"),
         F.col("tag.start").alias("date_time"),
@@ -183,7 +188,7 @@ def replay_rolling(readings: DataFrame, requests: DataFrame, gauges: DataFrame,
         "requested_at",
         F.struct(F.col("request_id"), F.floor(F.col("j") / step).cast("int").alias("i")).alias("tag"),
     )
-    minute_sums = visible_cell_sums(cells, markers, [*SERIES, "cell"])
+    minute_sums = visible_cell_sums(cells, markers, [*SERIES, "cell"], asked_at(rq))
     buckets = minute_sums.groupBy(F.col("tag.request_id").alias("request_id"), F.col("tag.i").alias("i")).agg(
         F.sum("suma").cast(SUM_TYPE).alias("suma")
     )
@@ -229,7 +234,7 @@ def _grid_replay_maps(readings: DataFrame, requests: DataFrame, gauges: DataFram
         "requested_at",
         F.struct(F.col("request_id"), date.alias("date"), slot.alias("slot")).alias("tag"),
     )
-    sums = visible_cell_sums(cells, markers, [*SERIES, "date", "slot"])
+    sums = visible_cell_sums(cells, markers, [*SERIES, "date", "slot"], asked_at(rq))
     maps = sums.groupBy(F.col("tag.request_id").alias("request_id"), F.col("tag.date").alias("date")).agg(
         F.map_from_entries(F.collect_list(F.struct(F.col("tag.slot"), F.col("suma")))).alias("sums")
     )
@@ -291,7 +296,7 @@ def replay_day_hourly_arrays(readings: DataFrame, requests: DataFrame, gauges: D
     """Per /lastDayArrays request: (temp, hours, values) of its 24 hourly buckets, as answered."""
     rq = logged_requests(requests, gauges, {"/lastDayArrays": None})
     cells, markers = _hour_cells(readings, rq)
-    sums = visible_cell_sums(cells, markers, [*SERIES, "cell"])
+    sums = visible_cell_sums(cells, markers, [*SERIES, "cell"], asked_at(rq))
     packed = sums.groupBy(F.col("tag.request_id").alias("request_id")).agg(
         F.array_sort(F.collect_list(F.struct(F.col("tag.start").alias("start"), F.col("suma").alias("suma")))).alias("__p")
     )
@@ -335,7 +340,7 @@ def replay_trailing_totals(readings: DataFrame, requests: DataFrame, gauges: Dat
     # Readings live only before the first or after the last request of an offset stay out of its sweep.
     events = events.where((F.col("enter") <= F.col("last_asked")) & (F.col("exit") >= F.col("first_asked")))
     markers = rq.select(*part, "axis", F.struct("request_id").alias("tag"))
-    sums = interval_sums_at_markers(events, markers, part)
+    sums = interval_sums_at_markers(events, markers, part, asked_at(rq))
     return rq.select("request_id", F.col("param").alias("span_minutes"), "as_of").join(
         sums.select(F.col("tag.request_id").alias("request_id"), "suma"), "request_id", "left"
     ).select("request_id", "span_minutes", "as_of", F.coalesce(F.col("suma"), zero_sum()).alias("suma"))

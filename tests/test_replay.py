@@ -6,6 +6,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import types as T
 
+from pluvio.operators.replay import ENTER, EXIT, summed_between_requests
 from pluvio.plans import replays
 from tests.fixtures import frame, reading
 
@@ -95,6 +96,36 @@ def _visible(rows, req_at, gauge):
             yield r
 
 
+def _answered(rows, req_at, gauge, date, begin, end):
+    """Sum of visible readings of a date whose time of day lies in [begin, end) minutes."""
+    return sum(
+        (r[2] for r in _visible(rows, req_at, gauge) if r[5] is not None and r[5].date() == date and begin <= r[5].hour * 60 + r[5].minute < end),
+        Decimal(0),
+    )
+
+
+def test_readings_between_requests_are_summed(spark):
+    minute = 60_000_000
+    at = {"quiet minute": [5, minute - 1], "busy second": [minute + 2_000_001, minute + 2_000_009], "quiet second": [minute + 7_000_000, minute + 7_999_999]}
+    rows = [("a", t, kind, 0, v) for times in at.values() for t in times for kind, v in ((ENTER, 3), (EXIT, -1))]
+    events = spark.createDataFrame([*rows, ("b", minute + 2_000_001, ENTER, 0, 9)], "s string, t long, kind int, chunk long, v long")
+    asked = spark.createDataFrame([("a", minute + 2_000_005), ("a", minute + 2_000_005)], "s string, t long")
+    got = sorted((r.s, r.t, r.kind, r.v) for r in summed_between_requests(events, asked, ["s"]).collect())
+    single = [("a", t, kind, v) for t in at["busy second"] for kind, v in ((ENTER, 3), (EXIT, -1))]
+    assert got == sorted([("a", 0, ENTER, 4), ("a", minute + 7_000_000, ENTER, 4), *single, ("b", minute, ENTER, 9)])
+
+
+def test_replay_tells_arrivals_around_a_request_apart(spark):
+    # Arrivals a microsecond to a minute before, at and after the request.
+    asked = _at("2025-03-09 12:10:30.500000")
+    steps = [dt.timedelta(microseconds=n) for n in (-60_000_000, -1_000_000, -500_000, -1, 0, 1, 499_999, 500_000, 60_000_000)]
+    rows = [reading(i, 2**i, "2025-03-09 12:01:00", gauge="G1", received=(asked + step).isoformat()) for i, step in enumerate(steps)]
+    logged = spark.createDataFrame([(1, asked, "/lastDay", "G1"), (2, asked, "/lastHour", "G1")], REQUESTS)
+    hours = replays.replay_day_hourly(frame(spark, rows), logged, _gauges(spark)).where("suma > 0").collect()
+    assert [(r.request_id, r.hour, r.suma) for r in hours] == [(1, "12:00:00", 31)]
+    assert [r.suma for r in replays.replay_trailing_totals(frame(spark, rows), logged, _gauges(spark)).collect()] == [31]
+
+
 @pytest.fixture(scope="module")
 def inputs(spark):
     return frame(spark, _readings(spark)), _requests(spark), _gauges(spark)
@@ -170,15 +201,23 @@ def test_rolling_replay_and_week_replay_shapes(spark, inputs):
     assert rolling[0]["values"] == want
     week = replays.replay_week_hourly_arrays(readings, requests, gauges).collect()
     assert sorted(r.date for r in week) == [dt.date(2025, 3, d) for d in range(3, 11)]
+    for r in week:
+        assert r["values"] == [_answered(rows, req_at, None, r.date, 60 * h, 60 * h + 60) for h in range(24)]
+    assert sum(sum(r["values"]) for r in week) > 0
 
 
 def test_late_arrivals(spark, inputs):
     readings, requests, gauges = inputs
     out = replays.late_arrival_impact(readings, requests, gauges).collect()
-    assert out, "late readings must show up"
-    for r in out:
-        assert r.missed == r.current - r.answered and r.missed != 0
-        assert r.request_id in (1, 2, 3)
+    rows, want = _readings(spark), {}
+    for rid, req_at, gauge in ((1, _at("2025-03-09 12:10:00"), None), (2, _at("2025-03-10 09:00:05"), "G1"), (3, _at("2025-03-09 17:30:00"), "G2")):
+        last = _local(req_at, _zone(gauge)).replace(minute=0, second=0)
+        for start in (last - dt.timedelta(hours=k) for k in range(24)):
+            begin = 60 * start.hour
+            answered, current = (_answered(rows, seen, gauge, start.date(), begin, begin + 60) for seen in (req_at, _at("2099-01-01")))
+            if answered != current:
+                want[(rid, start)] = (answered, current, current - answered)
+    assert want and {(r.request_id, r.date_time): (r.answered, r.current, r.missed) for r in out} == want
 
 
 def test_week_document_replay_matches_week_arrays(spark, inputs):
@@ -199,4 +238,7 @@ def test_five_minute_week_replay_uses_the_route_layout(spark, inputs):
     rows = replays.replay_week_5min_arrays(readings, logged, gauges).collect()
     assert len(rows) == 8 and all(len(r.hours) == 277 and r["values"][-1] == 0 for r in rows)
     full = replays.replay_week_arrays(readings, logged, gauges, "/lastWeekArrays5min", 5, "full").collect()
-    assert sum(sum(r["values"]) for r in full) >= 0 and all(len(r.hours) == 288 for r in full)
+    stored, req_at = _readings(spark), _at("2025-03-10 12:00:00")
+    assert sum(sum(r["values"]) for r in full) > 0
+    for r in full:
+        assert r["values"] == [_answered(stored, req_at, None, r.date, 5 * k, 5 * k + 5) for k in range(288)]
