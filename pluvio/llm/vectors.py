@@ -91,11 +91,19 @@ def linked(classes: DataFrame, cosine: float = COSINE, nearest: int = NEAREST) -
     to ``MOST_PIVOTS``, which keeps lists short.  A list longer than ``BLOCK`` is
     split, and each pair of its blocks is verified by itself.  Lists are dealt out
     to groups of about ``GROUP`` rows.
+
+    Vectors that all point in nearly one direction leave a single pivot apart from
+    the others.  A second one is then taken from the sample, so that all vectors
+    share one list and every pair is verified.
     """
     count = classes.count()
     n_pivots = int(min(MOST_PIVOTS, max(4 * nearest, count**0.5)))
-    drawn = apart([r[0] for r in classes.orderBy(share("id", "pivot"), "id").limit(n_pivots).select("vector").collect()])
+    sampled = [r[0] for r in classes.orderBy(share("id", "pivot"), "id").limit(n_pivots).select("vector").collect()]
+    drawn = apart(sampled)
+    if len(drawn) < 2:
+        drawn = sampled[:2]
     if len(drawn) < 2:
+        # A single vector has no other to be linked to.
         return classes.select("id", F.lit(0).cast("long").alias("links"), F.col("id").alias("root")).limit(0)
     by_size: dict[int, list] = {}
     for vector in drawn:
@@ -112,7 +120,8 @@ def linked(classes: DataFrame, cosine: float = COSINE, nearest: int = NEAREST) -
             own = np.flatnonzero(sizes == size)
             near = np.argsort(-(unit(vectors.iloc[own]) @ pivots[size].T), axis=1, kind="stable")[:, :keep].astype(np.int32)
             for i, n in zip(own, near, strict=True):
-                out[i] = np.pad(n, (0, keep - len(n)), constant_values=-1) if len(n) < keep else n
+                # Places without a pivot are numbered apart, so that no vector is twice in one list.
+                out[i] = np.append(n, np.arange(len(n) - keep, 0, dtype=np.int32))
         return pd.Series(out, dtype=object)
 
     described = written(classes.select("*", F.array_sort(describe("vector")).alias("near")), "described")

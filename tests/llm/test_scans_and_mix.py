@@ -168,6 +168,29 @@ def test_vectors_against_brute_force(spark):
     assert vectors.near_duplicates(frame.limit(0)).count() == 0
 
 
+def in_a_cone(count, size):
+    """Made-up vectors in nearly one direction, some pairs of them at cosine 0.98 or above."""
+    rng = np.random.default_rng(size)
+    return np.eye(size)[0] + rng.normal(size=(count, size)) * 0.05
+
+
+@pytest.mark.parametrize("groups", [
+    [np.array([[1.0, 0.0], [0.99, 0.14]])],
+    [in_a_cone(500, 16)],
+    [in_a_cone(100, 16), np.random.default_rng(5).normal(size=(100, 3))],
+], ids=["two vectors", "one cone", "a cone among vectors of another size"])
+def test_every_link_in_a_narrow_cone_is_found(spark, groups):
+    rows, want = [], {}
+    for group in groups:
+        unit = vectors.unit(group)
+        links = (unit @ unit.T >= 0.98).sum(axis=1) - 1
+        assert links.any()
+        want |= {len(rows) + i: n for i, n in enumerate(links.tolist())}
+        rows += [(len(rows) + i, v, 1) for i, v in enumerate(group.tolist())]
+    found = vectors.near_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"))
+    assert {r.id: r.links for r in found.collect()} == want
+
+
 def test_pipeline_over_stored_and_odd_documents(spark, data_root, odd_docs):
     folder = f"{data_root}/sf0.001"
     assert corpus_pipeline.run(spark, folder).where("size(token_ids) > 0").count() > 50
