@@ -2,8 +2,8 @@
 
 A text is reduced to its words, so that a notice reads the same however it is
 wrapped, indented or punctuated.  Rules are regular expressions over those
-words, each with a keyword.  Only texts that hold a rule's keyword are matched
-against it.  Rules run in order of priority, and the words that a rule has
+words, each with keywords, one of which stands in all that the rule can match.
+Only texts that hold such a keyword are matched against the rule.  Rules run in order of priority, and the words that a rule has
 claimed are blanked out, so a weaker rule can't find a licence inside a stronger
 rule's match ("general public license" inside the Affero licence's name).
 """
@@ -24,7 +24,7 @@ NOT_A_WORD = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 # Phrases whose places are always counted, with their labels.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
-# Licence families: label, keyword, and the name as a pattern over lower-case words.
+# Licence families: label, keywords, and the name as a pattern over lower-case words.
 # "v" stands for an optional "version"; versions keep their dots as spaces.
 FAMILIES = [
     ("agpl-3.0", "affero", r"(?:gnu )?affero general public license(?: v3| v 3| version 3| 3)?(?: 0)?"),
@@ -43,7 +43,7 @@ FAMILIES = [
     ("bsd-2-clause", "bsd", r"(?:simplified|2 clause|two clause|freebsd) bsd licen[sc]e"),
     ("bsd-3-clause", "bsd", r"(?:new|revised|modified|3 clause|three clause) bsd licen[sc]e"),
     ("bsd-4-clause", "bsd", r"(?:original|4 clause|four clause) bsd licen[sc]e"),
-    ("bsd-0-clause", "bsd", r"(?:zero clause|0 clause|0bsd) (?:bsd )?licen[sc]e"),
+    ("bsd-0-clause", "clause 0bsd", r"(?:zero clause|0 clause|0bsd) (?:bsd )?licen[sc]e"),
     ("bsd", "bsd", r"bsd (?:style )?licen[sc]e"),
     ("isc", "isc", r"isc licen[sc]e"),
     ("mpl-2.0", "mozilla", r"mozilla public license(?: v2| v 2| version 2| 2)(?: 0)?"),
@@ -66,12 +66,12 @@ FAMILIES = [
     ("unlicense", "unlicense", r"(?:the )?unlicense"),
     ("wtfpl", "want", r"do what the fuck you want to public license"),
     ("zlib", "zlib", r"zlib (?:libpng )?licen[sc]e"),
-    ("python-2.0", "python", r"(?:python software foundation|psf|python) licen[sc]e(?: v?2| version 2)?(?: 0)?"),
+    ("python-2.0", "python psf", r"(?:python software foundation|psf|python) licen[sc]e(?: v?2| version 2)?(?: 0)?"),
     ("php-3.01", "php", r"php licen[sc]e(?: v?3 01| version 3 01)?"),
     ("ruby", "ruby", r"ruby licen[sc]e"),
     ("postgresql", "postgresql", r"postgresql licen[sc]e"),
     ("openssl", "openssl", r"openssl licen[sc]e"),
-    ("openrail", "rail", r"(?:creativeml )?(?:open rail|openrail)(?: m| s)?(?: licen[sc]e)?"),
+    ("openrail", "rail openrail", r"(?:creativeml )?(?:open rail|openrail)(?: m| s)?(?: licen[sc]e)?"),
     ("busl-1.1", "business", r"business source license(?: v?1 1| version 1 1)?"),
     ("sspl-1.0", "server", r"server side public license(?: v?1| version 1)?"),
     ("elastic-2.0", "elastic", r"elastic license(?: v?2 0| version 2 0| 2)?"),
@@ -95,7 +95,7 @@ COMMONS = [
     ("cc-by", r"by", r"attribution"),
 ]
 
-# Texts and marks that identify a licence without its name: label, keyword, pattern, confidence.
+# Texts and marks that identify a licence without its name: label, keywords, pattern, confidence.
 MARKS = [
     ("mit", "granted", r"permission is hereby granted free of charge to any person obtaining a copy", 1.0),
     ("isc", "permission", r"permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted", 1.0),
@@ -106,17 +106,17 @@ MARKS = [
     ("cc0-1.0", "cc0", r"cc0(?: 1 0)?(?: universal)?", 0.9),
     ("cc0-1.0", "publicdomain", r"creativecommons org publicdomain zero 1 0", 1.0),
     ("public-domain", "domain", r"(?:released|placed|dedicated|is) (?:in|into|to) the public domain", 0.9),
-    ("gpl", "gpl", r"(?:gnu )?gpl(?:v[123])?(?: [123](?: 0)?)?(?: or later| only)?", 0.7),
-    ("lgpl", "lgpl", r"(?:gnu )?lgpl(?:v[23])?(?: [23](?: [01])?)?(?: or later| only)?", 0.7),
-    ("agpl-3.0", "agpl", r"(?:gnu )?agpl(?:v3)?(?: 3(?: 0)?)?(?: or later| only)?", 0.7),
+    ("gpl", "gpl gplv1 gplv2 gplv3", r"(?:gnu )?gpl(?:v[123])?(?: [123](?: 0)?)?(?: or later| only)?", 0.7),
+    ("lgpl", "lgpl lgplv2 lgplv3", r"(?:gnu )?lgpl(?:v[23])?(?: [23](?: [01])?)?(?: or later| only)?", 0.7),
+    ("agpl-3.0", "agpl agplv3", r"(?:gnu )?agpl(?:v3)?(?: 3(?: 0)?)?(?: or later| only)?", 0.7),
     ("proprietary", "proprietary", r"(?:proprietary and confidential|confidential and proprietary)", 0.9),
     ("proprietary", "reproduced", r"(?:may not be|no part of this .{1,40}? may be) reproduced", 0.9),
-    ("proprietary", "permission", r"without (?:the )?(?:prior |express |written )+(?:permission|consent)", 0.6),
+    ("proprietary", "permission consent", r"without (?:the )?(?:prior |express |written )+(?:permission|consent)", 0.6),
 ]
 
 
 def rules() -> list[tuple[str, str, str, float]]:
-    """All rules as (label, keyword, pattern, confidence), strongest first.
+    """All rules as (label, keywords, pattern, confidence), strongest first.
 
     Identifiers come before grants, grants before bare names, and within a form
     the families keep their order, longer names before the names they contain.
@@ -154,7 +154,7 @@ def _starts(gaps: Column, phrase: str) -> Column:
 
 def _keywords(spaced: Column) -> Column:
     """The rules' keywords that stand in a text, in lower case."""
-    words = sorted({word for _, word, _, _ in rules()})
+    words = sorted({word for _, keywords, _, _ in rules() for word in keywords.split()})
     # Grouped by first letter, so that most words are passed over after one look at each letter.
     letters = "|".join(f"{first}(?:{'|'.join(w[1:] for w in group)})" for first, group in groupby(words, itemgetter(0)))
     found = F.regexp_extract_all(spaced, F.lit(f"(?i) (?:{letters})(?= )"), F.lit(0))
@@ -163,8 +163,8 @@ def _keywords(spaced: Column) -> Column:
 
 def _detections(spaced: Column, keywords: Column) -> Column:
     """Labels and confidences of the rules that match, strongest rule first."""
-    table = [{"label": label, "word": word, "pattern": f"(?i) {pattern}(?= )", "trust": trust} for label, word, pattern, trust in rules()]
-    entries = F.from_json(F.lit(json.dumps(table)), "array<struct<label: string, word: string, pattern: string, trust: double>>")
+    table = [{"label": label, "words": words.split(), "pattern": f"(?i) {pattern}(?= )", "trust": trust} for label, words, pattern, trust in rules()]
+    entries = F.from_json(F.lit(json.dumps(table)), "array<struct<label: string, words: array<string>, pattern: string, trust: double>>")
     start = F.struct(spaced.alias("rest"), F.array().cast("array<struct<label: string, trust: double>>").alias("found"))
 
     def claim(acc: Column, rule: Column) -> Column:
@@ -172,7 +172,7 @@ def _detections(spaced: Column, keywords: Column) -> Column:
         hit = F.struct(F.regexp_replace(acc["rest"], rule["pattern"], F.lit(" |")).alias("rest"), F.concat(acc["found"], found).alias("found"))
         return F.when(F.rlike(acc["rest"], rule["pattern"]), hit).otherwise(acc)
 
-    gated = F.filter(entries, lambda rule: F.array_contains(keywords, rule["word"]))
+    gated = F.filter(entries, lambda rule: F.arrays_overlap(keywords, rule["words"]))
     return F.when(F.size(keywords) > 0, F.aggregate(gated, start, claim, lambda acc: acc["found"])).otherwise(start["found"])
 
 

@@ -87,6 +87,14 @@ def test_phrases_against_plain_search(spark, stored_docs, odd_docs):
     ("SPDX-License-Identifier: BSD-3-Clause", ["bsd-3-clause"]),
     ("Creative Commons Attribution-NonCommercial 4.0", ["cc-by-nc"]),
     ("Permission is hereby granted, free of charge, to any person obtaining a copy", ["mit"]),
+    ("GPLv2", ["gpl"]),
+    ("GPLv3", ["gpl"]),
+    ("LGPLv3", ["lgpl"]),
+    ("AGPLv3", ["agpl-3.0"]),
+    ("OpenRAIL", ["openrail"]),
+    ("0BSD license", ["bsd-0-clause"]),
+    ("PSF license", ["python-2.0"]),
+    ("not without prior written consent", ["proprietary"]),
     ("we admit the license plate", []),
     (None, []),
 ])
@@ -95,6 +103,40 @@ def test_rules(spark, text, labels):
     assert [f.label for f in found] == labels
 
 
+def phrases(pattern):
+    """Every text that a rule's pattern matches, with repeats taken once and any stretch left out."""
+    found = [""]
+    while pattern:
+        if pattern.startswith("(?:"):
+            depth = end = 0
+            for end, c in enumerate(pattern):
+                depth += (c == "(") - (c == ")")
+                if not depth:
+                    break
+            parts, depth = [""], 0
+            for c in pattern[3:end]:
+                depth += (c == "(") - (c == ")")
+                parts = [*parts, ""] if c == "|" and not depth else [*parts[:-1], parts[-1] + c]
+            options, pattern = [p for part in parts for p in phrases(part)], pattern[end + 1 :]
+        elif stretch := re.match(r"\.\{\d+,\d+\}\?", pattern):
+            options, pattern = ["x"], pattern[stretch.end() :]
+        elif pattern[0] == "[":
+            options, pattern = list(pattern[1 : pattern.index("]")]), pattern[pattern.index("]") + 1 :]
+        else:
+            options, pattern = [pattern[0]], pattern[1:]
+        if pattern[:1] in ("?", "+"):
+            options, pattern = options + [""] * (pattern[0] == "?"), pattern[1:]
+        found = [f + o for f in found for o in options]
+    return found
+
+
+def test_every_phrase_of_a_rule_holds_its_keyword():
+    for label, keywords, pattern, _ in licenses.rules():
+        made = phrases(pattern)
+        assert re.fullmatch(pattern, made[0]) and re.fullmatch(pattern, made[-1])
+        assert [p for p in made if not set(p.split()) & set(keywords.split())] == [], label
+
+
 def test_there_are_hundreds_of_rules():
     assert len(set(licenses.rules())) == len(licenses.rules()) > 200
 
