@@ -1,9 +1,11 @@
 """Passages that repeat across documents, by content-defined chunking.
 
-A gear rolling hash runs over the bytes of each text, and a chunk ends wherever
-a few bits of the hash are zero.  Those bits depend on the last 16 bytes only, so
-an insertion moves the chunk ends around it and no others: a passage is cut alike
-wherever it stands.  Chunks are compared by digest.  A run of chunks that all
+A gear rolling hash runs over the bytes of each text.  A chunk may end before any
+word, and ends where the hash is the smallest among ``WINDOW`` such places in a
+row.  The hash depends on the last 16 bytes only, so an insertion moves the chunk
+ends around it and no others: a passage is cut alike wherever it stands.  As every
+window has a smallest hash, no chunk is longer than a window, and a passage of
+fifty words always holds whole chunks, also if it repeats one word.  Chunks are compared by digest.  A run of chunks that all
 stand in other documents too is a repeated passage.
 """
 
@@ -21,22 +23,38 @@ from pluvio.llm.tables import read_table, written
 
 # A random number for each byte value.
 GEAR = np.random.default_rng(2024).integers(0, 1 << 32, 256, dtype=np.uint32)
-# Hash bits 11 to 15: they see 16 bytes, and are all zero once in 32 places.
-END_BITS = np.uint32(0b11111 << 11)
+WINDOW = 8
+# Bytes that the hash sees.  Where they hold no blank, as in scripts without spaces,
+# chunks may also end inside a word, at places where these bits of the hash are zero.
+SEEN = 16
+INNER_BITS = np.uint32(0b111 << 13)
 MIN_WORDS = 15
 
 
+def is_blank(data: np.ndarray) -> np.ndarray:
+    return (data == 32) | ((data >= 9) & (data <= 13))
+
+
 def chunk_ends(data: np.ndarray) -> np.ndarray:
     """Ends of the chunks of ``data`` (bytes), the last one at its length.
 
     The rolling hash is ``h = 2 h + gear[byte]``.  Its value after each byte is a
-    sum over the bytes before it, built for all places at once by doubling.
+    sum over the bytes before it, built for all places at once by doubling.  Of
+    equal hashes in a window the last one counts.
     """
     h = GEAR[data]
     for width in (1, 2, 4, 8):
         h[width:] = h[width:] + (h[:-width] << np.uint32(width))
-    ends = np.flatnonzero((h & END_BITS) == 0) + 1
-    return ends if len(ends) and ends[-1] == len(data) else np.append(ends, len(data))
+    blank = is_blank(data)
+    at = np.arange(len(data))
+    unbroken = at - np.maximum.accumulate(np.where(blank, at, -1)) >= SEEN
+    places = np.flatnonzero((blank[:-1] & ~blank[1:]) | (unbroken & ((h & INNER_BITS) == 0))[:-1]) + 1
+    # The hash above, and below it a number that falls from place to place.
+    least = (h[places - 1].astype(np.uint64) << np.uint64(32)) | np.arange(len(places), 0, -1, dtype=np.uint64)
+    for width in (1, 2, 4):
+        least = np.minimum(least[:-width], least[width:])
+    chosen = len(places) - np.unique(least & np.uint64(0xFFFFFFFF)).astype(np.int64)[::-1]
+    return np.append(places[chosen], len(data))
 
 
 def chunks_of(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -49,7 +67,7 @@ def chunks_of(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     begins = np.concatenate([[0], ends[:-1]])
     digest = xxhash.xxh64_intdigest
     digests = np.fromiter((digest(raw[a:b]) for a, b in zip(begins.tolist(), ends.tolist(), strict=True)), np.uint64, len(ends)).view(np.int64)
-    blank = (data == 32) | ((data >= 9) & (data <= 13))
+    blank = is_blank(data)
     word = ~blank & np.concatenate([[True], blank[:-1]])
     return digests, np.add.reduceat((data & 0xC0) != 0x80, begins, dtype=np.int32).cumsum(dtype=np.int32), np.add.reduceat(word, begins, dtype=np.int32)
 

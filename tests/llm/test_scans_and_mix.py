@@ -175,6 +175,17 @@ def test_chunks_resist_insertions():
     assert ends[-1] == len(text) + 3 and counted.sum() == 401 and len(digests) == len(ends)
 
 
+def test_every_passage_of_51_words_holds_common_chunks():
+    rng = np.random.default_rng(3)
+    prose = lambda n, most=9: ["".join(rng.choice(list("abcdefghij"), rng.integers(1, most))) for _ in range(n)]
+    shared = [prose(51, most) for most in (2, 3, 9) for _ in range(700)]
+    shared += [(prose(period) * 51)[:51] for period in (1, 2, 3, 5, 9) for _ in range(100)]
+    for passage in shared:
+        one, other = (passages.chunks_of(" ".join([*prose(20), *passage, *prose(20)])) for _ in range(2))
+        common = np.isin(one[0], other[0])
+        assert one[2][common].sum() >= passages.MIN_WORDS, passage
+
+
 def test_repeated_passages(spark, odd_docs, no_docs):
     rng = np.random.default_rng(2)
     prose = lambda n: " ".join("".join(rng.choice(list("abcdefghij"), rng.integers(2, 9))) for _ in range(n))
