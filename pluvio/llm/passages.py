@@ -5,8 +5,12 @@ word, and ends where the hash is the smallest among ``WINDOW`` such places in a
 row.  The hash depends on the last 16 bytes only, so an insertion moves the chunk
 ends around it and no others: a passage is cut alike wherever it stands.  As every
 window has a smallest hash, no chunk is longer than a window, and a passage of
-fifty words always holds whole chunks, also if it repeats one word.  Chunks are compared by digest.  A run of chunks that all
-stand in other documents too is a repeated passage.
+fifty words always holds whole chunks, also if it repeats one word.
+
+Stretches of neighbouring chunks are compared by digest.  Each is just long enough
+to count as a passage, so common short phrases that stand side by side by chance
+don't make one.  Overlapping stretches that stand in other documents too are joined
+to a repeated passage.
 """
 
 from __future__ import annotations
@@ -72,47 +76,72 @@ def chunks_of(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return digests, np.add.reduceat((data & 0xC0) != 0x80, begins, dtype=np.int32).cumsum(dtype=np.int32), np.add.reduceat(word, begins, dtype=np.int32)
 
 
-def chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """All chunks of all documents: ``id, place, digest, begin, end`` and ``words``."""
+def stretches_of(text: str | None, min_words: int = MIN_WORDS) -> tuple[np.ndarray, ...]:
+    """Digest, begin, end (in code points), first word and word after the last of the stretches of a text.
+
+    From each chunk on, a stretch takes as few chunks as hold ``min_words`` words.
+    One more reaches back from the end of the text, so that copies are covered whole.
+    """
+    digests, ends, words = chunks_of(text)
+    begins = np.append(np.int32(0), ends)
+    before = np.append(np.int32(0), words.cumsum(dtype=np.int32))
+    last = np.searchsorted(before, before + min_words)
+    first = np.flatnonzero(last < len(before))
+    last = last[first]
+    if len(first) and last[-1] < len(digests):
+        first, last = np.append(first, first[-1]), np.append(last, len(digests))
+    raw = digests.tobytes()
+    joined = (xxhash.xxh64_intdigest(raw[8 * a : 8 * b]) for a, b in zip(first.tolist(), last.tolist(), strict=True))
+    return np.fromiter(joined, np.uint64, len(first)).view(np.int64), begins[first], begins[last], before[first], before[last]
+
+
+def stretches(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
+    """All stretches of all documents: ``id, digest, begin, end, first_word`` and ``next_word``."""
     kind = docs.schema[id_col].dataType.simpleString()
+    names = ["digest", "begin", "end", "first_word", "next_word"]
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for part in range(0, len(batch), 500):
                 rows = batch.iloc[part : part + 500]
-                found = [chunks_of(t) for t in rows["text"]]
-                sizes = [len(d) for d, _, _ in found]
-                yield pd.DataFrame({
-                    "id": rows["id"].repeat(sizes).to_numpy(),
-                    "place": np.concatenate([np.arange(n, dtype=np.int32) for n in sizes]),
-                    "digest": np.concatenate([d for d, _, _ in found]),
-                    "begin": np.concatenate([np.append(np.int32(0), e[:-1])[: len(e)] for _, e, _ in found]),
-                    "end": np.concatenate([e for _, e, _ in found]),
-                    "words": np.concatenate([w for _, _, w in found]),
-                })
+                found = [stretches_of(t, min_words) for t in rows["text"]]
+                columns = {name: np.concatenate(values) for name, values in zip(names, zip(*found, strict=True), strict=True)}
+                yield pd.DataFrame({"id": rows["id"].repeat([len(f[0]) for f in found]).to_numpy(), **columns})
 
     rows = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    return rows.mapInPandas(cut, f"id {kind}, place int, digest long, begin int, end int, words int")
+    return rows.mapInPandas(cut, f"id {kind}, digest long, begin int, end int, first_word int, next_word int")
+
+
+def repeated_stretches(docs: DataFrame, id_col: str, text_col: str, min_words: int) -> DataFrame:
+    """The stretches that stand in other documents too, with ``first_id``, the smallest id that has them."""
+    cut = stretches(docs, id_col, text_col, min_words)
+    repeated = cut.groupBy("digest").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id")).where("first_id <> last_id").select("digest", "first_id")
+    found = cut.join(written(repeated, "repeated-stretches"), "digest").select("id", "begin", "end", "first_word", "next_word", "first_id")
+    return written(found.distinct(), "repeated-places")
+
+
+def passages_of(found: DataFrame) -> DataFrame:
+    """``id, begin, end, words, first_id`` of the passages that overlapping stretches make up."""
+    order = Window.partitionBy("id").orderBy("begin", "end")
+    reached = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    apart = found.withColumn("apart", F.coalesce(F.col("begin") >= reached, F.lit(True)).cast("int"))
+    runs = apart.withColumn("run", F.sum("apart").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    words = (F.max("next_word") - F.min("first_word")).cast("long")
+    return runs.groupBy("id", "run").agg(F.min("begin").alias("begin"), F.max("end").alias("end"), words.alias("words"), F.min("first_id").alias("first_id")).drop("run")
 
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
     """``id, begin, end, words, first_id`` of every passage that stands in other documents too.
 
-    Passages are runs of repeated chunks with at least ``min_words`` words, so a
-    passage of fifty words is found although the chunks at its edges reach beyond
-    it, and common short phrases are not.  ``begin`` and ``end`` are in code
-    points.  ``first_id`` is the smallest id with a chunk of the passage: where it
-    equals ``id``, the passage stands there first.  Repeats within one document
-    don't count, rows with the same id are one document, and rows without an id
-    or a text have no passages.
+    Passages are joined from overlapping stretches of at least ``min_words`` words,
+    each of which stands as a whole in another document.  A passage of fifty words
+    is found although the chunks at its edges reach beyond it, and common short
+    phrases are not.  ``begin`` and ``end`` are in code points.  ``first_id`` is the
+    smallest id with a stretch of the passage: where it equals ``id``, the passage
+    stands there first.  Repeats within one document don't count, rows with the same
+    id are one document, and rows without an id or a text have no passages.
     """
-    cut = chunks(docs, id_col, text_col)
-    repeated = cut.groupBy("digest").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id")).where("first_id <> last_id").select("digest", "first_id")
-    found = written(cut.join(written(repeated, "repeated-chunks"), "digest").select("id", "place", "begin", "end", "words", "first_id").distinct(), "repeated-places")
-    order = Window.partitionBy("id").orderBy("place", "begin")
-    runs = found.withColumn("run", F.col("place") - F.dense_rank().over(order))
-    passages = runs.groupBy("id", "run").agg(F.min("begin").alias("begin"), F.max("end").alias("end"), F.sum("words").alias("words"), F.min("first_id").alias("first_id"))
-    return passages.where(F.col("words") >= min_words).drop("run")
+    return passages_of(repeated_stretches(docs, id_col, text_col, min_words))
 
 
 def repeated_passages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -123,7 +152,8 @@ def repeated_passages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
     """``docs`` with repeated passages cut out of all documents but the first that has them."""
-    spans = repeated_passages(docs, id_col, text_col, min_words).where("id <> first_id")
+    # Stretches that stand in a document first are left out, so that their text is kept there.
+    spans = passages_of(repeated_stretches(docs, id_col, text_col, min_words).where("id <> first_id"))
     cuts = spans.groupBy(F.col("id").alias("__id")).agg(F.array_sort(F.collect_list(F.struct("begin", "end"))).alias("__cuts"))
     joined = docs.join(cuts, F.col(f"`{id_col}`") == F.col("__id"), "left")
     text = F.col(f"`{text_col}`")

@@ -203,6 +203,25 @@ def test_repeated_passages(spark, odd_docs, no_docs):
     assert {r.id for r in passages.repeated_passages(odd_docs).collect()} <= {1, 2, 6, 7}
 
 
+def test_phrases_from_several_documents_make_no_passage(spark):
+    rng = np.random.default_rng(6)
+    prose = lambda n: " ".join("".join(rng.choice(list("abcdefghij"), rng.integers(2, 9))) for _ in range(n))
+    # Each inner chunk of one text also stands in another text, with a few words before it.
+    clean, lent = prose(60), []
+    digests, ends, _ = passages.chunks_of(clean)
+    for digest, begin, end in zip(digests[1:-1], ends, ends[1:-1]):
+        while digest not in passages.chunks_of(text := f"{prose(12)} {clean[max(0, begin - 16) : end]}{prose(12)}")[0]:
+            pass
+        lent.append(text)
+    docs = spark.createDataFrame(list(enumerate([*lent, clean])), "doc_id long, text string")
+    assert passages.repeated_passages(docs).count() == 0
+    # Of two passages side by side, the one that stands there first is kept.
+    old, new = prose(60), prose(60)
+    docs = spark.createDataFrame([(1, old), (2, f"{old} {new}"), (3, new)], "doc_id long, text string")
+    left = {r.doc_id: r.text for r in passages.drop_repeated_passages(docs).collect()}
+    assert left[1] == old and new[20:] in left[2] and len(left[2]) < len(new) + 100 and len(left[3]) < 100
+
+
 def test_vectors_against_brute_force(spark):
     rng = np.random.default_rng(4)
     centres = rng.normal(size=(60, 16))
