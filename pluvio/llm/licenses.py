@@ -163,7 +163,8 @@ def _keywords(spaced: Column) -> Column:
 
 def _detections(spaced: Column, keywords: Column) -> Column:
     """Labels and confidences of the rules that match, strongest rule first."""
-    table = [{"label": label, "words": words.split(), "pattern": f"(?i) {pattern}(?= )", "trust": trust} for label, words, pattern, trust in rules()]
+    # The number in "2 clause bsd license" is no version of a licence named before it.
+    table = [{"label": label, "words": words.split(), "pattern": f"(?i) {pattern}(?= )(?! clause bsd )", "trust": trust} for label, words, pattern, trust in rules()]
     entries = F.from_json(F.lit(json.dumps(table)), "array<struct<label: string, words: array<string>, pattern: string, trust: double>>")
     start = F.struct(spaced.alias("rest"), F.array().cast("array<struct<label: string, trust: double>>").alias("found"))
 

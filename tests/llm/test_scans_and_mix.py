@@ -87,6 +87,7 @@ def test_phrases_against_plain_search(spark, stored_docs, odd_docs):
     ("SPDX-License-Identifier: BSD-3-Clause", ["bsd-3-clause"]),
     ("Creative Commons Attribution-NonCommercial 4.0", ["cc-by-nc"]),
     ("Permission is hereby granted, free of charge, to any person obtaining a copy", ["mit"]),
+    ("Apache License, 2-clause BSD license", ["apache", "bsd-2-clause"]),
     ("GPLv2", ["gpl"]),
     ("GPLv3", ["gpl"]),
     ("LGPLv3", ["lgpl"]),
