@@ -52,3 +52,15 @@ def keep_documents(docs: DataFrame, kept: DataFrame, id_col: str, text_col: str)
 def text_key(text_col: str) -> Column:
     """Tells the texts of rows with the same id apart; NULL and '' have different keys."""
     return F.xxhash64(F.col(text_col).isNull(), F.col(text_col))
+
+
+def top_ranked(found: DataFrame, by: list[str], order: list[Column], k: int, groups: int = 256) -> DataFrame:
+    """The first ``k`` rows of each ``by`` in the given order, with their ``rank`` from 1.
+
+    Rows are ranked in ``groups`` first, by their ids, so that no task has to rank
+    what all tasks before it found for one key.
+    """
+    dealt = found.withColumn("__group", F.pmod(F.xxhash64("id"), F.lit(groups)))
+    for keys in ([*by, "__group"], by):
+        dealt = dealt.withColumn("rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order))).where(F.col("rank") <= k)
+    return dealt.drop("__group")
