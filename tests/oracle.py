@@ -10,8 +10,6 @@ from importlib import resources
 
 import duckdb
 
-TABLES = ("rain_readings", "reading_posts", "rain_gauges", "report_requests", "events")
-
 
 def reference_sql(name: str) -> str:
     return resources.files("pluvio.plans").joinpath("sql", f"{name}.sql").read_text()
@@ -20,10 +18,10 @@ def reference_sql(name: str) -> str:
 def duck_rows(tables_dir: str, sql: str) -> list[tuple]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        path = os.path.join(tables_dir, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    for name in sorted(os.listdir(tables_dir)):
+        table, suffix = os.path.splitext(name)
+        if suffix == ".parquet":
+            con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{os.path.join(tables_dir, name)}')")
     return con.execute(sql).fetchall()
 
 
