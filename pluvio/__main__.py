@@ -17,10 +17,10 @@ import argparse
 import datetime as dt
 import sys
 
-from pluvio.plans import events, fleet, ingest, quality, replays, reports
+from pluvio.plans import curation, events, fleet, ingest, network, quality, rain, replays, reports
 from pluvio.streaming import jobs as streams
 
-MODULES = (reports, fleet, events, quality, replays, ingest)
+MODULES = (reports, rain, network, fleet, events, quality, curation, replays, ingest)
 STREAM_INGEST = "stream_ingest"
 
 

@@ -198,3 +198,18 @@ def iso_instant_text(instant: Column) -> Column:
 def iso_wall_text(ts: Column) -> Column:
     """ISO-8601 text of a wall-clock value without a zone suffix, with its microseconds when not zero."""
     return _iso_text(ts)
+
+
+def micros_to_ntz(micros: Column) -> Column:
+    """The wall-clock value that :func:`ntz_micros` counts as ``micros``."""
+    return F.timestamp_add("MICROSECOND", micros, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+
+
+def to_instant(ts: Column, zone: Column | str) -> Column:
+    """The instant of a wall-clock value in an IANA zone.
+
+    A time that a clock change repeats means its first pass; one that it skips is
+    read with the offset before the change.
+    """
+    z = F.lit(zone) if isinstance(zone, str) else zone
+    return wall_as_utc_instant(F.convert_timezone(z, F.lit("UTC"), ts))

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pluvio.functions.clock import date_lit, ntz_lit, ntz_micros, parse_wall_clock, time_of_day_seconds, to_wall_clock, truncate_hour, valid_time
+from pluvio.functions.clock import date_lit, ntz_lit, ntz_micros, parse_wall_clock, time_of_day_seconds, to_instant, to_wall_clock, truncate_hour, valid_time
 from pluvio.plans.defaults import FLEET_ZONE, RANGE_END, RANGE_START, REPORT_CLOCK
 from pluvio.sources.tables import READING_COLUMNS, read_gauges, read_readings, read_requests
 
@@ -195,10 +195,42 @@ def reading_gaps(readings: DataFrame, gauges: DataFrame, start, end) -> DataFram
     )
 
 
+def arrival_delays(readings: DataFrame, gauges: DataFrame, default_zone: str = FLEET_ZONE) -> DataFrame:
+    """Per gauge id, how long after their time readings arrived: the delays in seconds that 50, 95 and 99 percent don't exceed.
+
+    ``date_time`` is read in the gauge's zone, or ``default_zone`` for readings of no
+    registered gauge.  Delays are exact, never interpolated, and negative where a gauge's
+    clock is ahead.
+
+    No gauge's readings are sorted in one place: they are counted by second of delay,
+    running counts of those seconds show in which one a percentile lies, and only that
+    second is looked into.
+    """
+    zone = F.coalesce("time_zone", F.lit(default_zone))
+    timed = readings.where(F.col("date_time").isNotNull()).join(gauges.select("gauge_id", "time_zone"), "gauge_id", "left")
+    delay = F.unix_micros("received_at") - F.unix_micros(to_instant(F.col("date_time"), zone))
+    counts = timed.groupBy("gauge_id", delay.alias("delay")).agg(F.count("*").alias("n")).withColumn("second", F.floor(F.col("delay") / 1_000_000))
+    gauge = Window.partitionBy("gauge_id")
+    seconds = counts.groupBy("gauge_id", "second").agg(F.sum("n").alias("n")).select(
+        F.col("gauge_id").alias("key"), "second", "n", F.sum("n").over(gauge).alias("readings"), F.sum("n").over(gauge.orderBy("second")).alias("reached"))
+    wanted = seconds.select("*", F.explode(F.array(*[F.lit(p) for p in (50, 95, 99)])).alias("percent"))
+    place = F.ceil(F.col("percent") * F.col("readings") / 100)
+    wanted = wanted.select("key", "second", "readings", "percent", (F.col("reached") - F.col("n")).alias("before"), place.alias("place")).where((F.col("before") < F.col("place")) & (F.col("place") <= F.col("reached")))
+    inside = counts.join(wanted, counts["gauge_id"].eqNullSafe(wanted["key"]) & (counts["second"] == wanted["second"]))
+    running = F.col("before") + F.sum("n").over(Window.partitionBy("gauge_id", "percent").orderBy("delay"))
+    found = inside.withColumn("reached", running).where(F.col("reached") >= F.col("place"))
+    columns = [(F.min(F.when(F.col("percent") == p, F.col("delay"))) / 1_000_000).alias(f"p{p}") for p in (50, 95, 99)]
+    return found.groupBy("gauge_id", "readings").agg(*columns)
+
+
 def duplicate_readings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return duplicate_readings(read_readings(spark, tables_dir))
 
 
+def arrival_delays_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return arrival_delays(read_readings(spark, tables_dir), read_gauges(spark, tables_dir))
+
+
 def reading_gaps_job(spark: SparkSession, tables_dir: str, start=RANGE_START, end=RANGE_END) -> DataFrame:
     return reading_gaps(read_readings(spark, tables_dir), read_gauges(spark, tables_dir), start, end)
 

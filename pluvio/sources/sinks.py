@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pluvio.functions.clock import iso_instant_text, iso_wall_text
+from pluvio.session import new_work_dir
 from pluvio.sources.tables import READING_COLUMNS
 
 PARTITIONS = ("event_day", "date")
@@ -85,3 +86,13 @@ def readings_as_json(readings: DataFrame) -> DataFrame:
 def write_json_lines(docs: DataFrame, path: str, column: str = "json") -> None:
     """Write one JSON text per line (a folder of text part files)."""
     docs.select(column).write.mode("overwrite").text(path)
+
+
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """``df`` as a table in the shared working folder, for results that several later steps read.
+
+    They are computed once, and a lost executor costs a later step only a re-read.
+    """
+    path = new_work_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -5,11 +5,11 @@ from importlib import resources
 
 import pytest
 
-from pluvio.plans import events, fleet, quality, replays, reports
+from pluvio.plans import curation, events, fleet, network, quality, rain, replays, reports
 from tests import oracle
 
 JOBS = {}
-for module in (reports, fleet, events, quality, replays):
+for module in (reports, curation, fleet, events, quality, rain, network, replays):
     for attr in dir(module):
         if attr.endswith("_job"):
             JOBS[attr[: -len("_job")]] = getattr(module, attr)
