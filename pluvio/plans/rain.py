@@ -82,7 +82,7 @@ def rain_alerts(readings: DataFrame, span: dt.timedelta = HOUR, level: float = A
     The total is taken at each of the gauge's readings.  While it stays high, or comes
     back within ``span``, the alert goes on and no new one starts.
     """
-    amounts, reach = amounts_by_time(readings), micros(span)
+    amounts, reach = stored(amounts_by_time(readings), "reading-times"), micros(span)
     trailing = amounts.select("gauge_id", (F.col("at") - reach).alias("begin"), (F.col("at") + 1).alias("end"))
     high = totals_between(amounts, trailing, GAUGE).where(F.col("total") >= level).select("gauge_id", (F.col("end") - 1).alias("at"), "total")
     starts = with_previous(high, GAUGE).where(F.col("previous").isNull() | (F.col("at") - F.col("previous") > reach))

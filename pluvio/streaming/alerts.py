@@ -41,7 +41,8 @@ def update_alerts(batch: DataFrame, batch_id: int, path: str, span: dt.timedelta
     readings_path, alerts_path = os.path.join(path, "readings"), os.path.join(path, "alerts")
     own_path = os.path.join(readings_path, f"batch_id={batch_id}")
     timed = batch.where(F.col("date_time").isNotNull()).select("gauge_id", "date_time", "measurement", F.col("date_time").cast("date").alias("day"))
-    timed.write.mode("overwrite").partitionBy("day").parquet(own_path)
+    # Few files a day, but a busy day is still written by several tasks.
+    timed.hint("rebalance", "day").write.mode("overwrite").partitionBy("day").parquet(own_path)
     stored = spark.read.schema(READINGS).option("basePath", readings_path).parquet(readings_path).where(F.col("batch_id") <= batch_id)
     own, reach, time = stored.where(F.col("batch_id") == batch_id), F.lit(2 * span), F.col("date_time")
     touched = own.select("gauge_id", days_between(time, time + reach).alias("day")).distinct()
