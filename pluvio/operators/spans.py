@@ -54,5 +54,7 @@ def totals_between(amounts: DataFrame, spans: DataFrame, keys: Sequence[str], va
     before = Window.partitionBy(*keys, "__hour").orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
     others = [c for c in edges.columns if c not in (*keys, "at")]
     read = rows.unionByName(handed_over, allowMissingColumns=True).select(*keys, *others, *[F.sum(v).over(before).alias(v) for v in values])
-    signed = [F.coalesce(F.sum(F.when(F.col("__sign") > 0, F.col(v)).otherwise(-F.col(v))), F.lit(0)).cast(amounts.schema[v].dataType).alias(v) for v in values]
-    return read.where(F.col("__sign").isNotNull()).groupBy(*spans.columns).agg(*signed)
+    # Equal spans read the same totals, so the greatest is any of them.
+    at_edge = {(v, sign): F.coalesce(F.max(F.when(F.col("__sign") == sign, F.col(v))), F.lit(0)) for v in values for sign in (-1, 1)}
+    differences = [(at_edge[v, 1] - at_edge[v, -1]).cast(amounts.schema[v].dataType).alias(v) for v in values]
+    return read.where(F.col("__sign").isNotNull()).groupBy(*spans.columns).agg(*differences)
