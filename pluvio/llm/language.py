@@ -10,7 +10,6 @@ its probabilities honest.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -25,7 +24,6 @@ FEATURES = 1 << 16
 UNKNOWN = "und"
 # Labelled documents of each language that the model is fitted to, at most (in expectation).
 SAMPLE = 1000
-LETTER = re.compile(r"[^\W\d_]")
 _IS_LETTER = np.array([chr(c).isalpha() for c in range(0x3000)])
 _SCALE = 20.0
 _PART = 1 << 20
@@ -52,7 +50,7 @@ class Model:
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The likeliest language and its probability; ``und`` and 0 for a text without a letter."""
-        if not self.languages or not text or not LETTER.search(text):
+        if not self.languages or not text or not any(map(str.isalpha, text)):
             return UNKNOWN, 0.0
         sums, n = np.zeros(len(self.languages)), 0
         for begin in range(0, len(text), _PART):

@@ -3,9 +3,10 @@
 A text is reduced to its words, so that a notice reads the same however it is
 wrapped, indented or punctuated.  Rules are regular expressions over those
 words, each with keywords, one of which stands in all that the rule can match.
-Only texts that hold such a keyword are matched against the rule.  Rules run in order of priority, and the words that a rule has
-claimed are blanked out, so a weaker rule can't find a licence inside a stronger
-rule's match ("general public license" inside the Affero licence's name).
+Only texts that hold such a keyword are matched against the rule.  Matches are
+intervals of the text.  One that lies within another is dropped ("general public
+license" inside the Affero licence's name), and of equal ones the rule that comes
+first in priority stays; matches that overlap only in part all count.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from operator import itemgetter
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pluvio.llm.arrays import before_each, let
 from pluvio.llm.tables import read_table
 
 NOT_A_WORD = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -101,6 +103,14 @@ MARKS = [
     ("isc", "permission", r"permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted", 1.0),
     ("bsd", "redistribution", r"redistribution and use in source and binary forms with or without modification are permitted", 1.0),
     ("bsd-3-clause", "endorse", r"neither the name of .{1,120}? may be used to endorse or promote products", 0.95),
+    ("gpl-3.0", "foundation", r"general public license as published by the free software foundation (?:either )?version 3", 1.0),
+    ("gpl-2.0", "foundation", r"general public license as published by the free software foundation (?:either )?version 2", 1.0),
+    ("lgpl-3.0", "foundation", r"lesser general public license as published by the free software foundation (?:either )?version 3", 1.0),
+    ("lgpl-2.1", "foundation", r"lesser general public license as published by the free software foundation (?:either )?version 2 1", 1.0),
+    ("agpl-3.0", "foundation", r"affero general public license as published by the free software foundation (?:either )?version 3", 1.0),
+    # "mit" alone is a common German word, so the identifier only counts in a licence expression.
+    ("mit", "mit", r"(?:0|clause|only|later) (?:or|and) mit", 1.0),
+    ("mit", "spdx", r"spdx license identifier mit", 1.0),
     ("zlib", "misrepresented", r"the origin of this software must not be misrepresented", 1.0),
     ("unlicense", "unencumbered", r"this is free and unencumbered software released into the public domain", 1.0),
     ("cc0-1.0", "cc0", r"cc0(?: 1 0)?(?: universal)?", 0.9),
@@ -109,6 +119,13 @@ MARKS = [
     ("gpl", "gpl gplv1 gplv2 gplv3", r"(?:gnu )?gpl(?:v[123])?(?: [123](?: 0)?)?(?: or later| only)?", 0.7),
     ("lgpl", "lgpl lgplv2 lgplv3", r"(?:gnu )?lgpl(?:v[23])?(?: [23](?: [01])?)?(?: or later| only)?", 0.7),
     ("agpl-3.0", "agpl agplv3", r"(?:gnu )?agpl(?:v3)?(?: 3(?: 0)?)?(?: or later| only)?", 0.7),
+    ("apache-2.0", "apache", r"apache 2 0", 0.7),
+    ("mpl-2.0", "mpl", r"mpl 2 0", 0.7),
+    ("epl-2.0", "epl", r"epl 2 0", 0.7),
+    ("bsd-2-clause", "bsd", r"bsd 2 clause", 0.7),
+    ("bsd-3-clause", "bsd", r"bsd 3 clause", 0.7),
+    ("bsl-1.0", "bsl", r"bsl 1 0", 0.7),
+    ("wtfpl", "wtfpl", r"wtfpl", 0.7),
     ("proprietary", "proprietary", r"(?:proprietary and confidential|confidential and proprietary)", 0.9),
     ("proprietary", "reproduced", r"(?:may not be|no part of this .{1,40}? may be) reproduced", 0.9),
     ("proprietary", "permission consent", r"without (?:the )?(?:prior |express |written )+(?:permission|consent)", 0.6),
@@ -145,11 +162,13 @@ def _word_count(spaced: Column) -> Column:
 def _starts(gaps: Column, phrase: str) -> Column:
     """Word positions of a phrase, from the stretches of text between its places."""
     length = phrase.count(" ") + 1
-    step = lambda acc, gap: F.struct((acc["at"] + _word_count(gap) + length).alias("at"), F.concat(acc["starts"], F.array(acc["at"] + _word_count(gap))).alias("starts"))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("starts"))
-    found = F.aggregate(gaps, start, step, lambda acc: acc["starts"])
-    # The last stretch has no place behind it.
-    return F.slice(found, 1, F.size(found) - 1).cast("array<long>")
+
+    def place(words: Column) -> Column:
+        passed = before_each(F.transform(words, lambda n: n + length), lambda a, b: a + b)
+        # The last stretch has no place behind it.
+        return F.slice(F.zip_with(passed, words, lambda a, b: a + b), F.lit(1), F.size(words) - 1).cast("array<long>")
+
+    return let(F.transform(gaps, _word_count), place)
 
 
 def _keywords(spaced: Column) -> Column:
@@ -161,20 +180,39 @@ def _keywords(spaced: Column) -> Column:
     return F.array_distinct(F.transform(found, lambda w: F.translate(F.ltrim(w), UPPER, LOWER)))
 
 
-def _detections(spaced: Column, keywords: Column) -> Column:
-    """Labels and confidences of the rules that match, strongest rule first."""
-    # The number in "2 clause bsd license" is no version of a licence named before it.
-    table = [{"label": label, "words": words.split(), "pattern": f"(?i) {pattern}(?= )(?! clause bsd )", "trust": trust} for label, words, pattern, trust in rules()]
-    entries = F.from_json(F.lit(json.dumps(table)), "array<struct<label: string, words: array<string>, pattern: string, trust: double>>")
-    start = F.struct(spaced.alias("rest"), F.array().cast("array<struct<label: string, trust: double>>").alias("found"))
+def _intervals(spaced: Column, rule: Column) -> Column:
+    """Where a rule matches a text: ``start``, ``end`` (turned negative, so that longer ones sort first), ``priority``, ``label`` and ``trust``."""
+    gaps, hits = F.split(spaced, rule["pattern"], -1), F.regexp_extract_all(spaced, rule["pattern"], F.lit(0))
+    sizes = F.zip_with(F.transform(gaps, lambda g: F.length(g)), F.transform(hits, lambda h: F.length(h)), lambda gap, hit: F.struct(gap.alias("gap"), hit.alias("hit")))
+
+    def place(found: Column) -> Column:
+        passed = before_each(F.transform(found, lambda m: m["gap"] + m["hit"]), lambda a, b: a + b)
+        return F.zip_with(passed, found, lambda at, m: F.struct(
+            (at + m["gap"]).alias("start"), (-(at + m["gap"] + m["hit"])).alias("end"), rule["priority"].alias("priority"), rule["label"].alias("label"), rule["trust"].alias("trust")))
+
+    return let(F.filter(sizes, lambda m: m["hit"].isNotNull()), place)
 
-    def claim(acc: Column, rule: Column) -> Column:
-        found = F.array(F.struct(rule["label"].alias("label"), rule["trust"].alias("trust")))
-        hit = F.struct(F.regexp_replace(acc["rest"], rule["pattern"], F.lit(" |")).alias("rest"), F.concat(acc["found"], found).alias("found"))
-        return F.when(F.rlike(acc["rest"], rule["pattern"]), hit).otherwise(acc)
 
-    gated = F.filter(entries, lambda rule: F.arrays_overlap(keywords, rule["words"]))
-    return F.when(F.size(keywords) > 0, F.aggregate(gated, start, claim, lambda acc: acc["found"])).otherwise(start["found"])
+def _outermost(intervals: Column) -> Column:
+    """The intervals that lie within no other, in order of their start; of equal ones the first in priority."""
+
+    def sift(ordered: Column) -> Column:
+        # In this order an interval lies within another exactly when one before it ends no earlier.
+        reached = before_each(F.transform(ordered, lambda i: -i["end"]), lambda a, b: F.greatest(a, b))
+        marked = F.zip_with(ordered, reached, lambda i, end: F.when(-i["end"] > end, i))
+        return F.filter(marked, lambda i: i.isNotNull())
+
+    return let(F.array_sort(intervals), sift)
+
+
+def _detections(spaced: Column, keywords: Column) -> Column:
+    """The matches of all rules that are within no other match, with their labels and the trust in them."""
+    # The number in "2 clause bsd license" is no version of a licence named before it.
+    table = [{"priority": i, "label": label, "words": words.split(), "pattern": f"(?i) {pattern}(?= )(?! clause bsd )", "trust": trust} for i, (label, words, pattern, trust) in enumerate(rules())]
+    entries = F.from_json(F.lit(json.dumps(table)), "array<struct<priority: int, label: string, words: array<string>, pattern: string, trust: double>>")
+    gated = F.filter(entries, lambda rule: F.arrays_overlap(keywords, rule["words"]) & F.rlike(spaced, rule["pattern"]))
+    found = _outermost(F.flatten(F.transform(gated, lambda rule: _intervals(spaced, rule))))
+    return F.when(F.size(keywords) > 0, found).otherwise(F.array().cast("array<struct<start: int, end: int, priority: int, label: string, trust: double>>"))
 
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -184,7 +222,7 @@ def scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Dat
     """One row per row of ``docs``: ``id, n_words, places`` and ``found``.
 
     ``places`` has the word positions of each fixed phrase, ``found`` the labels
-    of the rules that matched, with the trust in each.  A text without a keyword
+    of the rules that matched, in order of their place and with the trust in each.  A text without a keyword
     is matched against no rule.  A NULL text is empty, and repeated rows each get
     a row.
     """

@@ -17,6 +17,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pluvio.llm.arrays import before_each, let
 from pluvio.llm.tables import read_table
 
 # Kinds in the order in which spans with the same start are listed.
@@ -56,36 +57,35 @@ CONTEXT = {
 }
 CONTEXT_CHARS = 24
 LABELERS = ("shape", "gazetteer", "context")
-_SPAN = "array<struct<start: int, end: int, hit: string>>"
-_BLOCK = 256
-
 
 def _matches(text: Column, pattern: str, gate: Column) -> Column:
-    """Each match of a pattern with the length of the text between it and the match before."""
+    """Each match of a pattern with the length and the end of the text between it and the match before."""
     gaps, hits = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    pairs = F.zip_with(gaps, hits, lambda gap, hit: F.struct(F.length(gap).alias("gap"), hit.alias("hit")))
-    return F.when(gate, F.filter(pairs, lambda p: p["hit"].isNotNull())).otherwise(F.array().cast("array<struct<gap: int, hit: string>>"))
+    pairs = F.zip_with(gaps, hits, lambda gap, hit: F.struct(F.length(gap).alias("gap"), F.right(gap, F.lit(CONTEXT_CHARS)).alias("tail"), hit.alias("hit")))
+    return F.when(gate, F.filter(pairs, lambda p: p["hit"].isNotNull())).otherwise(F.array().cast("array<struct<gap: int, tail: string, hit: string>>"))
 
 
 def _placed(found: Column) -> Column:
-    """Matches with their start and end in code points.
+    """Matches with their start and end in code points and the text shortly before them."""
 
-    Positions are summed within blocks and then over blocks, so that a text with
-    very many matches doesn't copy the whole list for each.
-    """
+    def before(found: Column, m: Column, i: Column) -> Column:
+        """The text before a match, which may hold earlier matches: as many as fit, since each has two characters or more."""
+        def further(acc: Column, back: Column) -> Column:
+            earlier = F.get(found, i - back)
+            return F.when((back > i) | (F.length(acc) >= CONTEXT_CHARS), acc).otherwise(F.concat(earlier["tail"], earlier["hit"], acc))
 
-    def step(acc: Column, m: Column) -> Column:
-        start, end = acc["at"] + m["gap"], acc["at"] + m["gap"] + F.length(m["hit"])
-        return F.struct(end.alias("at"), F.concat(acc["spans"], F.array(F.struct(start.alias("start"), end.alias("end"), m["hit"].alias("hit")))).alias("spans"))
+        near = F.aggregate(F.sequence(F.lit(1), F.lit(CONTEXT_CHARS // 2)), m["tail"], further)
+        return F.when(m["gap"] >= CONTEXT_CHARS, m["tail"]).otherwise(F.right(near, F.lit(CONTEXT_CHARS)))
 
-    def join(acc: Column, block: Column) -> Column:
-        moved = F.transform(block["spans"], lambda s: F.struct((s["start"] + acc["at"]).alias("start"), (s["end"] + acc["at"]).alias("end"), s["hit"].alias("hit")))
-        return F.struct((acc["at"] + block["at"]).alias("at"), F.concat(acc["spans"], moved).alias("spans"))
+    def span(found: Column, ends: Column, m: Column, i: Column) -> Column:
+        start = F.get(ends, i) + m["gap"]
+        return F.struct(start.alias("start"), (start + F.length(m["hit"])).alias("end"), m["hit"].alias("hit"), before(found, m, i).alias("before"))
 
-    nothing = F.struct(F.lit(0).alias("at"), F.array().cast(_SPAN).alias("spans"))
-    last = F.floor((F.greatest(F.size(found), F.lit(1)) - 1) / _BLOCK).cast("int")
-    blocks = F.transform(F.sequence(F.lit(0), last), lambda b: F.aggregate(F.slice(found, b * _BLOCK + 1, F.lit(_BLOCK)), nothing, step))
-    return F.aggregate(blocks, nothing, join, lambda acc: acc["spans"])
+    def place(found: Column) -> Column:
+        sizes = F.transform(found, lambda m: m["gap"] + F.length(m["hit"]))
+        return let(before_each(sizes, lambda a, b: a + b), lambda ends: F.transform(found, lambda m, i: span(found, ends, m, i)))
+
+    return let(found, place)
 
 
 def _digits(hit: Column) -> Column:
@@ -113,8 +113,27 @@ def _valid(kind: str, hit: Column) -> Column:
     return count.between(10, 15) if kind == "phone" else F.lit(True)
 
 
-def _overlaps(a: Column, b: Column) -> Column:
-    return (a["start"] < b["end"]) & (b["start"] < a["end"])
+def _apart(loose: Column, base: Column) -> Column:
+    """The ``loose`` spans that overlap no ``base`` span.
+
+    All are put in order of their start.  As loose spans don't overlap each other, one is
+    free if no base span before it ends after its start, and the next in order doesn't
+    begin a base span before its end.
+    """
+    marked = lambda spans, is_base: F.transform(spans, lambda s: F.struct(s["start"].alias("start"), F.lit(is_base).alias("is_base"), s.alias("span")))
+
+    def free(every: Column, covered: Column, item: Column, i: Column) -> Column:
+        following = F.get(every, i + 1)
+        cut_off = F.coalesce(following["is_base"] & (following["start"] < item["span"]["end"]), F.lit(False))
+        return F.when(~item["is_base"] & (F.get(covered, i) <= item["start"]) & ~cut_off, item["span"])
+
+    def sift(every: Column) -> Column:
+        ends = F.transform(every, lambda item: F.when(item["is_base"], item["span"]["end"]).otherwise(0))
+        return let(before_each(ends, lambda a, b: F.greatest(a, b)), lambda covered: F.filter(F.transform(every, lambda item, i: free(every, covered, item, i)), lambda s: s.isNotNull()))
+
+    # Most texts have no loose spans or no others to compare them with.
+    compare = (F.size(loose) > 0) & (F.size(base) > 0)
+    return F.when(compare, let(F.array_sort(F.concat(marked(loose, False), marked(base, True))), sift)).otherwise(loose)
 
 
 def candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -134,15 +153,14 @@ def candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
         """A pattern's own checks come after its matches are placed: a match that fails is dropped, not tried again."""
         return F.filter(_placed(F.col(kind)), lambda s: _valid(kind, s["hit"])).alias(kind)
 
-    placed = found.select("id", "text", *[checked(k) for k in patterns], _placed(F.col("loose")).alias("loose"))
+    placed = found.select("id", *[checked(k) for k in patterns], _placed(F.col("loose")).alias("loose"))
 
     def vote(span: Column, kind: Column, shape: Column) -> Column:
-        before = F.substring(text, F.greatest(span["start"] - CONTEXT_CHARS, F.lit(0)) + 1, F.least(span["start"], F.lit(CONTEXT_CHARS)))
         pick = lambda table, value: F.coalesce(*[F.when(kind == k, value.rlike(p)) for k, p in table.items()])
         plain = F.when(kind == "card", _digits(span["hit"])).otherwise(span["hit"])
         return F.struct(
             span["start"].alias("start"), span["end"].alias("end"), kind.alias("kind"), shape.cast("int").alias("shape"),
-            pick(GAZETTEER, plain).cast("int").alias("gazetteer"), F.when(pick(CONTEXT, before), 1).otherwise(-1).alias("context"),
+            pick(GAZETTEER, plain).cast("int").alias("gazetteer"), F.when(pick(CONTEXT, span["before"]), 1).otherwise(-1).alias("context"),
         )
 
     def loose_kind(hit: Column) -> Column:
@@ -162,7 +180,7 @@ def candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     base = F.flatten(F.array(*[certain(k) for k in patterns]))
     loose = F.transform("loose", lambda s: vote(s, loose_kind(s["hit"]), loose_shape(s["hit"])))
     voted = placed.select("id", base.alias("base"), loose.alias("loose"))
-    return voted.select("id", "base", F.filter("loose", lambda s: ~F.exists("base", lambda b: _overlaps(s, b))).alias("loose"))
+    return voted.select("id", "base", _apart(F.col("loose"), F.col("base")).alias("loose"))
 
 
 def reliabilities(counts: dict[tuple, int], steps: int = 50) -> dict[tuple, float]:

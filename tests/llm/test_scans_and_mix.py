@@ -1,6 +1,7 @@
 """Personal data, licences, passages, vectors and the mix of sources, against plain recounts."""
 
 import hashlib
+import random
 import re
 
 import numpy as np
@@ -50,6 +51,15 @@ def test_fixed_patterns_against_plain_search(spark, stored_docs):
             assert set(filter(None, row.base.split(","))) <= set(row.all.split(","))
 
 
+def test_many_spans_in_one_text(spark):
+    # Made-up addresses and numbers: fixed and looser patterns in turn, some of them overlapping.
+    text = " ".join(f"mail a{i}@b.org or 555 01{i % 90 + 10} {i % 9000 + 1000}, +1 555 010 {i % 9000 + 1000}" for i in range(5_000))
+    found = personal.find(spark.createDataFrame([(1, text)], "doc_id long, text string")).select(personal._listed(F.col("base")).alias("base"), F.size("base").alias("n"), "added", "base").first()
+    assert found[0] == ",".join(plain_spans(text)) and found.n >= 10_000 and len(found.added) == 5_000
+    taken = sorted((s.start, s.end) for s in [*found[3], *found.added])
+    assert all(a[1] <= b[0] for a, b in zip(taken, taken[1:]))
+
+
 def test_personal_data_digest_and_empty_table(spark, data_root, no_docs):
     folder = f"{data_root}/sf0.001"
     texts = {r.doc_id: r.text for r in spark.read.parquet(f"{folder}/documents.parquet").collect()}
@@ -97,6 +107,12 @@ def test_phrases_against_plain_search(spark, stored_docs, odd_docs):
     ("PSF license", ["python-2.0"]),
     ("not without prior written consent", ["proprietary"]),
     ("we admit the license plate", []),
+    ("Apache-2.0", ["apache-2.0"]),
+    ("MPL-2.0 or BSD-3-Clause, else WTFPL", ["mpl-2.0", "bsd-3-clause", "wtfpl"]),
+    ("SPDX-License-Identifier: Apache-2.0 OR MIT", ["apache-2.0", "mit"]),
+    ("SPDX-License-Identifier: MIT", ["mit"]),
+    ("fahr mit dem Rad", []),
+    ("under the terms of the GNU General Public License as published by the Free Software Foundation; either version 3 of the License", ["gpl-3.0"]),
     (None, []),
 ])
 def test_rules(spark, text, labels):
@@ -104,6 +120,39 @@ def test_rules(spark, text, labels):
     assert [f.label for f in found] == labels
 
 
+def plain_detections(text):
+    """The rules' matches that lie within no other, compared one with another."""
+    spaced = f" {re.sub(licenses.NOT_A_WORD, ' ', text or '').strip(' ')} "
+    found = []
+    for priority, (label, keywords, pattern, _) in enumerate(licenses.rules()):
+        if set(keywords.split()) & set(spaced.lower().split()):
+            found += [(m.start(), m.end(), priority, label) for m in re.finditer(f"(?i) {pattern}(?= )(?! clause bsd )", spaced)]
+    within = lambda a, b: b[0] <= a[0] and a[1] <= b[1] and (a[:2] != b[:2] or b[2] < a[2])
+    return [(a[0], a[3]) for a in sorted(found) if not any(within(a, b) for b in found)]
+
+
+def test_detections_against_comparing_all(spark, odd_docs):
+    # Made-up notices, put together so that names overlap, repeat and lie within others.
+    parts = ["Licensed under the Apache License, Version 2.0", "MIT License", "GNU Affero General Public License v3", "see the", "BSD-3-Clause", "or", "2-clause BSD license", "GPL 2.0", "CC-BY-SA 4.0", "spdx-license-identifier: mit", "x"]
+    draw = random.Random(2)
+    made = [" ".join(draw.choices(parts, k=draw.choice([3, 12, 400]))) for _ in range(30)]
+    for docs in (spark.createDataFrame(list(enumerate(made)), "doc_id long, text string"), odd_docs.where("doc_id is not null")):
+        texts = {r.doc_id: r.text for r in docs.select("doc_id", "text").collect()}
+        for row in licenses.scan(docs).collect():
+            assert [(f.start, f.label) for f in row.found] == plain_detections(texts[row.id])
+
+
+def test_licence_digest(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    texts = {r.doc_id: r.text for r in spark.read.parquet(f"{folder}/documents.parquet").collect()}
+    for row in licenses.scan_job(spark, folder).collect():
+        n_words, places = phrase_places(texts[row.doc_id])
+        starts, base = sorted(i for own in places.values() for i in own), {label for label, own in places.items() if own}
+        assert (row.n_words, row.n_base, row.first_word, row.last_word) == (n_words, len(starts), *((starts[0], starts[-1]) if starts else (None, None)))
+        labels = base | {label for _, label in plain_detections(texts[row.doc_id])}
+        assert (row.base_labels, row.labels) == (",".join(sorted(base)), ",".join(sorted(labels))) and 0 <= row.score <= 1
+
+
 def phrases(pattern):
     """Every text that a rule's pattern matches, with repeats taken once and any stretch left out."""
     found = [""]
