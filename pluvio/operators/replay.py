@@ -67,8 +67,9 @@ def summed_between_requests(events: DataFrame, asked: DataFrame, part: Sequence[
     the shuffle, so a busy series (the whole fleet, or one hot gauge) sends at most
     one row for each cell and quiet second from each task.
 
-    The busy minutes are broadcast: one row for each minute of the log at most
-    (and value of the part cols in ``asked``), however many requests it holds.
+    The busy minutes are one row for each minute of the log at most (and value of
+    the part cols in ``asked``), however many requests it holds, so Spark broadcasts
+    them unless the log covers many years.
     """
     minute, second = 60_000_000, 1_000_000
     by = [c for c in asked.columns if c != "t"]
@@ -76,7 +77,7 @@ def summed_between_requests(events: DataFrame, asked: DataFrame, part: Sequence[
     second_no = F.floor(within / second).cast("int")
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), second_no)
     busy = asked.groupBy(*by, (F.col("t") - within).alias("__minute")).agg(F.bit_or(bit).alias("__seconds"))
-    marked = events.withColumn("__minute", F.col("t") - within).join(F.broadcast(busy), [*by, "__minute"], "left")
+    marked = events.withColumn("__minute", F.col("t") - within).join(busy, [*by, "__minute"], "left")
     single = F.coalesce(F.getbit("__seconds", second_no) == 1, F.lit(False))
     start = F.when(F.col("__seconds").isNull(), F.col("__minute")).when(single, F.col("t")).otherwise(F.col("t") - F.pmod("t", F.lit(second)))
     kind = F.when(single, F.col("kind")).otherwise(ENTER)
