@@ -5,15 +5,17 @@ numbers.  Looser patterns find further candidates, such as numbers that only
 look like a card's.  Three labelers vote on each candidate: its shape, a gazetteer
 (domain endings, card issuers, calling codes, names of secrets) and the words
 before it.  Expectation-maximisation estimates how reliable each labeler is from
-how they agree over all documents, and a span classifier trained on the resulting
-labels decides which candidates are added.  Spans of the fixed patterns always
-stay.  Everything that touches a text is a DataFrame expression.
+how they agree over all documents.  A span classifier trained on the resulting
+labels also sees the span's own form, and decides which candidates are added.
+Spans of the fixed patterns always stay.  Everything that touches a text is a
+DataFrame expression.
 """
 
 from __future__ import annotations
 
-import math
+from collections import Counter
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,6 +59,8 @@ CONTEXT = {
 }
 CONTEXT_CHARS = 24
 LABELERS = ("shape", "gazetteer", "context")
+# What else the span classifier sees, apart for each kind: the length to a power of two, digits (20 at most), and the character before.
+TRAITS = ("length", "digits", "after")
 
 def _matches(text: Column, pattern: str, gate: Column) -> Column:
     """Each match of a pattern with the length and the end of the text between it and the match before."""
@@ -92,6 +96,11 @@ def _digits(hit: Column) -> Column:
     return F.regexp_replace(hit, "[^0-9]", "")
 
 
+def _sort_of(character: Column) -> Column:
+    """0 for nothing or a blank, 1 for a colon or an equals sign, 2 for a letter or digit, 3 for any other character."""
+    return F.when(character.isin("", " ", "\n", "\t"), 0).when(character.isin(":", "="), 1).when(character.rlike(r"[\p{L}\p{N}]"), 2).otherwise(3)
+
+
 def luhn(digits: Column) -> Column:
     """Whether a string of digits passes the Luhn check."""
     size, doubled = F.length(digits), F.array(*[F.lit(n) for n in (0, 2, 4, 6, 8, 1, 3, 5, 7, 9)])
@@ -161,6 +170,8 @@ def candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
         return F.struct(
             span["start"].alias("start"), span["end"].alias("end"), kind.alias("kind"), shape.cast("int").alias("shape"),
             pick(GAZETTEER, plain).cast("int").alias("gazetteer"), F.when(pick(CONTEXT, span["before"]), 1).otherwise(-1).alias("context"),
+            F.floor(F.log2(F.length(span["hit"]))).cast("int").alias("length"), F.least(F.length(_digits(span["hit"])), F.lit(20)).alias("digits"),
+            _sort_of(F.right(span["before"], F.lit(1))).alias("after"),
         )
 
     def loose_kind(hit: Column) -> Column:
@@ -212,43 +223,52 @@ def reliabilities(counts: dict[tuple, int], steps: int = 50) -> dict[tuple, floa
 
 
 def _features(key: tuple) -> list[str]:
-    return [f"kind={key[0]}", *[f"{name}={vote}" for name, vote in zip(LABELERS, key[1:], strict=True) if vote >= 0]]
+    """The names of a span's features: its kind, the votes, and each trait together with the kind."""
+    kind, votes, traits = key[0], key[1 : 1 + len(LABELERS)], key[1 + len(LABELERS) :]
+    return [kind, *[f"{name}={vote}" for name, vote in zip(LABELERS, votes, strict=True)], *[f"{kind} {name}={value}" for name, value in zip(TRAITS, traits, strict=True)]]
 
 
-def fit_classifier(counts: dict[tuple, int], chance: dict[tuple, float], steps: int = 300, rate: float = 0.5) -> dict[str, float]:
-    """Logistic regression weights of a span's features, fitted to the estimated labels of all candidates."""
-    weights: dict[str, float] = dict.fromkeys((f for key in counts for f in _features(key)), 0.0)
-    total = sum(counts.values())
+def fit_classifier(counts: dict[tuple, int], chance: dict[tuple, float], steps: int = 300, rate: float = 2.0) -> dict[str, float]:
+    """Logistic regression weights of spans' features, fitted to the estimated labels of all candidates.
+
+    ``counts`` says how often each (kind, votes..., traits...) occurs, and ``chance`` how
+    likely each (kind, votes...) is personal data.
+    """
+    keys = list(counts)
+    names = {name: i for i, name in enumerate(sorted({f for key in keys for f in _features(key)}))}
+    rows = np.array([[names[f] for f in _features(key)] for key in keys])
+    share = np.array([counts[key] for key in keys], float) / sum(counts.values())
+    label = np.array([chance[key[: 1 + len(LABELERS)]] for key in keys])
+    weights = np.zeros(len(names))
     for _ in range(steps):
-        slope = dict.fromkeys(weights, 0.0)
-        for key, n in counts.items():
-            p = 1 / (1 + math.exp(-sum(weights[f] for f in _features(key))))
-            for f in _features(key):
-                slope[f] += n / total * (chance[key] - p)
-        weights = {f: w + rate * slope[f] * 4 for f, w in weights.items()}
-    return weights
+        error = share * (label - 1 / (1 + np.exp(-weights[rows].sum(axis=1))))
+        weights += rate * np.bincount(rows.ravel(), np.repeat(error, rows.shape[1]), len(names))
+    return {name: float(weights[i]) for name, i in names.items()}
 
 
 def find(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per row of ``docs``: ``id``, its ``base`` spans and the ``added`` ones.
 
-    The driver sees how often each combination of kind and votes occurs, never a
-    span.  A NULL text has no spans, repeated rows each get a row, and without
+    The driver sees how often each combination of kind, votes and traits occurs, never
+    a span.  A NULL text has no spans, repeated rows each get a row, and without
     candidates nothing is learned or added.
     """
     spans = candidates(docs, id_col, text_col)
     every = spans.select(F.explode(F.concat("base", "loose")).alias("s")).select("s.*")
-    counts = {tuple(r[:-1]): r[-1] for r in every.groupBy("kind", *LABELERS).count().collect()}
-    weights = fit_classifier(counts, reliabilities(counts)) if counts else {}
+    counts = {tuple(r[:-1]): r[-1] for r in every.groupBy("kind", *LABELERS, *TRAITS).count().collect()}
+    if not counts:
+        return spans.select("id", "base", F.slice("loose", 1, 0).alias("added"))
+    votes: Counter = Counter()
+    for key, n in counts.items():
+        votes[key[: 1 + len(LABELERS)]] += n
+    known = F.create_map(*[F.lit(x) for pair in fit_classifier(counts, reliabilities(votes)).items() for x in pair])
 
     def personal(span: Column) -> Column:
-        score = F.lit(0.0)
-        for feature, weight in weights.items():
-            name, value = feature.split("=")
-            score = score + F.when(span[name].cast("string") == value, weight).otherwise(0.0)
-        return score >= 0
+        vote = lambda name: F.concat(F.lit(f"{name}="), span[name].cast("string"))
+        features = [span["kind"], *[vote(name) for name in LABELERS], *[F.concat(span["kind"], F.lit(" "), vote(name)) for name in TRAITS]]
+        return sum((F.try_element_at(known, f) for f in features), F.lit(0.0)) >= 0
 
-    return spans.select("id", "base", F.filter("loose", personal).alias("added") if weights else F.slice("loose", 1, 0).alias("added"))
+    return spans.select("id", "base", F.filter("loose", personal).alias("added"))
 
 
 def _listed(spans: Column) -> Column:

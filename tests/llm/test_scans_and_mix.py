@@ -76,6 +76,15 @@ def test_reliable_labelers_are_recognised():
     assert chance["card", 1, 1, 1] > 0.9 > 0.1 > chance["card", 0, 0, -1]
 
 
+def test_the_span_classifier_learns_from_traits_too():
+    # Made-up counts: without a vote either way, long card numbers are mostly real and short ones are not.
+    counts = {("card", 1, 1, 1, 4, 16, 0): 90, ("card", 0, 0, -1, 3, 13, 0): 200, ("card", 1, 0, -1, 4, 16, 0): 10, ("card", 1, 0, -1, 3, 13, 0): 10}
+    weights = personal.fit_classifier(counts, {("card", 1, 1, 1): 0.99, ("card", 0, 0, -1): 0.01, ("card", 1, 0, -1): 0.5})
+    score = lambda key: sum(weights[f] for f in personal._features(key))
+    assert score(("card", 1, 0, -1, 4, 16, 0)) > score(("card", 1, 0, -1, 3, 13, 0))
+    assert score(("card", 1, 1, 1, 4, 16, 0)) > 0 > score(("card", 0, 0, -1, 3, 13, 0))
+
+
 def phrase_places(text):
     words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     return len(words), {label: [i for i in range(len(words)) if words[i : i + len(p.split())] == p.split()] for p, label in licenses.PHRASES.items()}
