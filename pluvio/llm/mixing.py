@@ -32,30 +32,33 @@ def words(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
-def targets(sizes: dict, weights: tuple = WEIGHTS, total_share: float = TOTAL_SHARE, most: float = MOST_COPIES) -> dict:
-    """Target words of each source: a share by weight, at most ``most`` times its size.
+def targets(sizes: DataFrame, weights: tuple = WEIGHTS, total_share: float = TOTAL_SHARE, most: float = MOST_COPIES) -> DataFrame:
+    """``sizes`` (``source`` and its ``words``) with the ``target`` words of each source.
 
-    Sources go by code point with NULL last and take the weights in turn.  What
-    a source can't take is shared among the others by weight, until none is
-    above its limit.
+    Targets are shares by weight, at most ``most`` times a source's size.  Sources go
+    by code point with NULL last and take the weights in turn.  What a source can't
+    take is shared among the others by weight, until none is above its limit.
     """
-    names = sorted(sizes, key=lambda s: (s is None, s or ""))
-    weight = {s: weights[i % len(weights)] for i, s in enumerate(names)}
-    found, left, open_ = {}, total_share * sum(sizes.values()), names
-    while open_:
-        unit = left / sum(weight[s] for s in open_)
-        full = [s for s in open_ if unit * weight[s] > most * sizes[s]]
-        if not full:
-            return found | {s: unit * weight[s] for s in open_}
-        found |= {s: float(most * sizes[s]) for s in full}
-        left -= sum(found[s] for s in full)
-        open_ = [s for s in open_ if s not in found]
-    return found
-
-
-def _by_source(spark: SparkSession, values: dict, columns: str) -> DataFrame:
-    """One row per source: its name and its values."""
-    return spark.createDataFrame([(s, *v) for s, v in values.items()], f"__source string, {columns}")
+    # A row's number after the sort holds its partition's number and its place there.
+    numbered = sizes.orderBy(F.asc_nulls_last("source")).withColumn("number", F.monotonically_increasing_id())
+    ordered = written(numbered, "mix-sources")
+    part, place = F.shiftright("number", 33), F.col("number").bitwiseAND((1 << 33) - 1)
+    before, offsets = 0, {0: 0}
+    for number, n in sorted(ordered.groupBy(part.cast("int")).count().collect()):
+        offsets[number], before = before % len(weights), before + n
+    offset = F.array(*[F.lit(offsets.get(i, 0)) for i in range(max(offsets) + 1)])[part.cast("int")]
+    weight = F.array(*[F.lit(float(w)) for w in weights])[((place + offset) % len(weights)).cast("int")]
+    weighed = written(ordered.select("source", "words", weight.alias("weight")), "mix-weights")
+    # Sources are full once their share passes their limit; that leaves more for the others.
+    limit, unit, closed = most * F.col("words"), 0.0, -1
+    while True:
+        full = limit < unit * F.col("weight")
+        total, taken, open_, n = weighed.agg(
+            F.sum("words"), F.coalesce(F.sum(F.when(full, limit)), F.lit(0)), F.sum(F.when(~full, F.col("weight"))), F.count_if(full)
+        ).first()
+        if n <= closed:
+            return weighed.select("source", "words", F.least(limit.cast("double"), unit * F.col("weight")).alias("target"))
+        unit, closed = (total_share * (total or 0) - taken) / open_ if open_ else math.inf, n
 
 
 def _rate(tilt: Column, size: Column, most: float) -> Column:
@@ -64,40 +67,40 @@ def _rate(tilt: Column, size: Column, most: float) -> Column:
     return most / (1 + (most - 1) * F.exp(-bent))
 
 
-def balance(cells: DataFrame, goals: dict, most: float = MOST_COPIES) -> dict:
-    """The tilt of each source at which its expected words meet its goal.
+def balance(cells: DataFrame, goals: DataFrame, most: float = MOST_COPIES) -> DataFrame:
+    """``goals`` (see ``targets``) with the ``tilt`` of each source at which its expected words meet its target.
 
     ``cells`` counts documents by ``source`` and ``size``, which is all the dual
-    depends on.  Every step is one aggregate over all cells.  A Newton step that
-    would leave the interval known to hold the answer is replaced by its middle.
-    A source that takes everything, or nothing, needs an endless tilt and is set
-    to it at once.
+    depends on.  Every step is one aggregate over the cells of the sources still
+    open.  A Newton step that would leave the interval known to hold the answer is
+    replaced by its middle.  A source that takes everything, or nothing, needs an
+    endless tilt and is set to it at once.
     """
-    spark = cells.sparkSession
-    state = {s: [0.0, -math.inf, math.inf] for s, (goal, size) in goals.items() if 0 < goal < most * size * (1 - 1e-12)}
-    tilts = {s: (math.inf if goal > 0 else -math.inf) if size else 0.0 for s, (goal, size) in goals.items() if s not in state}
+    words, target, tilt, low, high, taken, slope = map(F.col, ("words", "target", "tilt", "low", "high", "taken", "slope"))
+    endless = F.when(words == 0, 0.0).when(target <= 0, -math.inf).when(target >= most * words * (1 - 1e-12), math.inf)
+    state = goals.select("source", "words", "target", F.coalesce(endless, F.lit(0.0)).alias("tilt"), F.lit(-math.inf).alias("low"), F.lit(math.inf).alias("high"), endless.isNull().alias("open"))
+    state = written(state, "mix-tilts")
+    rate = _rate(tilt, F.col("size"), most)
+    mass = F.col("n") * F.col("size")
+    low_now, high_now = F.when(taken < target, tilt).otherwise(low), F.when(taken < target, high).otherwise(tilt)
+    newton = F.when(slope > 0, tilt + (target - taken) / slope)
+    middle = (
+        F.when((low > -math.inf) & (high < math.inf), (low + high) / 2)
+        .when(tilt != 0, tilt * 2)
+        .otherwise(F.signum(target - taken) * 1e-3)
+    )
     for _ in range(STEPS):
-        if not state:
+        now = state.where("open").withColumnRenamed("source", "own")
+        if now.isEmpty():
             break
-        now = F.broadcast(_by_source(spark, {s: (v[0],) for s, v in state.items()}, "tilt double"))
-        rate = _rate(F.col("tilt"), F.col("size"), most)
-        sums = cells.join(now, cells["source"].eqNullSafe(now["__source"])).groupBy("__source").agg(
-            F.sum(F.col("n") * F.col("size") * rate).alias("words"),
-            F.sum(F.col("n") * F.col("size") * F.col("size") * rate * (1 - rate / most)).alias("slope"),
+        # The state's columns are the same for all cells of a source, so they may be keys as well.
+        sums = cells.join(now, F.col("source").eqNullSafe(F.col("own"))).groupBy("source", "words", "target", "tilt", "low", "high").agg(
+            F.sum(mass * rate).alias("taken"), F.sum(mass * F.col("size") * rate * (1 - rate / most)).alias("slope")
         )
-        for source, taken, slope in sums.collect():
-            tilt, low, high = state[source]
-            goal = goals[source][0]
-            low, high = (tilt, high) if taken < goal else (low, tilt)
-            if abs(taken - goal) <= 1e-6 * goal:
-                tilts[source] = tilt
-                del state[source]
-                continue
-            step = tilt + (goal - taken) / slope if slope > 0 else math.nan
-            if not low < step < high:
-                step = (low + high) / 2 if math.isfinite(low + high) else (tilt * 2 if tilt else math.copysign(1e-3, goal - taken))
-            state[source] = [step, low, high]
-    return tilts | {s: v[0] for s, v in state.items()}
+        narrowed = sums.withColumns({"low": low_now, "high": high_now, "open": F.abs(taken - target) > 1e-6 * target})
+        step = F.when(~F.col("open"), tilt).when((newton > low) & (newton < high), newton).otherwise(middle)
+        state = written(state.where("NOT open").unionByName(narrowed.withColumn("tilt", step).select(*state.columns)), "mix-tilts")
+    return state.select("source", "words", "target", "tilt")
 
 
 def mix(docs: DataFrame, size: Column, id_col: str = "doc_id", source_col: str = "source", into: str = "mix", weights: tuple = WEIGHTS, total_share: float = TOTAL_SHARE, most: int = MOST_COPIES) -> DataFrame:
@@ -109,23 +112,26 @@ def mix(docs: DataFrame, size: Column, id_col: str = "doc_id", source_col: str =
     decides.  The draw that divides up from down is moved a little for each
     source, so that the words taken come as near to the target as whole
     documents allow.  Texts without words are taken once.  Rows that repeat an
-    id are drawn alike, a NULL source is a source, and runs agree.  The driver
-    holds one row for each source.  No rows give no rows.
+    id are drawn alike, a NULL source is a source, and runs agree.  Sources may
+    be as many as documents: what is known of each is a table, never a list on
+    the driver.  No rows give no rows.
     """
-    spark = docs.sparkSession
     source = F.col(f"`{source_col}`").cast("string")
     slim = written(docs.select(source.alias("source"), size.alias("size"), share(id_col, "mix").alias("draw")), "mix-sizes")
     cells = written(slim.groupBy("source", "size").agg(F.count("*").alias("n")), "mix-cells")
-    sizes = {r[0]: r[1] for r in cells.groupBy("source").agg(F.sum(F.col("n") * F.col("size"))).collect()}
-    goals = targets(sizes, weights, total_share, most)
-    tilts = balance(cells, {s: (goals[s], sizes[s]) for s in sizes}, most)
-    cuts = _cuts(slim, goals, tilts, most)
-    plan = _by_source(spark, {s: ((sizes[s], goals[s], tilts[s], cuts[s]),) for s in sizes}, "__plan struct<size: long, target: double, tilt: double, cut: double>")
-    placed = docs.withColumn("__size", size).join(F.broadcast(plan), source.eqNullSafe(F.col("__source")))
-    rate = _rate(F.col("__plan.tilt"), F.col("__size"), most)
+    sizes = cells.groupBy("source").agg(F.sum(F.col("n") * F.col("size")).alias("words"))
+    plan = _cuts(slim, balance(cells, targets(sizes, weights, total_share, most), most), most)
+    # Names that no column of the input has.
+    free = "_"
+    while any(c.startswith(free) for c in docs.columns):
+        free += "_"
+    plan = plan.select(F.col("source").alias(f"{free}source"), F.struct("words", "target", "tilt", "cut").alias(f"{free}plan"))
+    placed = docs.withColumn(f"{free}size", size).join(plan, source.eqNullSafe(F.col(f"{free}source")))
+    own, of_source = F.col(f"{free}size"), F.col(f"{free}plan")
+    rate = _rate(of_source["tilt"], own, most)
     found = F.struct(
-        F.col("__size").alias("size"), F.col("__plan.size").alias("source_size"), F.col("__plan.target").alias("target"), rate.alias("rate"),
-        (F.floor(rate) + F.when(_lateness(rate, share(id_col, "mix")) < F.col("__plan.cut"), 1).otherwise(0)).cast("long").alias("copies"),
+        own.alias("size"), of_source["words"].alias("source_size"), of_source["target"].alias("target"), rate.alias("rate"),
+        (F.floor(rate) + F.when(_lateness(rate, share(id_col, "mix")) < of_source["cut"], 1).otherwise(0)).cast("long").alias("copies"),
     )
     return placed.select(*[F.col(f"`{c}`") for c in docs.columns], found.alias(into))
 
@@ -136,35 +142,34 @@ def _lateness(rate: Column, draw: Column) -> Column:
     return F.when(rest > 0, draw - rest).otherwise(1.0)
 
 
-def _cuts(slim: DataFrame, goals: dict, tilts: dict, most: float) -> dict:
-    """The cut of each source that brings its words nearest to its goal, from sums over ever finer bins."""
-    spark, width = slim.sparkSession, 2 / BINS
-    state = {s: (tilts[s], -1.0, goals[s]) for s in goals}
+def _cuts(slim: DataFrame, tilts: DataFrame, most: float) -> DataFrame:
+    """``tilts`` (see ``balance``) with the ``cut`` that brings each source's words nearest to its target, from sums over ever finer bins."""
+    width, last = 2 / BINS, LEVELS - 1
+    state = tilts.withColumns({"cut": F.lit(-1.0), "need": F.col("target")})
+    keys, every = ["source", "words", "target", "tilt", "cut"], Window.partitionBy("source")
     for level in range(LEVELS):
-        now = F.broadcast(_by_source(spark, state, "tilt double, begin double, need double"))
+        rows = slim.join(state.withColumnRenamed("source", "own"), F.col("source").eqNullSafe(F.col("own")))
         rate = _rate(F.col("tilt"), F.col("size"), most)
-        late = F.floor((_lateness(rate, F.col("draw")) - F.col("begin")) / width)
-        rows = slim.join(now, slim["source"].eqNullSafe(now["__source"])).select("__source", "size", F.floor(rate).alias("base"), late.alias("bin"))
-        # What is surely taken counts in bin -1: the first copies, seen once, and what was found below the bins before.
-        sums = rows.groupBy("__source", F.when(F.col("bin").between(0, BINS - 1), F.col("bin")).alias("bin")).agg(
-            F.sum("size").alias("words"), F.sum(F.col("size") * F.col("base")).alias("base"))
-        bins: dict = {s: {} for s in state}
-        sure = dict.fromkeys(state, 0)
-        for s, number, up, base in sums.collect():
-            sure[s] += base
-            if number is not None:
-                bins[s][number] = up
-        for s, (tilt, begin, need) in state.items():
-            need, at = need - (0 if level else sure[s]), BINS
-            for number in sorted(bins[s]):
-                if bins[s][number] > need:
-                    # The last bins hold single documents: take one more if that ends nearer to the goal.
-                    at = number + (level == LEVELS - 1 and bins[s][number] < 2 * need)
-                    break
-                need -= bins[s][number]
-            state[s] = (tilt, begin + at * width, need)
+        late = F.floor((_lateness(rate, F.col("draw")) - F.col("cut")) / width)
+        # Documents outside the bins are settled: they have no bin and add nothing to ``up``.
+        binned = rows.withColumns({"bin": F.when(late.between(0, BINS - 1), late), "sure": F.col("size") * F.floor(rate)})
+        up = F.coalesce(F.sum(F.when(F.col("bin").isNotNull(), F.col("size"))), F.lit(0))
+        sums = binned.groupBy(*keys, "need", "bin").agg(up.alias("up"), F.sum("sure").alias("sure"))
+        if level == 0:
+            # First copies are taken in any case.
+            sums = sums.withColumn("need", F.col("need") - F.sum("sure").over(every))
+        sums = sums.withColumn("reached", F.sum("up").over(every.orderBy("bin")))
+        left = F.col("need") - F.col("reached") + F.col("up")
+        passing = F.col("bin").isNotNull() & (F.col("reached") > F.col("need"))
+        found = sums.groupBy(*keys).agg(
+            F.min(F.when(passing, F.struct("bin", "up", left.alias("left")))).alias("hit"), (F.max("need") - F.sum("up")).alias("spare")
+        )
+        # The last bins hold single documents: take one more if that ends nearer to the target.
+        more = F.when(F.col("hit.up") < 2 * F.col("hit.left"), 1).otherwise(0) if level == last else F.lit(0)
+        cut = F.col("cut") + F.coalesce(F.col("hit.bin") + more, F.lit(BINS)) * width
+        state = written(found.select("source", "words", "target", "tilt", cut.alias("cut"), F.coalesce("hit.left", "spare").alias("need")), "mix-cuts")
         width /= BINS
-    return {s: begin for s, (_, begin, _) in state.items()}
+    return state.drop("need")
 
 
 def mix_job(spark: SparkSession, tables_dir: str) -> DataFrame:

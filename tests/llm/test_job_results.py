@@ -64,14 +64,10 @@ def test_near_duplicate_vectors(spark, tmp_path):
     assert got == {(i, len(linked[i]), component[i], component[i] == i) for i, *_ in rows}
 
 
-def test_mix_of_sources(spark, data_root, stored_docs):
-    size = {r.doc_id: (r.source, len(WORD.findall(r.text or ""))) for r in stored_docs.collect()}
-    sources = collections.Counter()
-    for source, n in size.values():
-        sources[source] += n
+def shared_targets(sources):
+    """Fill the sources by weight; one that would pass twice its size stops there, and the others share what it leaves."""
     order = sorted(sources, key=lambda s: (s is None, s or ""))
     weight = {s: (5, 2, 1)[i % 3] for i, s in enumerate(order)}
-    # Fill the sources by weight; one that would pass twice its size stops there, and the others share what it leaves.
     target, open_ones, left = {}, set(order), 1.5 * sum(sources.values())
     while open_ones:
         each = left / sum(weight[s] for s in open_ones)
@@ -79,18 +75,37 @@ def test_mix_of_sources(spark, data_root, stored_docs):
         target |= {s: 2 * sources[s] for s in full} if full else {s: each * weight[s] for s in open_ones}
         left -= sum(2 * sources[s] for s in full)
         open_ones = open_ones - full if full else set()
-    taken = collections.Counter()
-    rows = mixing.mix_job(spark, f"{data_root}/sf0.001").collect()
+    return target
+
+
+def check_mix(rows, size):
+    """``rows`` of a mix against the ``size`` of each document: its source and number of words."""
+    sources, longest, taken = collections.Counter(), collections.defaultdict(int), collections.Counter()
+    for source, n in size.values():
+        sources[source] += n
+        longest[source] = max(longest[source], n)
+    target = shared_targets(sources)
     assert sorted(r.doc_id for r in rows) == sorted(size)
     for r in rows:
         source, n = size[r.doc_id]
         assert (r.size, r.source_size) == (n, sources[source]) and r.target == pytest.approx(target[source])
         assert 0 <= r.taken <= 2 * n
         taken[source] += r.taken
-    longest = collections.defaultdict(int)
-    for source, n in size.values():
-        longest[source] = max(longest[source], n)
-    assert all(abs(taken[s] - target[s]) <= longest[s] for s in order)
+    assert all(abs(taken[s] - target[s]) <= longest[s] for s in sources)
+
+
+def test_mix_of_sources(spark, data_root, stored_docs):
+    size = {r.doc_id: (r.source, len(WORD.findall(r.text or ""))) for r in stored_docs.collect()}
+    check_mix(mixing.mix_job(spark, f"{data_root}/sf0.001").collect(), size)
+
+
+def test_mix_of_thousands_of_sources(spark, tmp_path):
+    draw = random.Random(4)
+    # Made-up documents: one source holds a third of them, and most others have two or three.
+    size = {i: (None if i % 50 == 0 else "hot" if i % 3 == 0 else f"site-{draw.randrange(2500)}.example", draw.randrange(40)) for i in range(9000)}
+    rows = [(i, source, "w " * n) for i, (source, n) in size.items()]
+    spark.createDataFrame(rows, "doc_id long, source string, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    check_mix(mixing.mix_job(spark, str(tmp_path)).collect(), size)
 
 
 def test_number_signs_are_no_letters(odd_docs):

@@ -200,10 +200,13 @@ def test_there_are_hundreds_of_rules():
     assert len(set(licenses.rules())) == len(licenses.rules()) > 200
 
 
-def test_targets_are_shared_by_weight_up_to_a_limit():
-    goal = mixing.targets({"a": 100, "b": 1000, None: 500})
+def test_targets_are_shared_by_weight_up_to_a_limit(spark):
+    def targets(sizes):
+        return {r.source: r.target for r in mixing.targets(spark.createDataFrame(list(sizes.items()), "source string, words long")).collect()}
+
+    goal = targets({"a": 100, "b": 1000, None: 500})
     assert goal["a"] == 200 and abs(sum(goal.values()) - 2400) < 1e-6 and abs(goal["b"] - 2 * goal[None]) < 1e-6
-    assert mixing.targets({}) == {} and mixing.targets({"a": 0}) == {"a": 0}
+    assert targets({}) == {} and targets({"a": 0}) == {"a": 0}
 
 
 def test_mix_meets_targets(spark, data_root):
