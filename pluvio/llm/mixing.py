@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pluvio.llm.tables import read_table, share, written
@@ -79,7 +79,7 @@ def balance(cells: DataFrame, goals: DataFrame, most: float = MOST_COPIES) -> Da
     words, target, tilt, low, high, taken, slope = map(F.col, ("words", "target", "tilt", "low", "high", "taken", "slope"))
     endless = F.when(words == 0, 0.0).when(target <= 0, -math.inf).when(target >= most * words * (1 - 1e-12), math.inf)
     state = goals.select("source", "words", "target", F.coalesce(endless, F.lit(0.0)).alias("tilt"), F.lit(-math.inf).alias("low"), F.lit(math.inf).alias("high"), endless.isNull().alias("open"))
-    state = written(state, "mix-tilts")
+    state, open_ = _counted(state)
     rate = _rate(tilt, F.col("size"), most)
     mass = F.col("n") * F.col("size")
     low_now, high_now = F.when(taken < target, tilt).otherwise(low), F.when(taken < target, high).otherwise(tilt)
@@ -90,19 +90,25 @@ def balance(cells: DataFrame, goals: DataFrame, most: float = MOST_COPIES) -> Da
         .otherwise(F.signum(target - taken) * 1e-3)
     )
     for _ in range(STEPS):
-        now = state.where("open").withColumnRenamed("source", "own")
-        if now.isEmpty():
+        if not open_:
             break
+        now = state.where("open").withColumnRenamed("source", "own")
         # The state's columns are the same for all cells of a source, so they may be keys as well.
         sums = cells.join(now, F.col("source").eqNullSafe(F.col("own"))).groupBy("source", "words", "target", "tilt", "low", "high").agg(
             F.sum(mass * rate).alias("taken"), F.sum(mass * F.col("size") * rate * (1 - rate / most)).alias("slope")
         )
         narrowed = sums.withColumns({"low": low_now, "high": high_now, "open": F.abs(taken - target) > 1e-6 * target})
         step = F.when(~F.col("open"), tilt).when((newton > low) & (newton < high), newton).otherwise(middle)
-        state = written(state.where("NOT open").unionByName(narrowed.withColumn("tilt", step).select(*state.columns)), "mix-tilts")
+        state, open_ = _counted(state.where("NOT open").unionByName(narrowed.withColumn("tilt", step).select(*state.columns)))
     return state.select("source", "words", "target", "tilt")
 
 
+def _counted(state: DataFrame) -> tuple[DataFrame, int]:
+    """``state`` as a stored table, and how many of its sources are open, counted while it is written."""
+    seen = Observation()
+    return written(state.observe(seen, F.count_if("open").alias("open")), "mix-tilts"), seen.get["open"]
+
+
 def mix(docs: DataFrame, size: Column, id_col: str = "doc_id", source_col: str = "source", into: str = "mix", weights: tuple = WEIGHTS, total_share: float = TOTAL_SHARE, most: int = MOST_COPIES) -> DataFrame:
     """``docs`` with a struct column ``into``: size, source_size, target, rate and copies.
 
