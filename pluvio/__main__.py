@@ -18,6 +18,7 @@ import datetime as dt
 import sys
 
 from pluvio.plans import curation, events, fleet, ingest, network, quality, rain, replays, reports
+from pluvio.session import build_session, intermediates_removed
 from pluvio.streaming import jobs as streams
 
 MODULES = (reports, rain, network, fleet, events, quality, curation, replays, ingest)
@@ -65,8 +66,6 @@ def main(argv: list[str] | None = None, spark=None) -> int:
     if args.as_of:
         kwargs["as_of"] = args.as_of
     if spark is None:
-        from pluvio.session import build_session
-
         spark = build_session(f"pluvio-{args.job}")
     if args.job == STREAM_INGEST:
         queries = streams.ingest_folder(spark, args.tables, args.out, available_now=not args.follow)
@@ -75,8 +74,9 @@ def main(argv: list[str] | None = None, spark=None) -> int:
         for query in queries:
             query.awaitTermination()
         return 0
-    result = registry[args.job](spark, args.tables, **kwargs)
-    result.write.format(args.format).mode(args.mode).save(args.out)
+    with intermediates_removed(spark):
+        result = registry[args.job](spark, args.tables, **kwargs)
+        result.write.format(args.format).mode(args.mode).save(args.out)
     return 0
 
 

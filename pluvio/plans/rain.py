@@ -12,13 +12,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pluvio.functions.clock import micros_to_ntz, ntz_micros, truncate_hour
+from pluvio.functions.clock import micros_to_ntz, ntz_micros, to_instant, truncate_hour
 from pluvio.functions.sums import SUM_TYPE, exact_sum
 from pluvio.operators.filters import within
 from pluvio.operators.spans import MICROS_PER_HOUR, totals_between, with_previous
-from pluvio.plans.defaults import HOUR, RANGE_END, RANGE_START
+from pluvio.plans.defaults import FLEET_ZONE, HOUR, RANGE_END, RANGE_START
 from pluvio.sources.sinks import stored
-from pluvio.sources.tables import read_readings
+from pluvio.sources.tables import read_gauges, read_readings
 
 GAUGE = ("gauge_id",)
 DRY = dt.timedelta(hours=6)
@@ -89,6 +89,30 @@ def rain_alerts(readings: DataFrame, span: dt.timedelta = HOUR, level: float = A
     return starts.select("gauge_id", micros_to_ntz(F.col("at")).alias("started_at"), F.col("total").alias("suma"))
 
 
+def alert_lead_time(readings: DataFrame, gauges: DataFrame, span: dt.timedelta = HOUR, level: float = ALERT_LEVEL, default_zone: str = FLEET_ZONE) -> DataFrame:
+    """For each of the :func:`rain_alerts`, when the rain that raises it was known, and the ``delay`` since its start in seconds.
+
+    ``raised_at`` is the first arrival with which the readings received for the alert's
+    trailing ``span`` sum to ``level``, which must be above 0.  Late readings make for
+    long delays; a negative one means that the gauge's clock is ahead.  ``started_at`` is
+    read in the gauge's zone, or ``default_zone`` where the gauge is not registered.
+    """
+    reach, at = micros(span), F.col("at")
+    end = ntz_micros(F.col("started_at"))
+    # A gauge's readings meet its alerts hour by hour, so a busy gauge is spread over many tasks.
+    hours = F.explode(F.sequence(F.floor((end - reach) / MICROS_PER_HOUR), F.floor(end / MICROS_PER_HOUR)))
+    alerts = rain_alerts(readings, span, level).select(F.col("gauge_id").alias("gauge"), "started_at", "suma", end.alias("end"), hours.alias("alert_hour"))
+    amounts = readings.where("date_time IS NOT NULL AND measurement <> 0").select("gauge_id", ntz_micros(F.col("date_time")).alias("at"), "received_at", "measurement")
+    same_hour = F.col("gauge_id").eqNullSafe(F.col("gauge")) & (F.floor(at / MICROS_PER_HOUR) == F.col("alert_hour"))
+    inside = amounts.join(alerts, same_hour & at.between(F.col("end") - reach, F.col("end")))
+    arrivals = inside.groupBy("gauge_id", "started_at", "suma", "received_at").agg(exact_sum().alias("added"))
+    known = F.sum("added").over(Window.partitionBy("gauge_id", "started_at").orderBy("received_at"))
+    raised = arrivals.withColumn("known", known).where(F.col("known") >= level).groupBy("gauge_id", "started_at", "suma").agg(F.min("received_at").alias("raised_at"))
+    zone = F.coalesce("time_zone", F.lit(default_zone))
+    delay = (F.unix_micros("raised_at") - F.unix_micros(to_instant(F.col("started_at"), zone))) / 1_000_000
+    return raised.join(gauges.select("gauge_id", "time_zone"), "gauge_id", "left").select("gauge_id", "started_at", "suma", "raised_at", delay.alias("delay"))
+
+
 def spread_hourly(readings: DataFrame, start=RANGE_START, end=RANGE_END) -> DataFrame:
     """Hourly rainfall per gauge, with each reading's rain spread over the time since the gauge's previous reading.
 
@@ -140,6 +164,10 @@ def rain_alerts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rain_alerts(read_readings(spark, tables_dir))
 
 
+def alert_lead_time_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return alert_lead_time(read_readings(spark, tables_dir), read_gauges(spark, tables_dir))
+
+
 def spread_hourly_job(spark: SparkSession, tables_dir: str, start=RANGE_START, end=RANGE_END) -> DataFrame:
     return spread_hourly(read_readings(spark, tables_dir), start, end)
 

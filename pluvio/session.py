@@ -9,11 +9,17 @@ fresh local folder created and registered as the checkpoint folder.
 
 from __future__ import annotations
 
+import contextlib
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
+# Folders of the intermediate tables made in the current block of ``intermediates_removed``.
+_made: ContextVar[list[str] | None] = ContextVar("made", default=None)
+
 
 def build_session(app: str = "pluvio", master: str | None = None, shuffle_partitions: int | None = None, **conf) -> SparkSession:
     """A session with the settings the jobs expect.
@@ -66,3 +72,31 @@ def new_work_dir(spark: SparkSession, job: str) -> str:
     """
     root = shared_root(spark)
     return f"{root.rstrip('/')}/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def intermediate_dir(spark: SparkSession, job: str) -> str:
+    """A new path, as from :func:`new_work_dir`, for a table that only the running job reads again."""
+    path = new_work_dir(spark, job)
+    made = _made.get()
+    if made is not None:
+        made.append(path)
+    return path
+
+
+@contextlib.contextmanager
+def intermediates_removed(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate tables that this thread's jobs made in the block when it ends, also after an error.
+
+    Jobs return lazy results that still read these tables, so write or collect
+    a result inside the block.  Results and outputs themselves are never removed.
+    """
+    made: list[str] = []
+    token = _made.set(made)
+    try:
+        yield
+    finally:
+        _made.reset(token)
+        context = spark.sparkContext
+        for path in made:
+            folder = context._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(context._jsc.hadoopConfiguration()).delete(folder, True)

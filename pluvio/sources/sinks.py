@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pluvio.functions.clock import iso_instant_text, iso_wall_text
-from pluvio.session import new_work_dir
+from pluvio.session import intermediate_dir
 from pluvio.sources.tables import READING_COLUMNS
 
 PARTITIONS = ("event_day", "date")
@@ -93,6 +93,6 @@ def stored(df: DataFrame, job: str) -> DataFrame:
 
     They are computed once, and a lost executor costs a later step only a re-read.
     """
-    path = new_work_dir(df.sparkSession, job)
+    path = intermediate_dir(df.sparkSession, job)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

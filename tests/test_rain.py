@@ -102,6 +102,18 @@ def test_rain_alerts(spark, rows):
     assert len(want) > 10 and _same(rain.rain_alerts(frame(spark, rows), level=3), want)
 
 
+def test_alert_lead_time(spark, rows):
+    zones = {"A": "America/New_York"}
+    want = []
+    for gauge, start, suma in alerts(rows, 3):
+        own = [(r[6], r[2] or 0) for r in rows if r[1] == gauge and r[5] is not None and start - HOUR <= r[5] <= start]
+        raised = min(known for known, _ in own if sum(m for received, m in own if received <= known) >= 3)
+        sent = start.replace(tzinfo=ZoneInfo(zones.get(gauge, "Europe/Warsaw")))
+        want.append((gauge, start, suma, raised.astimezone().replace(tzinfo=None), (raised - sent).total_seconds()))
+    gauges = spark.createDataFrame(list(zones.items()), "gauge_id string, time_zone string")
+    assert len(want) > 10 and _same(rain.alert_lead_time(frame(spark, rows), gauges, level=3), want)
+
+
 def test_spread_hourly(spark, rows):
     end = START + dt.timedelta(days=3)
     want = {}

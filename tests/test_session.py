@@ -5,7 +5,8 @@ from types import SimpleNamespace
 
 import pytest
 
-from pluvio.session import new_work_dir, shared_root
+from pluvio.session import intermediates_removed, new_work_dir, shared_root
+from pluvio.sources.sinks import stored
 
 
 def test_work_dirs_are_fresh_and_created_lazily(spark, tmp_path, monkeypatch):
@@ -23,3 +24,18 @@ def test_a_cluster_needs_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_root(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_intermediate_tables_go_and_results_stay(spark):
+    root = shared_root(spark).removeprefix("file:")
+    kept = stored(spark.range(4), "made-before")
+    before = set(os.listdir(root))
+    out = new_work_dir(spark, "result")
+    with intermediates_removed(spark):
+        stored(spark.range(3), "step").write.parquet(out)
+        assert len(set(os.listdir(root)) - before) == 2
+    with pytest.raises(ZeroDivisionError), intermediates_removed(spark):
+        stored(spark.range(3), "step")
+        1 / 0
+    assert set(os.listdir(root)) - before == {os.path.basename(out)}
+    assert spark.read.parquet(out).count() == 3 and kept.count() == 4
