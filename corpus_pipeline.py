@@ -2,7 +2,8 @@
 
 Toxic documents go, then exact copies, then near copies; what is left is mixed to
 the target weights of its sources and encoded.  Each stage is a function of
-``(spark, docs, tables_dir)``; its result is stored before the next stage reads it.
+``(spark, docs, tables_dir)``; its result is stored before the next stage reads it,
+and the tables it made on the way are removed.
 """
 
 from __future__ import annotations
@@ -10,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pluvio.llm import bpe, identity, mixing, simhash, toxicity
-from pluvio.llm.tables import read_table, written
+from pluvio.llm.tables import read_table
+from pluvio.session import intermediates_removed, new_work_dir
 
 
 def clean(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -51,5 +53,9 @@ def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All stages over the stored documents."""
     docs = read_table(spark, tables_dir, "documents")
     for name, stage in STAGES[:-1]:
-        docs = written(stage(spark, docs, tables_dir), name.replace(" ", "-"))
+        path = new_work_dir(spark, name.replace(" ", "-"))
+        with intermediates_removed(spark):
+            kept = stage(spark, docs, tables_dir)
+            kept.write.parquet(path)
+        docs = spark.read.schema(kept.schema).parquet(path)
     return STAGES[-1][1](spark, docs, tables_dir)
