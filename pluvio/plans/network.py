@@ -13,13 +13,13 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pluvio.functions.clock import parse_date, to_instant
+from pluvio.functions.clock import parse_date, parse_wall_clock, to_instant
 from pluvio.functions.sums import SUM_TYPE, exact_sum
 from pluvio.operators.components import connected_components
 from pluvio.operators.filters import since, within
 from pluvio.operators.nearby import nearest, within_reach
 from pluvio.operators.spans import MICROS_PER_HOUR, totals_between
-from pluvio.plans.defaults import FIRST_DAY, HOUR, LAST_DAY, REPORT_CLOCK
+from pluvio.plans.defaults import FIRST_DAY, HOUR, LAST_DAY, RANGE_END, RANGE_START, REPORT_CLOCK
 from pluvio.sources.sinks import stored
 from pluvio.sources.tables import read_gauges, read_readings
 
@@ -106,6 +106,42 @@ def rainfall_map(
     return grid.join(rain, "id", "left").select("latitude", "longitude", "rain_mm")
 
 
+def filled_hourly(readings: DataFrame, gauges: DataFrame, start, end, k: int = NEIGHBOURS) -> DataFrame:
+    """Hourly rainfall of each gauge without holes: hours without a measurement are estimated from its neighbours.
+
+    An estimate weighs those of the ``k`` nearest gauges that measured in that hour by the
+    inverse square of their distance; gauges at the same place come first.  ``neighbours``
+    says how many there were; without any, ``rain_mm`` is NULL.  Gauges may lie in
+    different zones, so hours are instants, as are ``start`` and ``end`` (in UTC).  A gauge
+    has hours from its first measurement in the range until the range ends or it is retired.
+    """
+    lo, hi = parse_wall_clock(start), parse_wall_clock(end)
+    first, last = ((t - dt.datetime(1970, 1, 1)) // HOUR for t in (lo, hi))
+    day, hour, km = dt.timedelta(days=1), F.col("hour"), F.col("km")
+    places = placed(gauges)
+    known = places.select(F.col("id").alias("gauge_id")).join(gauges.select("gauge_id", "time_zone", "retired_on"), "gauge_id")
+    # No zone is more than a day from UTC, so whole days outside the range are never read.
+    rows = within(readings, lo - day, hi + day).where(F.col("measurement").isNotNull()).join(known, "gauge_id")
+    sent = F.unix_micros(to_instant(F.col("date_time"), F.col("time_zone")))
+    sums = rows.groupBy("gauge_id", F.floor(sent / MICROS_PER_HOUR).alias("hour")).agg(exact_sum().cast("double").alias("rain_mm"))
+    hourly = stored(sums.where(hour.between(first, last - 1)), "hourly-totals")
+
+    retired = F.unix_micros(to_instant(F.date_add("retired_on", 1).cast("timestamp_ntz"), F.col("time_zone")))
+    until = F.least(F.lit(last), F.ceil(retired / MICROS_PER_HOUR)) - 1
+    lives = hourly.groupBy("gauge_id").agg(F.min("hour").alias("first")).join(known, "gauge_id").select("gauge_id", "first", until.alias("until"))
+    every = lives.where(F.col("first") <= F.col("until")).select("gauge_id", F.explode(F.sequence("first", "until")).alias("hour"))
+    missing = every.join(hourly, ["gauge_id", "hour"], "left_anti")
+
+    near = nearest(places, places, k, others_only=True).select(F.col("id").alias("gauge_id"), F.col("place").alias("neighbour"), "km")
+    theirs = missing.join(near, "gauge_id").join(hourly.withColumnRenamed("gauge_id", "neighbour"), ["neighbour", "hour"])
+    weight = F.when(km > 0, 1 / (km * km))
+    estimate = F.coalesce(F.avg(F.when(km == 0, F.col("rain_mm"))), F.sum(F.col("rain_mm") * weight) / F.sum(weight))
+    estimates = theirs.groupBy("gauge_id", "hour").agg(estimate.alias("rain_mm"), F.count("*").cast("int").alias("neighbours"))
+    filled = missing.join(estimates, ["gauge_id", "hour"], "left").select("gauge_id", "hour", "rain_mm", F.lit(True).alias("estimated"), F.coalesce("neighbours", F.lit(0)).alias("neighbours"))
+    found = hourly.select("gauge_id", "hour", "rain_mm", F.lit(False).alias("estimated"), F.lit(0).alias("neighbours")).unionByName(filled)
+    return found.select("gauge_id", F.timestamp_micros(hour * MICROS_PER_HOUR).alias("hour_start"), "rain_mm", "estimated", "neighbours")
+
+
 def rainfall_variogram(readings: DataFrame, gauges: DataFrame, start_date, end_date, width: int = 25, reach: int = 300) -> DataFrame:
     """How much daily rainfall at two gauges differs, by classes of their distance ``width`` km wide and up to ``reach`` km.
 
@@ -196,3 +232,7 @@ def spike_check_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def storms_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return storms(*_tables(spark, tables_dir))
+
+
+def filled_hourly_job(spark: SparkSession, tables_dir: str, start=RANGE_START, end=RANGE_END) -> DataFrame:
+    return filled_hourly(read_readings(spark, tables_dir), read_gauges(spark, tables_dir), start, end)

@@ -22,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pluvio.plans.defaults import HOUR
 from pluvio.plans.rain import ALERT_LEVEL, rain_alerts
+from pluvio.session import intermediates_removed
 
 READINGS = "gauge_id string, date_time timestamp_ntz, measurement decimal(18,6), day date, batch_id long"
 ALERTS = "gauge_id string, day date, started_at timestamp_ntz, suma decimal(28,6), batch_id long"
@@ -51,10 +52,12 @@ def update_alerts(batch: DataFrame, batch_id: int, path: str, span: dt.timedelta
     # One batch touches few days; listing them keeps the others' folders unread.
     days = [r.day for r in needed.select("day").distinct().collect()]
     rows = stored.where(F.col("day").isin(days))
-    alerts = rain_alerts(rows.join(needed, same_gauge_and_day(rows, needed), "left_semi"), span, level)
-    alerts = alerts.withColumn("day", F.col("started_at").cast("date"))
-    found = touched.join(alerts, same_gauge_and_day(touched, alerts), "left").select(touched["gauge_id"], touched["day"], "started_at", "suma")
-    found.write.mode("overwrite").parquet(os.path.join(alerts_path, f"batch_id={batch_id}"))
+    # A stream runs on for long, so what a batch stores on the way goes with it.
+    with intermediates_removed(spark):
+        alerts = rain_alerts(rows.join(needed, same_gauge_and_day(rows, needed), "left_semi"), span, level)
+        alerts = alerts.withColumn("day", F.col("started_at").cast("date"))
+        found = touched.join(alerts, same_gauge_and_day(touched, alerts), "left").select(touched["gauge_id"], touched["day"], "started_at", "suma")
+        found.write.mode("overwrite").parquet(os.path.join(alerts_path, f"batch_id={batch_id}"))
 
 
 def start_rain_alerts(

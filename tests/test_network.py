@@ -108,3 +108,30 @@ def test_spikes_beside_a_dry_and_a_wet_neighbourhood(spark):
     rows += [reading(1, m, f"2024-01-01 {t}", gauge=g) for g, t, m in (("g1", "11:00:00", 2), ("g1", "13:00:00", 4), ("g1", "13:00:01", 9), ("g2", "12:30:00", 0), ("g3", "10:59:59", 9), ("g4", "12:00:00", None))]
     got = network.spike_check(frame(spark, rows), gauges(spark, LINE | {"nowhere": None})).collect()
     assert sorted((r.id, r.neighbours, r.neighbour_median) for r in got) == [(7, 2, 3.0), (7, 2, 3.0), (8, 0, None), (9, 0, None)]
+
+
+def test_hours_without_a_measurement_are_estimated(spark):
+    rows = [("a", 0.0, "Europe/Warsaw", None), ("b", 0.1, "UTC", None), ("c", 0.3, "UTC", dt.date(2024, 1, 1)), ("twin", 0.0, "UTC", None), ("far", None, "UTC", None)]
+    registry = spark.createDataFrame(
+        [(g, None if up is None else 50.0 + up, 20.0, zone, gone) for g, up, zone, gone in rows],
+        "gauge_id string, latitude double, longitude double, time_zone string, retired_on date")
+    sent = [
+        reading(1, 1, "2024-01-01 21:30:00", gauge="a"),  # 20:30 in UTC
+        reading(2, None, "2024-01-01 22:30:00", gauge="a"),  # no measurement
+        reading(3, 4, "2024-01-01 21:00:00", gauge="b"),
+        reading(4, 8, "2024-01-01 21:59:59", gauge="c"),
+        reading(5, 2, "2024-01-01 22:10:00", gauge="b"),
+        reading(6, 3, "2024-01-01 22:20:00", gauge="twin"),
+        reading(7, 90, "2024-01-01 21:00:00", gauge="far"),  # its place isn't known
+        reading(8, 90, "2024-01-02 02:00:00", gauge="b"),  # after the range
+    ]
+    got = {(r.gauge_id, r.hour): (r.rain_mm, r.estimated, r.neighbours) for r in network.filled_hourly(frame(spark, sent), registry, "2024-01-01 20:00:00", "2024-01-02 02:00:00")
+           .selectExpr("*", "unix_seconds(hour_start) DIV 3600 - 473352 AS hour").collect()}
+    hours = {g: sorted(h for gauge, h in got if gauge == g) for g, *_ in rows}
+    # The third gauge is retired at midnight.
+    assert hours == {"a": [*range(20, 26)], "b": [*range(21, 26)], "c": [21, 22, 23], "twin": [*range(22, 26)], "far": []}
+    # The second neighbour is three times as far away as the first.
+    assert got["a", 21] == (pytest.approx((4 * 9 + 8) / 10), True, 2)
+    # A gauge at the same place settles it.
+    assert got["a", 22] == (3, True, 2) and got["a", 20] == (1, False, 0) and got["a", 23] == (None, True, 0)
+    assert got["c", 22] == (pytest.approx((2 * 9 + 3 * 4) / 13), True, 2)
