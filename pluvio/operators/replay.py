@@ -168,6 +168,17 @@ def running_sums_at_markers(
     )
 
 
+def arrival_events(readings: DataFrame, cell: Sequence[str]) -> DataFrame:
+    """Readings as events of their cell at the instant they were received."""
+    return readings.where(F.col("measurement").isNotNull()).select(
+        *cell,
+        F.unix_micros("received_at").alias("t"),
+        F.lit(ENTER).alias("kind"),
+        instant_chunk(F.col("received_at")).alias("chunk"),
+        F.col("measurement").alias("v"),
+    )
+
+
 def visible_cell_sums(
     readings: DataFrame,
     markers: DataFrame,
@@ -180,13 +191,7 @@ def visible_cell_sums(
     ``markers``: cell cols, ``requested_at``, ``tag``.
     ``asked``: the requests behind the markers, see :func:`summed_between_requests`.
     """
-    events = readings.where(F.col("measurement").isNotNull()).select(
-        *cell,
-        F.unix_micros("received_at").alias("t"),
-        F.lit(ENTER).alias("kind"),
-        instant_chunk(F.col("received_at")).alias("chunk"),
-        F.col("measurement").alias("v"),
-    )
+    events = arrival_events(readings, cell)
     marks = markers.select(
         *cell,
         F.unix_micros("requested_at").alias("t"),

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pluvio.functions.clock import (
+    MINUTES_PER_DAY,
     add_minutes,
     ntz_lit,
     time_of_day_minutes,
@@ -33,6 +34,7 @@ from pluvio.functions.clock import (
 )
 from pluvio.functions.sums import SUM_TYPE, zero_sum
 from pluvio.operators import grids
+from pluvio.operators.grid_sweep import visible_grids
 from pluvio.operators.keys import BROADCAST_ROW_LIMIT, spread
 from pluvio.operators.replay import interval_sums_at_markers, route_matches, visible_cell_sums
 from pluvio.plans.defaults import FLEET_ZONE
@@ -203,8 +205,8 @@ def replay_rolling(readings: DataFrame, requests: DataFrame, gauges: DataFrame,
     )
 
 
-def _grid_replay_maps(readings: DataFrame, requests: DataFrame, gauges: DataFrame, path: str, step: int, slots: str) -> tuple[DataFrame, grids.SlotLayout]:
-    """Per (request, date) of D-7 ... D: a map slot -> visible sum, for the grid cells of ``layout``."""
+def _grid_replay(readings: DataFrame, requests: DataFrame, gauges: DataFrame, path: str, step: int, slots: str) -> tuple[DataFrame, grids.SlotLayout]:
+    """Per (request, date) of D-7 ... D: the visible sums of all its slots of ``step`` minutes."""
     layout = grids.SlotLayout.build(step, slots)
     rq = logged_requests(requests, gauges, {path: None})
     day = F.col("as_of").cast("date")
@@ -216,34 +218,23 @@ def _grid_replay_maps(readings: DataFrame, requests: DataFrame, gauges: DataFram
         F.col("date").between(F.lit(lo.isoformat()).cast("date"), F.lit(hi.isoformat()).cast("date")) & minutes.isNotNull()
     )
     cells = series_copies(visible, rq.select(*SERIES).distinct(), small).select(
-        *SERIES,
         "date",
+        *SERIES,
         F.floor(time_of_day_minutes(F.col("time")) / step).cast("int").alias("slot"),
         "received_at",
         "measurement",
     )
-    # Markers only for the slots the layout shows and does not force to zero.
-    shown = [k for k in layout.slots if k not in layout.zeroed]
-    grid = F.explode(F.lit([d * 10_000 + k for d in range(8) for k in shown]).cast("array<int>")).alias("c")
-    date = F.date_sub(F.col("__d"), 7 - F.floor(F.col("c") / 10_000).cast("int"))
-    slot = (F.col("c") % 10_000).cast("int")
-    markers = rq.select("request_id", "requested_at", *SERIES, day.alias("__d"), grid).select(
-        *SERIES,
-        date.alias("date"),
-        slot.alias("slot"),
-        "requested_at",
-        F.struct(F.col("request_id"), date.alias("date"), slot.alias("slot")).alias("tag"),
-    )
-    sums = visible_cell_sums(cells, markers, [*SERIES, "date", "slot"], asked_at(rq))
-    maps = sums.groupBy(F.col("tag.request_id").alias("request_id"), F.col("tag.date").alias("date")).agg(
-        F.map_from_entries(F.collect_list(F.struct(F.col("tag.slot"), F.col("suma")))).alias("sums")
+    dates = F.explode(F.sequence(F.date_sub(day, 7), day)).alias("date")
+    markers = rq.select("request_id", "requested_at", *SERIES, dates).select(
+        "date", *SERIES, "requested_at", F.lit(0).alias("first"), F.struct("request_id", "date").alias("tag")
     )
-    return maps, layout
+    sums = visible_grids(cells, markers, ["date", *SERIES], asked_at(rq), MINUTES_PER_DAY // step)
+    return sums.select("tag.request_id", "tag.date", "sums"), layout
 
 
 def _slot_values(layout: grids.SlotLayout) -> Column:
     def value(k: Column) -> Column:
-        v = F.coalesce(F.try_element_at(F.col("sums"), k), zero_sum())
+        v = F.get("sums", k)
         return F.when(k.isin(list(layout.zeroed)), zero_sum()).otherwise(v) if layout.zeroed else v
 
     return F.transform(F.lit(list(layout.slots)).cast("array<int>"), value)
@@ -257,8 +248,8 @@ def replay_week_arrays(
     Cells read ``date`` and ``time``; ``slots='legacy'`` gives the layout the
     service's sub-hour weekly grid had.
     """
-    maps, layout = _grid_replay_maps(readings, requests, gauges, path, step, slots)
-    return maps.select(
+    days, layout = _grid_replay(readings, requests, gauges, path, step, slots)
+    return days.select(
         "request_id",
         "date",
         F.lit(layout.labels).cast("array<string>").alias("hours"),
@@ -278,17 +269,17 @@ def replay_week_5min_arrays(readings: DataFrame, requests: DataFrame, gauges: Da
 
 def replay_week_hourly_by_date(readings: DataFrame, requests: DataFrame, gauges: DataFrame) -> DataFrame:
     """Per /lastWeek request: the date-keyed document of 24 hourly records per date, as answered."""
-    maps, layout = _grid_replay_maps(readings, requests, gauges, "/lastWeek", 60, "full")
+    days, layout = _grid_replay(readings, requests, gauges, "/lastWeek", 60, "full")
 
     def cell(k: Column) -> Column:
         return F.struct(
             F.col("date").alias("date"),
             F.format_string("%02d:00:00", k).alias("hour"),
             (F.col("date").cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), k)).alias("date_time"),
-            F.coalesce(F.try_element_at(F.col("sums"), k), zero_sum()).alias("suma"),
+            F.get("sums", k).alias("suma"),
         )
 
-    per_date = maps.select("request_id", F.col("date").cast("string").alias("day"), F.transform(F.lit(list(layout.slots)).cast("array<int>"), cell).alias("cells"))
+    per_date = days.select("request_id", F.col("date").cast("string").alias("day"), F.transform(F.lit(list(layout.slots)).cast("array<int>"), cell).alias("cells"))
     return per_date.groupBy("request_id").agg(F.map_from_entries(F.collect_list(F.struct("day", "cells"))).alias("by_date"))
 
 
