@@ -168,40 +168,38 @@ def late_arrival_impact(readings: DataFrame, requests: DataFrame, gauges: DataFr
 def replay_rolling(readings: DataFrame, requests: DataFrame, gauges: DataFrame, path: str = "/interval15min", step: int = 15, span_minutes: int = 24 * 60) -> DataFrame:
     """Per rolling request: ``span/step + 1`` buckets from M - span, as it was answered.
 
-    Buckets are anchored at each request's own minute, so cells are minutes:
-    a request has one marker per minute it covers, and minute sums are added
-    up per bucket afterwards.
+    Buckets are anchored at each request's own minute, so grids are days of minutes.
+    A request reads the two or three days it covers, each summed by its own buckets;
+    a bucket that spans midnight is the sum of both days' parts.
     """
     n = span_minutes // step + 1
-    covered = n * step
     rq = logged_requests(requests, gauges, {path: None})
-    minute = truncate_minute(F.col("as_of"))
-    lo, hi, small = request_summary(rq, add_minutes(minute, -span_minutes), add_minutes(minute, step))
+    start = add_minutes(truncate_minute(F.col("as_of")), -span_minutes)
+    end = add_minutes(truncate_minute(F.col("as_of")), step)
+    lo, hi, small = request_summary(rq, start, end)
     if lo is None:
         lo, hi = dt.datetime(1970, 1, 1), dt.datetime(1970, 1, 1)
     visible = readings.where((F.col("date_time") >= ntz_lit(lo)) & (F.col("date_time") < ntz_lit(hi)))
+    minute = (F.hour("date_time") * 60 + F.minute("date_time")).alias("slot")
     cells = series_copies(visible, rq.select(*SERIES).distinct(), small).select(
-        *SERIES, truncate_minute(F.col("date_time")).alias("cell"), "received_at", "measurement"
-    )
-    j = F.explode(F.sequence(F.lit(0), F.lit(covered - 1))).alias("j")
-    markers = rq.select("request_id", "requested_at", *SERIES, minute.alias("__m"), j).select(
-        *SERIES,
-        add_minutes(F.col("__m"), F.col("j") - span_minutes).alias("cell"),
-        "requested_at",
-        F.struct(F.col("request_id"), F.floor(F.col("j") / step).cast("int").alias("i")).alias("tag"),
-    )
-    minute_sums = visible_cell_sums(cells, markers, [*SERIES, "cell"], asked_at(rq))
-    buckets = minute_sums.groupBy(F.col("tag.request_id").alias("request_id"), F.col("tag.i").alias("i")).agg(
-        F.sum("suma").cast(SUM_TYPE).alias("suma")
+        F.col("date_time").cast("date").alias("date"), minute, *SERIES, "received_at", "measurement"
     )
-    maps = buckets.groupBy("request_id").agg(F.map_from_entries(F.collect_list(F.struct("i", "suma"))).alias("sums"))
-    idx = F.sequence(F.lit(0), F.lit(n - 1))
-    start = add_minutes(truncate_minute(F.col("as_of")), -span_minutes)
-    return rq.select("request_id", "as_of").join(maps, "request_id", "left").select(
+    days = F.sequence(start.cast("date"), add_minutes(end, -1).cast("date"))
+    covered = rq.select("*", start.alias("__start"), F.posexplode(days).alias("part", "date"))
+    first = F.hour("__start") * 60 + F.minute("__start") - F.col("part") * MINUTES_PER_DAY
+    markers = covered.select("date", *SERIES, "requested_at", first.alias("first"), F.struct("request_id", "as_of", "part").alias("tag"))
+    sums = visible_grids(cells, markers, ["date", *SERIES], asked_at(rq), MINUTES_PER_DAY, step, n)
+    parts = range((span_minutes + step - 2) // MINUTES_PER_DAY + 2)
+    per_day = [F.any_value(F.when(F.col("tag.part") == p, F.col("sums")), F.lit(True)).alias(f"part{p}") for p in parts]
+    joined = sums.groupBy("tag.request_id", "tag.as_of").agg(*per_day)
+    values = F.col("part0")
+    for p in parts[1:]:
+        values = F.when(F.col(f"part{p}").isNull(), values).otherwise(F.zip_with(values, f"part{p}", lambda a, b: (a + b).cast(SUM_TYPE)))
+    return joined.select(
         "request_id",
         "as_of",
-        F.transform(idx, lambda i: wall_label(add_minutes(start, i * step))).alias("hours"),
-        F.transform(idx, lambda i: F.coalesce(F.try_element_at(F.col("sums"), i), zero_sum())).alias("values"),
+        F.transform(F.sequence(F.lit(0), F.lit(n - 1)), lambda i: wall_label(add_minutes(start, i * step))).alias("hours"),
+        values.alias("values"),
     )
 
 

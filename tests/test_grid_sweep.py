@@ -36,7 +36,7 @@ def test_requests_read_the_sums_of_their_own_grid_as_they_stood(spark):
 
 def test_a_request_is_one_row_a_day_until_its_values_are_packed(spark):
     rows = frame(spark, [reading(1, 2, "2025-03-09 10:01:00", gauge="G1", received="2025-03-09T10:01:00+00:00")])
-    for route, replay in [("/lastWeekArrays5min", replays.replay_week_5min_arrays)]:
+    for route, replay in (("/lastWeekArrays5min", replays.replay_week_5min_arrays), ("/interval15min", replays.replay_rolling)):
         asked = spark.createDataFrame([(1, START + dt.timedelta(hours=11), route, "G1")], REQUESTS)
         plan = replay(rows, asked, _gauges(spark))._jdf.queryExecution().optimizedPlan()
         assert "MapInArrow" in plan.toString() and "Window" not in plan.toString()
