@@ -33,9 +33,11 @@ def micros(span: dt.timedelta) -> int:
 def amounts_by_time(readings: DataFrame) -> DataFrame:
     """One row per gauge and reading time: ``at``, the ``total`` of its readings, and whether one of them is ``wet``.
 
-    Summing equal times first keeps repeated rows out of every later step.
+    Summing equal times first keeps repeated rows out of every later step.  Most times
+    are a gauge's only ones, so rows are dealt out before they are summed: a task that
+    summed what it reads would hold nearly all of it, however large its files are.
     """
-    timed = readings.where(F.col("date_time").isNotNull())
+    timed = readings.where(F.col("date_time").isNotNull()).select("gauge_id", "date_time", "measurement").repartition("gauge_id", "date_time")
     sums = timed.groupBy("gauge_id", "date_time").agg(exact_sum().alias("total"), F.coalesce(F.max(F.col("measurement") > 0), F.lit(False)).alias("wet"))
     return sums.select("gauge_id", ntz_micros(F.col("date_time")).alias("at"), "total", "wet")
 

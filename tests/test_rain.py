@@ -179,3 +179,8 @@ def test_spans_that_start_and_end_on_amounts(spark):
     asked = [("a", 0, hour), ("a", 0, hour + 1), ("a", -5, 0), ("a", 1, hour), ("a", -9 * hour, 9 * hour), (None, 0, 1), ("b", 0, 9), ("a", 0, hour)]
     got = spans.totals_between(amounts, spark.createDataFrame(asked, "k string, begin long, end long"), ["k"]).collect()
     assert {tuple(r) for r in got} == {("a", 0, hour, 3), ("a", 0, hour + 1, 7), ("a", -5, 0, 8), ("a", 1, hour, 0), ("a", -9 * hour, 9 * hour, 15), (None, 0, 1, 16), ("b", 0, 9, 0)}
+
+
+def test_reading_times_are_dealt_out_before_they_are_summed(spark):
+    plan = rain.amounts_by_time(frame(spark, [reading(1, 2, "2024-01-01 10:00:00", gauge="a")]))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Aggregate") < plan.index("RepartitionByExpression")
