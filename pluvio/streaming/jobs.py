@@ -109,7 +109,7 @@ def latest_values(spark: SparkSession, out_path: str, keys: list[str], value: st
 
 
 def minute_sums(readings: DataFrame) -> DataFrame:
-    """Streaming per-gauge, per-minute sums with no watermark: every row counts however late."""
+    """Per-gauge, per-minute sums of readings that have a time."""
     rows = readings.where(F.col("date_time").isNotNull())
     return rows.groupBy("gauge_id", truncate_minute(F.col("date_time")).alias("minute")).agg(
         F.coalesce(F.sum("measurement").cast(SUM_TYPE), zero_sum()).alias("suma")
@@ -142,6 +142,39 @@ def _merged_days(updates: DataFrame, table_path: str) -> DataFrame:
     return stored.where(F.col("day").isin(touched)).join(keys, same, "left_anti").unionByName(updates)
 
 
+def with_stored_minutes(added: DataFrame, table_path: str) -> DataFrame:
+    """The minutes of ``added`` with what is stored for them added to their sums."""
+    stored = _stored(added.sparkSession, table_path, MINUTE_TABLE)
+    if stored is None:
+        return added
+    touched = [r.day for r in added.select(F.col("minute").cast("date").alias("day")).distinct().collect()]
+    known = stored.where(F.col("day").isin(touched)).select("gauge_id", "minute", "suma", F.lit(False).alias("new"))
+    both = added.withColumn("new", F.lit(True)).unionByName(known).groupBy("gauge_id", "minute")
+    return both.agg(F.sum("suma").cast(SUM_TYPE).alias("suma"), F.max("new").alias("new")).where("new").drop("new")
+
+
+def add_minutes_of(readings: DataFrame, batch_id: int, table_path: str, merged_path: str) -> None:
+    """Add a batch of readings to the stored minutes; a batch that is run again counts once."""
+    if _is_merged(readings.sparkSession, batch_id, merged_path):
+        replace_merged_days(readings.sparkSession, table_path, merged_path)
+        return
+    added = minute_sums(readings).persist()
+    try:
+        upsert_minutes(with_stored_minutes(added, table_path), batch_id, table_path, merged_path)
+    finally:
+        added.unpersist()
+
+
+def _is_merged(spark: SparkSession, batch_id: int, merged_path: str) -> bool:
+    mark = _stored(spark, os.path.join(merged_path, "batch"), "batch_id long")
+    return mark is not None and not mark.where(F.col("batch_id") == batch_id).isEmpty()
+
+
+def replace_merged_days(spark: SparkSession, table_path: str, merged_path: str) -> None:
+    merged = spark.read.schema(MINUTE_TABLE).parquet(os.path.join(merged_path, "rows"))
+    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(table_path)
+
+
 def upsert_minutes(batch: DataFrame, batch_id: int, table_path: str, merged_path: str) -> None:
     """Replace the stored rows of the minutes in ``batch`` (day-partitioned table).
 
@@ -152,30 +185,28 @@ def upsert_minutes(batch: DataFrame, batch_id: int, table_path: str, merged_path
     """
     spark = batch.sparkSession
     rows_path, mark_path = os.path.join(merged_path, "rows"), os.path.join(merged_path, "batch")
-    mark = _stored(spark, mark_path, "batch_id long")
-    if mark is None or mark.where(F.col("batch_id") == batch_id).isEmpty():
+    if not _is_merged(spark, batch_id, merged_path):
         updates = batch.select("gauge_id", "minute", "suma", F.col("minute").cast("date").alias("day")).persist()
         try:
-            _merged_days(updates, table_path).write.mode("overwrite").parquet(rows_path)
+            # Rows of a day go to few tasks, so that its folder gets few files.
+            _merged_days(updates, table_path).hint("rebalance", "day").write.mode("overwrite").parquet(rows_path)
         finally:
             updates.unpersist()
         spark.range(1).select(F.lit(batch_id).cast("long").alias("batch_id")).write.mode("overwrite").parquet(mark_path)
-    merged = spark.read.schema(MINUTE_TABLE).parquet(rows_path)
-    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(table_path)
+    replace_merged_days(spark, table_path, merged_path)
 
 
 def start_minute_upsert(readings: DataFrame, table_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Keep a per-gauge, per-minute table current, upserting minutes as late rows arrive.
 
-    The merged rows of the latest batch are kept inside ``checkpoint``, since
-    batch ids only mean something together with it.
+    The table itself holds the sums so far, so the stream keeps no state however many
+    minutes there are.  The merged rows of the latest batch are kept inside
+    ``checkpoint``, since batch ids only mean something together with it.
     """
     merged_path = os.path.join(checkpoint, "merged")
     writer = (
-        minute_sums(readings)
-        .writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda batch, batch_id: upsert_minutes(batch, batch_id, table_path, merged_path))
+        readings.writeStream.option("checkpointLocation", checkpoint)
+        .foreachBatch(lambda batch, batch_id: add_minutes_of(batch, batch_id, table_path, merged_path))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()

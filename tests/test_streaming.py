@@ -161,3 +161,18 @@ def test_stream_ingest_from_the_command_line(spark):
         assert main(["stream_ingest", "--tables", os.path.join(work, "posts"), "--out", os.path.join(work, "rain")], spark) == 0
     stored = jobs.read_stream_store(spark, os.path.join(work, "rain", "readings"))
     assert sorted(r.id for r in stored.collect()) == [1, 2]
+
+
+def test_minute_upsert_keeps_its_sums_in_the_table_only(spark):
+    seen = []
+
+    def start(stream, work):
+        seen.append(jobs.start_minute_upsert(stream, os.path.join(work, "minutes"), os.path.join(work, "ck")))
+        return seen[-1]
+
+    work = _run_files(spark, start)
+    assert all(not q.lastProgress["stateOperators"] for q in seen)
+    table, merged = os.path.join(work, "minutes"), os.path.join(work, "ck", "merged")
+    before = sorted(map(tuple, jobs.read_minute_table(spark, table).collect()), key=repr)
+    jobs.add_minutes_of(frame(spark, _feed_rows(FILES[-1])), len(FILES) - 1, table, merged)
+    assert sorted(map(tuple, jobs.read_minute_table(spark, table).collect()), key=repr) == before
