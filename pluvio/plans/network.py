@@ -191,12 +191,15 @@ def storms(readings: DataFrame, gauges: DataFrame, level: float = 2, reach: floa
     """
     hour = F.floor(F.col("at") / MICROS_PER_HOUR).alias("hour")
     sums = with_instant(readings, gauges).groupBy("gauge_id", hour).agg(exact_sum().alias("suma")).where(F.col("suma") >= level)
-    wet = stored(sums.select("gauge_id", "hour", "suma", F.concat_ws(" ", "hour", "gauge_id").alias("node")), "wet-hours")
+    # A gauge's wet hours in a row belong together anyway, so only such spells are linked, each told by its first hour.
+    by_hour = Window.partitionBy("gauge_id").orderBy("hour")
+    begins = F.when(F.coalesce(F.lag("hour").over(by_hour) < F.col("hour") - 1, F.lit(True)), F.col("hour"))
+    spells = sums.withColumn("begins", begins).withColumn("spell", F.max("begins").over(by_hour))
+    wet = stored(spells.select("gauge_id", "hour", "suma", "begins", F.concat_ws(" ", "spell", "gauge_id").alias("node")), "wet-hours")
     pairs = within_reach(placed(gauges), reach).select(F.col("id").alias("gauge_id"), F.col("place").alias("other"))
-    itself = placed(gauges).select(F.col("id").alias("gauge_id"), F.col("id").alias("other"))
-    # Each pair of wet hours is linked from the earlier one, or from the first id within an hour.
-    later = F.when(F.col("gauge_id") < F.col("other"), F.array(F.col("hour"), F.col("hour") + 1)).otherwise(F.array(F.col("hour") + 1))
-    reached = wet.join(pairs.unionByName(itself), "gauge_id").select(F.col("node").alias("a"), F.col("other").alias("gauge_id"), F.explode(later).alias("hour"))
+    # Of two spells that touch, the later one begins while the other lasts or in the hour after it.
+    begun_in = F.explode(F.array(F.col("hour") - 1, F.col("hour"))).alias("hour")
+    reached = wet.where(F.col("begins").isNotNull()).join(pairs, "gauge_id").select(F.col("node").alias("a"), F.col("other").alias("gauge_id"), begun_in)
     roots = connected_components(reached.join(wet, ["gauge_id", "hour"]).select("a", F.col("node").alias("b")))
     member = wet.join(roots, "node", "left").withColumn("storm", F.coalesce("root", "node"))
     # A gauge's hours are summed first: a storm's row then comes from one row per gauge.

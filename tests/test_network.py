@@ -6,6 +6,7 @@ import random
 
 import pytest
 
+from pluvio.operators.components import connected_components
 from pluvio.operators.nearby import nearest, within_reach
 from pluvio.plans import network
 from tests.fixtures import frame, reading
@@ -135,3 +136,15 @@ def test_hours_without_a_measurement_are_estimated(spark):
     # A gauge at the same place settles it.
     assert got["a", 22] == (3, True, 2) and got["a", 20] == (1, False, 0) and got["a", 23] == (None, True, 0)
     assert got["c", 22] == (pytest.approx((2 * 9 + 3 * 4) / 13), True, 2)
+
+
+def test_long_rain_links_gauges_once_and_not_every_hour(spark, monkeypatch):
+    links = []
+    monkeypatch.setattr(network, "connected_components", lambda found: links.append(found.count()) or connected_components(found))
+    where = {"a": (50.0, 20.0), "b": (50.1, 20.0), "c": (50.2, 20.0)}
+    # Made-up rain: two days at a and b, and one hour at c just after it ended there.
+    rows = [reading(1, 3, f"2024-01-0{1 + h // 24} {h % 24:02d}:30:00", gauge=g) for h in range(48) for g in "ab"]
+    rows += [reading(1, 3, "2024-01-03 00:10:00", gauge="c"), reading(1, 3, "2024-01-03 02:10:00", gauge="c")]
+    got = network.storms(frame(spark, rows), gauges(spark, where)).collect()
+    assert sorted((r.gauge_id, r.gauges, float(r.suma)) for r in got) == [("a", 3, 291.0), ("c", 1, 3.0)]
+    assert links and links[0] <= 6
