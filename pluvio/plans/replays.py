@@ -278,7 +278,7 @@ def replay_week_hourly_by_date(readings: DataFrame, requests: DataFrame, gauges:
         )
 
     per_date = days.select("request_id", F.col("date").cast("string").alias("day"), F.transform(F.lit(list(layout.slots)).cast("array<int>"), cell).alias("cells"))
-    return per_date.groupBy("request_id").agg(F.map_from_entries(F.collect_list(F.struct("day", "cells"))).alias("by_date"))
+    return per_date.groupBy("request_id").agg(F.map_from_entries(F.array_sort(F.collect_list(F.struct("day", "cells")))).alias("by_date"))
 
 
 def replay_day_hourly_arrays(readings: DataFrame, requests: DataFrame, gauges: DataFrame) -> DataFrame:
