@@ -18,7 +18,8 @@ computed without pairing requests with readings:
 
 The same sweep with entry and exit events answers open-ended windows
 (``date_time >= as_of - span`` with no upper bound): see
-:func:`interval_sums_at_markers`.
+:func:`interval_sums_at_markers`.  There, what lies between two requests of one
+series is summed beforehand: see :func:`summed_towards_requests`.
 """
 
 from __future__ import annotations
@@ -34,6 +35,12 @@ from pluvio.session import shared_root
 # Order of rows that share a sort time: entries, then markers, then exits.
 ENTER, MARK, EXIT = 0, 1, 2
 
+# Steps towards the next request, as (slot width in microseconds, slots in a block): the minutes
+# of an hour, the seconds of a minute, the 20 ms slots of a second.
+STEPS = ((60_000_000, 60), (1_000_000, 60), (20_000, 50))
+# Most blocks that a table of when requests were made tells apart, so that it can be broadcast.
+BLOCK_KEYS = 1 << 20
+
 
 def route_matches(route: Column, path: str) -> Column:
     """A logged route matches ``path`` after dropping any query string and one
@@ -85,6 +92,36 @@ def summed_between_requests(events: DataFrame, asked: DataFrame, part: Sequence[
     return placed.groupBy(*part, "chunk", "t", "kind").agg(F.sum("v").alias("v"))
 
 
+def summed_towards_requests(events: DataFrame, requests: DataFrame, part: Sequence[str]) -> DataFrame:
+    """Events moved on towards the next request of their partition, and summed where they meet.
+
+    ``events``: part cols, ``t`` (microseconds since 1970), ``v``; a request counts those
+    with a ``t`` up to its own.  ``requests``: part cols and ``t``.  An event moves to the
+    start of the next slot with a request, or to the end of its block if none follows there:
+    first by minutes, then by seconds, then by 20 ms.  It never passes a request and never
+    leaves its UTC hour.  So the rows left grow with the requests and the hours of each
+    partition, hardly with the events.  Sums are partial before the shuffle.
+
+    The slots of a block are bits of one number, found by a hash of partition and block.
+    Blocks that share a hash share their bits: events then stop at more slots than they
+    need to, which changes no sum and keeps the tables small enough to broadcast.
+    """
+    for width, slots in STEPS:
+        within = F.pmod("t", F.lit(width * slots))
+        start = F.col("t") - within
+        slot = F.floor(within / width).cast("int")
+        key = F.pmod(F.xxhash64(*part, start), F.lit(BLOCK_KEYS)).alias("__key")
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), slot)
+        asked = requests.groupBy(key).agg(F.bit_or(bit).alias("__asked"))
+        placed = events.select(*part, "t", "v", key).join(F.broadcast(asked), "__key", "left")
+        later = F.call_function("shiftright", F.coalesce("__asked", F.lit(0).cast("long")), slot)
+        # The zeros below the lowest bit, 64 if there is no bit.
+        ahead = F.bit_count(later.bitwiseAND(-later) - 1)
+        moved = F.least(start + (slot + ahead) * F.lit(width).cast("long"), start + (width * slots - 1))
+        events = placed.select(*part, F.when(ahead == 0, F.col("t")).otherwise(moved).alias("t"), "v")
+    return events.groupBy(*part, "t").agg(F.sum("v").alias("v"))
+
+
 def running_sums_at_markers(
     events: DataFrame,
     markers: DataFrame,
@@ -201,21 +238,20 @@ def visible_cell_sums(
     return running_sums_at_markers(summed_between_requests(events, asked, cell), marks, cell, fine_parts=True)
 
 
-def interval_sums_at_markers(events: DataFrame, markers: DataFrame, part: Sequence[str], asked: DataFrame) -> DataFrame:
+def interval_sums_at_markers(events: DataFrame, markers: DataFrame, part: Sequence[str]) -> DataFrame:
     """Sums of values whose [enter, exit] interval contains the marker.
 
     ``events``: part cols, ``enter``, ``exit`` (both in microseconds since 1970), ``v``.
     A value counts for markers with enter <= axis <= exit; values whose exit
     precedes their entry never count.  ``markers``: part cols, ``axis``, ``tag``.
-    ``asked``: the requests behind the markers, see :func:`summed_between_requests`.
     """
     live = events.where(F.col("exit") >= F.col("enter"))
+    # A value is taken off again in the microsecond after its exit.
     both = F.array(
-        F.struct(F.col("enter").alias("t"), F.lit(ENTER).alias("kind"), F.col("v").alias("v")),
-        F.struct(F.col("exit").alias("t"), F.lit(EXIT).alias("kind"), (-F.col("v")).alias("v")),
-    )
-    flows = live.select(*part, F.explode(both).alias("__e")).select(
-        *part, "__e.t", "__e.kind", "__e.v", hour_chunk(F.col("__e.t")).alias("chunk")
+        F.struct(F.col("enter").alias("t"), F.col("v").alias("v")),
+        F.struct((F.col("exit") + 1).alias("t"), (-F.col("v")).alias("v")),
     )
+    flows = live.select(*part, F.explode(both).alias("__e")).select(*part, "__e.t", "__e.v")
     marks = markers.select(*part, F.col("axis").alias("t"), hour_chunk(F.col("axis")).alias("chunk"), "tag")
-    return running_sums_at_markers(summed_between_requests(flows, asked, part), marks, part)
+    sums = summed_towards_requests(flows, marks, part).select(*part, "t", F.lit(ENTER).alias("kind"), hour_chunk(F.col("t")).alias("chunk"), "v")
+    return running_sums_at_markers(sums, marks, part)

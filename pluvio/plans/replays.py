@@ -26,10 +26,10 @@ from pluvio.functions.clock import (
     MINUTES_PER_DAY,
     add_minutes,
     ntz_lit,
+    ntz_micros,
     time_of_day_minutes,
     truncate_hour,
     truncate_minute,
-    wall_as_utc_instant,
     wall_label,
 )
 from pluvio.functions.sums import SUM_TYPE, zero_sum
@@ -39,6 +39,7 @@ from pluvio.operators.keys import BROADCAST_ROW_LIMIT, spread
 from pluvio.operators.replay import interval_sums_at_markers, route_matches, visible_cell_sums
 from pluvio.plans.defaults import FLEET_ZONE
 from pluvio.plans.quality import request_zones
+from pluvio.session import shared_root
 from pluvio.sources.tables import read_gauges, read_readings, read_requests
 
 SERIES = ["fleet", "grp"]
@@ -307,29 +308,32 @@ def replay_trailing_totals(readings: DataFrame, requests: DataFrame, gauges: Dat
     depends on its UTC offset, and comes twice when clocks go back; requests made
     under different offsets are therefore swept apart, each with its own exits.
     """
-    offset = F.unix_micros(wall_as_utc_instant(F.col("as_of"))) - F.unix_micros("requested_at")
+    offset = ntz_micros(F.col("as_of")) - F.unix_micros("requested_at")
     rq = logged_requests(requests, gauges, {"/lastHour": 60, "/last10Minutes": 10}).select(
         "*", F.col("param").alias("span"), offset.alias("utc_offset"), F.unix_micros("requested_at").alias("axis")
     )
+    # The log is read once; its few columns are needed many times.
+    shared_root(requests.sparkSession)
+    rq = rq.checkpoint()
     lo, _, small = request_summary(rq, add_minutes(F.col("as_of"), -F.col("span")), F.col("as_of"))
     if lo is None:
         lo = dt.datetime(1970, 1, 1)
-    visible = readings.where((F.col("date_time") >= ntz_lit(lo)) & F.col("measurement").isNotNull())
+    visible = readings.where((F.col("date_time") >= ntz_lit(lo)) & F.col("measurement").isNotNull() & F.col("received_at").isNotNull())
     part = [*SERIES, "span", "utc_offset"]
     asked = rq.groupBy(*part).agg(F.min("axis").alias("first_asked"), F.max("axis").alias("last_asked"))
-    shown_until = F.unix_micros(wall_as_utc_instant(add_minutes(F.col("date_time"), F.col("span"))))
-    events = series_copies(visible, asked, small).select(
+    # Clock times are converted once for each reading, not for each series, span and offset.
+    timed = spread(visible).select(
+        "gauge_id", F.unix_micros("received_at").alias("received"), ntz_micros(F.col("date_time")).alias("shown"), F.col("measurement").alias("v")
+    )
+    # Only the time between the first and the last request of an offset matters to its sweep.
+    events = series_copies(timed, asked, small).select(
         *part,
-        F.unix_micros("received_at").alias("enter"),
-        (shown_until - F.col("utc_offset")).alias("exit"),
-        F.col("measurement").alias("v"),
-        "first_asked",
-        "last_asked",
+        F.greatest("received", "first_asked").alias("enter"),
+        F.least(F.col("shown") + F.col("span") * F.lit(60_000_000).cast("long") - F.col("utc_offset"), "last_asked").alias("exit"),
+        "v",
     )
-    # Readings live only before the first or after the last request of an offset stay out of its sweep.
-    events = events.where((F.col("enter") <= F.col("last_asked")) & (F.col("exit") >= F.col("first_asked")))
     markers = rq.select(*part, "axis", F.struct("request_id").alias("tag"))
-    sums = interval_sums_at_markers(events, markers, part, asked_at(rq))
+    sums = interval_sums_at_markers(events, markers, part)
     return rq.select("request_id", F.col("param").alias("span_minutes"), "as_of").join(
         sums.select(F.col("tag.request_id").alias("request_id"), "suma"), "request_id", "left"
     ).select("request_id", "span_minutes", "as_of", F.coalesce(F.col("suma"), zero_sum()).alias("suma"))

@@ -1,11 +1,13 @@
 """The arrival-order sweep against a brute-force replay on small made-up logs."""
 
 import datetime as dt
+import random
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import types as T
 
+from pluvio.operators import replay as sweeps
 from pluvio.operators.replay import ENTER, EXIT, summed_between_requests
 from pluvio.plans import replays
 from tests.fixtures import frame, reading
@@ -242,3 +244,35 @@ def test_five_minute_week_replay_uses_the_route_layout(spark, inputs):
     assert sum(sum(r["values"]) for r in full) > 0
     for r in full:
         assert r["values"] == [_answered(stored, req_at, None, r.date, 5 * k, 5 * k + 5) for k in range(288)]
+
+
+@pytest.mark.parametrize("keys", [1, 2**20])
+def test_sums_moved_towards_requests_stay_on_their_side(spark, monkeypatch, keys):
+    # With a single key all blocks look alike, which may only cost rows.
+    monkeypatch.setattr(sweeps, "BLOCK_KEYS", keys)
+    hour, rng = 3_600_000_000, random.Random(5)
+    asked = [(s, t) for s in "ab" for t in (0, hour - 1, hour, 2 * hour + 60_000_000, 2 * hour + 60_000_007, *(rng.randrange(4 * hour) for _ in range(9)))]
+    near = [(s, t + d, 1) for s, t in asked for d in (-1, 0, 1, 20_000, 1_000_000)]
+    events = near + [(rng.choice("abc"), rng.randrange(4 * hour), rng.randrange(-9, 99)) for _ in range(3000)]
+    requests = spark.createDataFrame(asked, "s string, t long")
+    moved = sweeps.summed_towards_requests(spark.createDataFrame(events, "s string, t long, v long"), requests, ["s"]).collect()
+    for s, t in asked:
+        assert sum(m.v for m in moved if m.s == s and m.t <= t) == sum(v for k, at, v in events if k == s and at <= t)
+    assert {s: sum(m.v for m in moved if m.s == s and m.t // hour == 1) for s in "abc"} == {
+        s: sum(v for k, at, v in events if k == s and at // hour == 1) for s in "abc"
+    }
+
+
+def test_trailing_replay_sorts_no_more_rows_for_more_readings(spark, monkeypatch):
+    # Other gauges are asked about in every minute, G1 only twice.
+    begin, swept = _at("2025-03-09 10:00:00"), []
+    logged = [(n, begin + dt.timedelta(minutes=n, seconds=30), "/lastHour", "G1" if n in (50, 100) else f"X{n}") for n in range(120)]
+    sweep = sweeps.running_sums_at_markers
+    monkeypatch.setattr(sweeps, "running_sums_at_markers", lambda events, *rest: swept.append(events.count()) or sweep(events, *rest))
+    for every in (20, 4):
+        times = [begin + dt.timedelta(seconds=s) for s in range(0, 7200, every)]
+        rows = [reading(i, 1, t.replace(tzinfo=None).isoformat(sep=" "), gauge="G1", received=t.isoformat()) for i, t in enumerate(times)]
+        sums = replays.replay_trailing_totals(frame(spark, rows), spark.createDataFrame(logged, REQUESTS), _gauges(spark))
+        got = {r.request_id: r.suma for r in sums.where("suma > 0").collect()}
+        assert got == {n: sum(at - dt.timedelta(hours=1) <= t <= at for t in times) for n, at, _, gauge in logged if gauge == "G1"}
+    assert swept[1] <= swept[0] + 2 and swept[0] < 20
