Peak rainfall totals only windows that can be a peak

Symptom: peak_rainfall shuffled far more than it read: every reading, dry ones included, and then two rows for each duration of every reading with rain.
Evidence: Over 4.2 million readings, a quarter of them with rain, 612 MB were shuffled. 12.6 million rows were sorted for running totals, and 7.5 million shuffled again to pair the two ends of each window.
Fix: Dry readings are dropped before the first shuffle, which rain_events shares. Hourly rain gives each hour the most that a window from it can hold and what one surely holds; windows from hours that can't hold their gauge's peak are not totalled. Peaks, ties and corrections come out as before.
Effect: at 1 GB of input CPU 1194 -> 469 s, shuffle 6.27 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.79 GB, longest task 16 -> 8 s, peak JVM execution memory of a task 940 -> 268 MB; at 6 GB of input CPU 5164 -> 1447 s, shuffle 34.19 -> 5.08 GB, spill 0.44 -> 0.00 GB, read 4.04 -> 4.56 GB, longest task 32 -> 18 s, peak JVM execution memory of a task 973 -> 940 MB; with hot keys, at 1 GB of input CPU 894 -> 474 s, shuffle 5.81 -> 1.12 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.80 GB, longest task 13 -> 7 s, peak JVM execution memory of a task 872 -> 352 MB.

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pluvio.functions.clock import micros_to_ntz, ntz_micros, to_instant, truncate_hour
 from pluvio.functions.sums import SUM_TYPE, exact_sum
 from pluvio.operators.filters import within
+from pluvio.operators.replay import hour_chunk
 from pluvio.operators.spans import MICROS_PER_HOUR, totals_between, with_previous
 from pluvio.plans.defaults import FLEET_ZONE, HOUR, RANGE_END, RANGE_START
 from pluvio.sources.sinks import stored
@@ -43,8 +44,11 @@ def amounts_by_time(readings: DataFrame) -> DataFrame:
 
 
 def rain_by_time(readings: DataFrame) -> DataFrame:
-    """The times of :func:`amounts_by_time` that matter to sums, stored, since most readings report no rain."""
-    return stored(amounts_by_time(readings).where("wet OR total <> 0"), "rain-by-time")
+    """The times of :func:`amounts_by_time` that matter to sums, stored.
+
+    Most readings report no rain, so they are left out before any row is dealt out.
+    """
+    return stored(amounts_by_time(readings.where("measurement <> 0")).where("wet OR total <> 0"), "rain-by-time")
 
 
 def rain_events(readings: DataFrame, dry: dt.timedelta = DRY) -> DataFrame:
@@ -64,6 +68,30 @@ def rain_events(readings: DataFrame, dry: dt.timedelta = DRY) -> DataFrame:
     return found.select("gauge_id", micros_to_ntz(F.col("begin")).alias("started_at"), micros_to_ntz(F.col("end") - 1).alias("ended_at"), F.col("total").alias("suma"))
 
 
+def peak_hours(amounts: DataFrame, durations: Sequence[int]) -> DataFrame:
+    """The hours in which a gauge's peak may begin: ``gauge_id``, ``hour``, and which of the durations as ``minutes``.
+
+    A window that begins in an hour has at most the rain of all hours it can touch.  One of
+    them surely has the hour's greatest amount, and the one from the hour's first rain has
+    that of all hours it covers, both less any corrections.  An hour whose most is below
+    what another hour surely has can't hold the peak.
+    """
+    rain, correction = F.greatest("total", F.lit(0)), F.least("total", F.lit(0))
+    hours = amounts.groupBy("gauge_id", hour_chunk(F.col("at")).alias("hour")).agg(
+        F.sum(rain).alias("rain"), F.sum(correction).alias("corrections"), F.max(F.when(F.col("wet"), F.col("total"))).alias("greatest")
+    )
+    gauge, following = Window.partitionBy("gauge_id"), Window.partitionBy("gauge_id").orderBy("hour")
+    most, sure = {}, {}
+    for d in durations:
+        covered, touched = d // 60, following.rangeBetween(0, -(-d // 60))
+        least = F.greatest("greatest", F.sum("rain").over(following.rangeBetween(0, covered - 1))) if covered else F.col("greatest")
+        most[d] = F.sum("rain").over(touched).alias(f"most_{d}")
+        sure[d] = F.when(F.col("greatest").isNotNull(), least + F.sum("corrections").over(touched)).alias(f"sure_{d}")
+    bounds = hours.select("gauge_id", "hour", *most.values(), *sure.values())
+    may = [F.when(F.col(f"most_{d}") >= F.max(f"sure_{d}").over(gauge), F.lit(d)) for d in durations]
+    return bounds.select("gauge_id", "hour", F.array_compact(F.array(*may)).alias("minutes")).where(F.size("minutes") > 0)
+
+
 def peak_rainfall(readings: DataFrame, durations: Sequence[int] = DURATIONS) -> DataFrame:
     """The most rain that each gauge had within each of ``durations`` (minutes), and when that began.
 
@@ -71,8 +99,10 @@ def peak_rainfall(readings: DataFrame, durations: Sequence[int] = DURATIONS) ->
     Of equal peaks the earliest is given.
     """
     amounts = rain_by_time(readings)
-    ends = F.inline(F.array(*[F.struct(F.lit(d).alias("minutes"), (F.col("at") + d * 60_000_000).alias("end")) for d in durations]))
-    windows = amounts.where("wet").select("gauge_id", F.col("at").alias("begin"), ends)
+    hours = peak_hours(amounts, durations)
+    same_hour = F.col("gauge_id").eqNullSafe(F.col("gauge")) & (hour_chunk(F.col("at")) == F.col("hour"))
+    begins = amounts.where("wet").join(hours.withColumnRenamed("gauge_id", "gauge"), same_hour).select("gauge_id", F.col("at").alias("begin"), F.explode("minutes").alias("minutes"))
+    windows = stored(begins.withColumn("end", F.col("begin") + F.col("minutes").cast("long") * 60_000_000), "peak-windows")
     totals = totals_between(amounts, windows, GAUGE)
     peak = F.max(F.struct(F.col("total").alias("suma"), (-F.col("begin")).alias("early"))).alias("peak")
     return totals.groupBy("gauge_id", "minutes").agg(peak).select("gauge_id", "minutes", "peak.suma", micros_to_ntz(-F.col("peak.early")).alias("started_at"))

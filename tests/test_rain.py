@@ -78,14 +78,27 @@ def test_a_gap_of_exactly_the_dry_time_parts_events_and_midnight_does_not(spark)
     assert rain.rain_events(frame(spark, [reading(1, 0, "2024-01-29 20:00:00"), reading(2, 1, None)])).isEmpty()
 
 
-def test_peak_rainfall(spark, rows):
+@pytest.mark.parametrize("durations", [rain.DURATIONS, (1, 59, 61, 150, 2000)])
+def test_peak_rainfall(spark, rows, durations):
     want = []
     for gauge, own in by_gauge(rows).items():
         starts = sorted({t for t, m in own if m is not None and m > 0})
-        for minutes in rain.DURATIONS if starts else ():
+        for minutes in durations if starts else ():
             peak, at = max(((total(own, t, t + dt.timedelta(minutes=minutes)), t) for t in starts), key=lambda p: (p[0], -p[1].timestamp()))
             want.append((gauge, minutes, peak, at))
-    assert _same(rain.peak_rainfall(frame(spark, rows)), want)
+    assert _same(rain.peak_rainfall(frame(spark, rows), durations), want)
+
+
+def test_peaks_are_looked_for_only_in_hours_that_can_hold_them(spark):
+    hour = spans.MICROS_PER_HOUR
+    # Ten hours of light rain, a shower in hour 20 that a correction halves, and one in hour 40 that is as strong.
+    amounts = [(g, i * hour, Decimal(1), True) for g in ("a", None) for i in range(10)]
+    amounts += [(g, at, Decimal(m), m > 0) for g in ("a", None) for at, m in [(20 * hour, 8), (21 * hour - 1, -4), (40 * hour + 5, 4)]]
+    amounts += [("only corrections", 0, Decimal(-1), False)]
+    # The day from hour 0 surely has 10 + 8 - 4; the one from hour 5 has 5 + 8 at most.
+    found = rain.peak_hours(spark.createDataFrame(amounts, "gauge_id string, at long, total decimal(28,6), wet boolean"), [5, 1440]).collect()
+    assert {(r.gauge_id, r.hour): r.minutes for r in found} == {
+        (g, h): minutes for g in ("a", None) for h, minutes in {**{i: [1440] for i in range(5)}, 20: [5], 40: [5]}.items()}
 
 
 def alerts(rows, level, span=HOUR):
