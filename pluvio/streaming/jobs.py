@@ -129,40 +129,30 @@ def _stored(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
         return None
 
 
-def _merged_days(updates: DataFrame, table_path: str) -> DataFrame:
-    """All rows of the days that ``updates`` touch: the updates, and stored minutes they don't replace."""
+def _merged_days(updates: DataFrame, table_path: str, add: bool) -> DataFrame:
+    """All rows of the days that ``updates`` touch: the updates, added to what is stored or in its place, and all other minutes."""
     stored = _stored(updates.sparkSession, table_path, MINUTE_TABLE)
     if stored is None:
         return updates
     # The days one batch touches are few; listing them lets the read prune
     # to those partition folders instead of scanning the whole table.
     touched = [r.day for r in updates.select("day").distinct().collect()]
+    known = stored.where(F.col("day").isin(touched))
+    if add:
+        return with_stored_minutes(updates, known)
     keys = updates.select(F.col("gauge_id").alias("__g"), F.col("minute").alias("__m"))
-    same = [stored["gauge_id"].eqNullSafe(keys["__g"]), stored["minute"] == keys["__m"]]
-    return stored.where(F.col("day").isin(touched)).join(keys, same, "left_anti").unionByName(updates)
+    same = [known["gauge_id"].eqNullSafe(keys["__g"]), known["minute"] == keys["__m"]]
+    return known.join(keys, same, "left_anti").unionByName(updates)
 
 
-def with_stored_minutes(added: DataFrame, table_path: str) -> DataFrame:
-    """The minutes of ``added`` with what is stored for them added to their sums."""
-    stored = _stored(added.sparkSession, table_path, MINUTE_TABLE)
-    if stored is None:
-        return added
-    touched = [r.day for r in added.select(F.col("minute").cast("date").alias("day")).distinct().collect()]
-    known = stored.where(F.col("day").isin(touched)).select("gauge_id", "minute", "suma", F.lit(False).alias("new"))
-    both = added.withColumn("new", F.lit(True)).unionByName(known).groupBy("gauge_id", "minute")
-    return both.agg(F.sum("suma").cast(SUM_TYPE).alias("suma"), F.max("new").alias("new")).where("new").drop("new")
+def with_stored_minutes(added: DataFrame, known: DataFrame) -> DataFrame:
+    """The minutes of ``added`` and of ``known``, with the sums of a minute that both have added up."""
+    return added.unionByName(known).groupBy("gauge_id", "minute", "day").agg(F.sum("suma").cast(SUM_TYPE).alias("suma"))
 
 
 def add_minutes_of(readings: DataFrame, batch_id: int, table_path: str, merged_path: str) -> None:
     """Add a batch of readings to the stored minutes; a batch that is run again counts once."""
-    if _is_merged(readings.sparkSession, batch_id, merged_path):
-        replace_merged_days(readings.sparkSession, table_path, merged_path)
-        return
-    added = minute_sums(readings).persist()
-    try:
-        upsert_minutes(with_stored_minutes(added, table_path), batch_id, table_path, merged_path)
-    finally:
-        added.unpersist()
+    upsert_minutes(minute_sums(readings), batch_id, table_path, merged_path, add=True)
 
 
 def _is_merged(spark: SparkSession, batch_id: int, merged_path: str) -> bool:
@@ -175,8 +165,8 @@ def replace_merged_days(spark: SparkSession, table_path: str, merged_path: str)
     merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(table_path)
 
 
-def upsert_minutes(batch: DataFrame, batch_id: int, table_path: str, merged_path: str) -> None:
-    """Replace the stored rows of the minutes in ``batch`` (day-partitioned table).
+def upsert_minutes(batch: DataFrame, batch_id: int, table_path: str, merged_path: str, add: bool = False) -> None:
+    """Replace the stored rows of the minutes in ``batch`` (day-partitioned table), or with ``add`` add to their sums.
 
     Only the day partitions the batch touches are read and rewritten.  Their
     merged rows are stored under ``merged_path`` with the batch id before a day
@@ -189,7 +179,7 @@ def upsert_minutes(batch: DataFrame, batch_id: int, table_path: str, merged_path
         updates = batch.select("gauge_id", "minute", "suma", F.col("minute").cast("date").alias("day")).persist()
         try:
             # Rows of a day go to few tasks, so that its folder gets few files.
-            _merged_days(updates, table_path).hint("rebalance", "day").write.mode("overwrite").parquet(rows_path)
+            _merged_days(updates, table_path, add).hint("rebalance", "day").write.mode("overwrite").parquet(rows_path)
         finally:
             updates.unpersist()
         spark.range(1).select(F.lit(batch_id).cast("long").alias("batch_id")).write.mode("overwrite").parquet(mark_path)

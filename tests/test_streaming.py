@@ -176,3 +176,17 @@ def test_minute_upsert_keeps_its_sums_in_the_table_only(spark):
     before = sorted(map(tuple, jobs.read_minute_table(spark, table).collect()), key=repr)
     jobs.add_minutes_of(frame(spark, _feed_rows(FILES[-1])), len(FILES) - 1, table, merged)
     assert sorted(map(tuple, jobs.read_minute_table(spark, table).collect()), key=repr) == before
+
+
+def test_added_minutes_are_merged_in_one_read_of_their_days(spark, monkeypatch):
+    work = new_work_dir(spark, "test-add").removeprefix("file:")
+    table, merged = f"{work}/minutes", f"{work}/merged"
+    jobs.add_minutes_of(frame(spark, _feed_rows([(1, "10:01", 1, "a"), (2, "10:02", 2, None)]) + [reading(3, 4, "2024-01-28 10:01:00", gauge="a")]), 0, table, merged)
+    read, stored = [], jobs._stored
+    monkeypatch.setattr(jobs, "_stored", lambda spark, path, schema: read.append(path) or stored(spark, path, schema))
+    late = _feed_rows([(4, "10:02", 8, None), (4, "10:02", 8, None), (5, "10:03", None, "a")]) + [reading(6, 1, None)]
+    jobs.add_minutes_of(frame(spark, late), 1, table, merged)
+    assert read.count(table) == 1
+    got = jobs.read_minute_table(spark, table).collect()
+    assert len(got) == 4 and {(r.gauge_id, r.minute): r.suma for r in got} == {
+        ("a", _t("10:01")): 1, (None, _t("10:02")): 18, ("a", _t("10:03")): 0, ("a", dt.datetime(2024, 1, 28, 10, 1)): 4}
